@@ -20,7 +20,6 @@ from crewlens.operators.skew import Lookup, table_bytes
 from crewlens.schemas import INT, TEXT, schema
 from crewlens.session import in_parallel
 from crewlens.sources import files
-from crewlens.sources.scratch import measured_checkpoint
 
 MISSING_CATEGORY = "Unknown"
 UNSEEN_CODE = -1
@@ -143,7 +142,7 @@ def _fit_codes(rows: DataFrame, names: tuple[str, ...]) -> tuple[dict[str, Vocab
     pairs = [part for name in names for part in (F.lit(name), F.coalesce(name, F.lit(MISSING_CATEGORY)))]
     values = rows.select(F.explode(F.create_map(*pairs).cast("map<string,string>")).alias("feature", "value"))
     listed = number_rows(values.groupBy("feature", "value").count(), "code", ["value"], within="feature").rows
-    codes, _ = measured_checkpoint(listed.withColumn("code", (F.col("code") - 1).cast("int")))
-    commonest = F.max_by("code", F.struct("count", "code"))
-    found = {row[0]: Vocabulary(*row[1:]) for row in codes.groupBy("feature").agg(table_bytes(_CODES), commonest).collect()}
+    codes = listed.withColumn("code", (F.col("code") - 1).cast("int"))
+    per_feature = codes.groupBy("feature").agg(table_bytes(_CODES), F.max_by("code", F.struct("count", "code")))
+    found = {name: Vocabulary(size, commonest) for name, size, commonest in per_feature.collect()}
     return {name: found.get(name, Vocabulary(0, UNSEEN_CODE)) for name in names}, codes.select(_CODES.names)

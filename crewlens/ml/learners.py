@@ -4,25 +4,19 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import classification as mllib
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.errors import TooFewExamples
 from crewlens.ml.features import LABEL
-from crewlens.ml.sampling import SEED, class_counts
+from crewlens.ml.sampling import SEED
 from crewlens.sources.scratch import checkpoint
 
-Classifier = RandomForestClassificationModel | GBTClassificationModel
-
-# While a forest grows, every row carries two counters per tree: some 250 MB for this many rows.
-ROWS_PER_TASK = 100_000
+# While a forest grows, every row carries two counters per tree: some 250 MB at the upper limit.
+MIN_ROWS_PER_TASK = 1_000
+MAX_ROWS_PER_TASK = 100_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -35,12 +29,13 @@ class TrainingSet:
     counts: tuple[int, int]
 
     @classmethod
-    def of(cls, points: DataFrame) -> "TrainingSet":
+    def of(cls, points: DataFrame, counts: tuple[int, int]) -> "TrainingSet":
         """Spread and sort ``points`` by their contents, so that the same rows and seed give the same model."""
-        counts = class_counts(points)
-        if not sum(counts):
+        size = sum(counts)
+        if not size:
             raise TooFewExamples("There are no rows to train on")
-        tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(counts) / ROWS_PER_TASK))
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(size / MAX_ROWS_PER_TASK, min(cores, size / MIN_ROWS_PER_TASK)))
         laid_out = points.repartition(tasks, *points.columns).sortWithinPartitions(F.xxhash64(*points.columns))
         vectors = laid_out.select(
             F.col(LABEL).alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("features")
@@ -53,18 +48,17 @@ class Forest:
     """A random forest in which both classes weigh the same."""
 
     name: ClassVar[str] = "RandomForest"
-    model_type: ClassVar[type] = RandomForestClassificationModel
 
     trees: int = 300
     depth: int = 8
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def fit(self, data: TrainingSet) -> Classifier:
+    def fit(self, data: TrainingSet) -> "Classifier":
         """Grow the forest."""
         stay, leave = (sum(data.counts) / (2 * max(count, 1)) for count in data.counts)
         weighted = data.rows.withColumn("weight", F.when(F.col("label") == 1, leave).otherwise(stay))
-        forest = RandomForestClassifier(
+        forest = _ForestEstimator(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -82,7 +76,6 @@ class Boosting:
     """Gradient-boosted trees under log loss. They grow one after another, which makes them slow to fit."""
 
     name: ClassVar[str] = "GBT"
-    model_type: ClassVar[type] = GBTClassificationModel
 
     trees: int = 300
     depth: int = 6
@@ -91,9 +84,9 @@ class Boosting:
     feature_share: float = 0.8
     seed: int = SEED
 
-    def fit(self, data: TrainingSet) -> Classifier:
+    def fit(self, data: TrainingSet) -> "Classifier":
         """Boost the trees."""
-        boosting = GBTClassifier(
+        boosting = _BoostingEstimator(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
@@ -104,5 +97,29 @@ class Boosting:
         return boosting.fit(data.rows)
 
 
+def load_classifier(spark: SparkSession, name: str, path: str) -> "Classifier":
+    """Read the saved MLlib model of the learner called ``name``."""
+    wrapper = {Forest.name: _ForestModel, Boosting.name: _BoostedModel}[name]
+    return wrapper(getattr(spark._jvm, f"org.apache.spark.ml.classification.{wrapper.__base__.__name__}").load(path))
+
+
+# PySpark wraps every tree of a new ensemble model in a Python object, which takes seconds for 300 trees. The four
+# classes below are MLlib's own but for that: nothing here looks at single trees.
+class _ForestModel(mllib.RandomForestClassificationModel):
+    trees = None
+
+
+class _BoostedModel(mllib.GBTClassificationModel):
+    trees = None
+
+
+class _ForestEstimator(mllib.RandomForestClassifier):
+    _create_model = _ForestModel
+
+
+class _BoostingEstimator(mllib.GBTClassifier):
+    _create_model = _BoostedModel
+
+
+Classifier = _ForestModel | _BoostedModel
 Learner = Forest | Boosting
-MODEL_TYPES = {learner.name: learner.model_type for learner in (Forest, Boosting)}

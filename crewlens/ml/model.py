@@ -14,7 +14,7 @@ from crewlens.functions.labels import RiskThresholds, is_active, risk_tier
 from crewlens.functions.numbers import round_half_even
 from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import display_name
-from crewlens.ml.learners import MODEL_TYPES, Classifier
+from crewlens.ml.learners import Classifier, load_classifier
 from crewlens.schemas import DOUBLE, FLAG, INT, TEXT, TOP_FACTORS, schema
 from crewlens.session import parallelism
 from crewlens.sources import files
@@ -62,7 +62,7 @@ class AttritionModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add each row's ``probability`` of leaving."""
-        return self._predict_encoded(self.encoder.encode(features), features.columns)
+        return self._predict_encoded(self._encode_and_spread(features), features.columns)
 
     def score(self, features: DataFrame, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
         """The active employees with their risk score and tier, and the model's name and three top factors."""
@@ -84,9 +84,7 @@ class AttritionModel:
         alone: at the median for a number, in the commonest group for a category.
         """
         columns, typical = self.encoder.columns, self.encoder.typical
-        # Each person is scored once per feature, so the work is spread by person before it is multiplied.
-        people = self.encoder.encode(features.where(is_active())).select("employee_id", *columns.values())
-        people = people.repartition(parallelism(people.sparkSession), "employee_id")
+        people = self._encode_and_spread(features.where(is_active())).select("employee_id", *columns.values())
         changed = F.col("feature")
         variants = people.withColumn("feature", F.explode(F.lit([None, *columns]))).withColumns(
             {column: F.when(changed == name, typical[name]).otherwise(F.col(column)) for name, column in columns.items()}
@@ -107,6 +105,10 @@ class AttritionModel:
             round_half_even(actual - F.col("col.probability"), 4).alias("contribution"),
         )
 
+    def _encode_and_spread(self, features: DataFrame) -> DataFrame:
+        # Walking 300 trees costs a hundred times more than shuffling a row, so it pays to give every core its share.
+        return self.encoder.encode(features).repartition(parallelism(features.sparkSession))
+
     def _predict_encoded(self, encoded: DataFrame, keep: list[str]) -> DataFrame:
         predicted = self.classifier.transform(self.encoder.assemble(encoded))
         return predicted.select(*keep, vector_to_array("probability")[1].alias("probability"))
@@ -148,6 +150,6 @@ class ModelStore:
             raise SourceUnavailable(f"There is no saved model in {self.versions.path}; train one first")
         (path,) = self.versions.parts()
         card = json.loads(files.read_text(self.spark, f"{path}/card.json"))
-        classifier = MODEL_TYPES[card["name"]].load(f"{path}/classifier")
+        classifier = load_classifier(self.spark, card["name"], f"{path}/classifier")
         encoder = Encoder.load(self.spark, f"{path}/encoder")
         return AttritionModel(card["name"], encoder, classifier, card["auc"], card["selection_auc"])

@@ -41,7 +41,8 @@ def holdout(features: DataFrame, inputs: FeatureSet = FeatureSet()) -> DataFrame
 def fit(rows: DataFrame, learner: Learner = Forest(), inputs: FeatureSet = FeatureSet()) -> AttritionModel:
     """Fit the preprocessing and one classifier on all of ``rows``."""
     encoder = Encoder.fit(rows, inputs)
-    return _fit_behind(encoder, learner, TrainingSet.of(encoder.as_points(rows, "employee_id", LABEL)))
+    points = encoder.as_points(rows, "employee_id", LABEL)
+    return _fit_behind(encoder, learner, TrainingSet.of(points, sampling.class_counts(rows)))
 
 
 def train(
@@ -66,7 +67,8 @@ def select_model(
     training, test, counts = _checked_split(features, inputs)
     encoder = Encoder.fit(training, inputs)
     points = checkpoint(encoder.as_points(training, "employee_id", LABEL))
-    real, resampled = TrainingSet.of(points), TrainingSet.of(sampling.balanced(points))
+    real = TrainingSet.of(points, counts)
+    resampled = TrainingSet.of(sampling.balanced(points), (max(counts), max(counts)))
     log.info("Stayers and leavers in training: %s, after balancing %s", counts, resampled.counts)
 
     # Boosting is a long chain of short jobs that leaves most of a cluster idle, and it usually wins. Its refit

@@ -10,7 +10,7 @@ from crewlens.ml import sampling, training
 from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import LABEL, FeatureSet, label
 from crewlens.ml.learners import Boosting, Forest
-from crewlens.ml.model import ModelStore
+from crewlens.ml.model import AttritionModel, ModelStore
 from crewlens.operators import integrity, merges
 from crewlens.operators.neighbours import nearest_neighbours
 from crewlens.plans import attrition
@@ -103,8 +103,7 @@ def boosted_attrition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attrition_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the forest relies on, ranked, with its three top factors marked."""
-    rows = training.holdout(_features(spark, data_dir))
-    return training.fit(rows.where(F.col("split") == "train")).importance_table()
+    return _fit_on_training_split(_features(spark, data_dir)).importance_table()
 
 
 def cross_validated_attrition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def leak_free_attrition_forecast(spark: SparkSession, data_dir: str, inputs: Fea
 def individual_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raise each active employee's own risk score the most, and by how much."""
     features = _features(spark, data_dir)
-    return training.train(features).explain(features)
+    return _fit_on_training_split(features).explain(features)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +128,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition.build_features(data.employees, data.as_of)
 
 
+def _fit_on_training_split(features: DataFrame) -> AttritionModel:
+    return training.fit(training.holdout(features).where(F.col("split") == "train"))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir)
     return Encoder.fit(features).as_points(features, "employee_id", LABEL)
