@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewlens.functions.text import strip
+from crewlens.functions.text import WHITE_SPACE, strip
 from crewlens.schemas import MONEY
 
 # Cells that spreadsheets and data tools write for "no value". They count only when written exactly so.
@@ -29,9 +29,11 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_US_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
-_NUMBER = r"\A-?\d+(\.\d+)?\z"
+_PADDING = f"[{WHITE_SPACE}]*+"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_US_DAY = r"(\d\d)/(\d\d)/(?!0000)(\d{4})"
+_NUMBER = r"-?\d+(?:\.\d+)?"
 
 
 def is_blank(cell: Column) -> Column:
@@ -51,15 +53,27 @@ def read_id(cell: Column) -> Column:
 
 def read_date(cell: Column) -> Column:
     """A real day written ``yyyy-MM-dd``, with or without a time of day, or ``MM/dd/yyyy``."""
-    text = strip(cell)
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    return F.when(text.rlike(_ISO_DATE), text.substr(1, 10)).when(text.rlike(_US_DATE), reordered).try_cast("date")
+    iso, american = _padded(f"({_DAY})(?: {_TIME})?"), _padded(_US_DAY)
+    return (
+        F.when(cell.rlike(_exactly(_DAY)), cell)
+        .when(cell.rlike(iso), F.regexp_replace(cell, iso, "$1"))
+        .when(cell.rlike(american), F.regexp_replace(cell, american, "$3-$1-$2"))
+        .try_cast("date")
+    )
 
 
 def read_number(cell: Column) -> Column:
     """A plain decimal number rounded to cents. Currency signs, separators and exponents are unreadable."""
-    text = strip(cell)
-    return F.when(text.rlike(_NUMBER), text).try_cast(MONEY)
+    digits = F.when(cell.rlike(_exactly(_NUMBER)), cell).when(cell.rlike(_padded(_NUMBER)), strip(cell))
+    return digits.try_cast(MONEY)
+
+
+def _exactly(pattern: str) -> str:
+    return rf"\A{pattern}\z"
+
+
+def _padded(pattern: str) -> str:
+    return _exactly(_PADDING + pattern + _PADDING)
 
 
 _READERS = {

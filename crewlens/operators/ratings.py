@@ -67,9 +67,13 @@ def read_rating_cells(cells: DataFrame) -> DataFrame:
 
 
 def uploaded_reviews(cells: DataFrame) -> tuple[DataFrame, int]:
-    """Raw ratings, with or without a score column, as scored reviews; and the number dropped for their date."""
+    """Raw ratings, with or without a score column, as scored reviews; and the number dropped for their date.
+
+    They have no key, so each gets a unique ``line``. It lets a sort split even a run of identical copies.
+    """
     dated = F.col("review_date").isNotNull()
-    typed = read_rating_cells(cells).withColumn("has_score_cell", ~is_blank(F.col("raw.score"))).drop("raw")
+    extras = {"has_score_cell": ~is_blank(F.col("raw.score")), "line": F.monotonically_increasing_id()}
+    typed = read_rating_cells(cells).withColumns(extras).drop("raw")
     typed, figures = measured_checkpoint(
         typed, F.count_if(~dated).alias("undated"), F.count_if(dated & F.col("has_score_cell")).alias("score_cells")
     )

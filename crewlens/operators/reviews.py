@@ -1,7 +1,7 @@
 """Deltas, trends and streaks over each employee's review history.
 
 A scored review has ``employee_id``, ``review_date``, ``performance`` and a ``score`` of up to two decimals. Reviews
-of one day follow their ``review_id`` or, where the source has none, their score and label.
+of one day follow their ``review_id`` or, where the source has none, their score, label and ``line``.
 
 Most histories are short and take one window each. But imports file what they cannot match under a placeholder id,
 whose history can be a large share of the table. Such a history is cut into consecutive pieces. Each piece is
@@ -50,7 +50,7 @@ def review_trends(reviews: DataFrame, employees: DataFrame, keep_unknown: bool =
     progress = _progress(reviews, employees.select(*EMPLOYEE_DETAILS), keep_unknown, TrendRules())
     delta = F.when(F.col("employee_id").isNotNull(), _change(F.col("score"), F.col("score_1_before")))
     trends = progress.withColumns({"review_year": F.year("review_date"), "yoy_delta": delta})
-    return trends.select(*{"review_id"}.intersection(reviews.columns), *EXPORTS["performance_trends"].names)
+    return trends.select(*{"review_id", "line"}.intersection(reviews.columns), *EXPORTS["performance_trends"].names)
 
 
 def status_history(reviews: DataFrame, employees: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:
@@ -71,7 +71,7 @@ def review_standing(reviews: DataFrame, rules: TrendRules = TrendRules()) -> Dat
     hot = HotKeys.find(reviews, ["employee_id"])
     states = _piece_states(reviews.where(~hot.is_hot()), ["employee_id"], rules)
     if hot:
-        long_histories = _running_states(hot.cut(reviews, _order(reviews)), rules)
+        long_histories = _running_states(hot.cut(reviews, review_order(reviews)), hot, rules)
         states = states.unionByName(last_per_key(long_histories, ["employee_id"], PIECE).drop(PIECE))
 
     count = F.col("review_count")
@@ -102,7 +102,7 @@ def trends_preview(reviews: DataFrame, employees: DataFrame, count: int = 10) ->
     reviewed = reviews.select("employee_id").distinct().join(employees, "employee_id", "left_semi")
     leading = reviews.join(F.broadcast(reviewed.orderBy("employee_id").limit(count)), "employee_id")
     previous = F.lag("score").over(Window.partitionBy("employee_id").orderBy("rank"))
-    return top(leading, count, "employee_id", *_order(reviews)).select(
+    return top(leading, count, "employee_id", *review_order(reviews)).select(
         "rank",
         "employee_id",
         F.year("review_date").alias("review_year"),
@@ -112,8 +112,9 @@ def trends_preview(reviews: DataFrame, employees: DataFrame, count: int = 10) ->
     )
 
 
-def _order(reviews: DataFrame, newest_first: bool = False) -> list[Column]:
-    same_day = ["review_id"] if "review_id" in reviews.columns else ["score", "performance"]
+def review_order(reviews: DataFrame, newest_first: bool = False) -> list[Column]:
+    """The order of the reviews within one employee's history."""
+    same_day = ["review_id"] if "review_id" in reviews.columns else ["score", "performance", "line"]
     direction = F.desc_nulls_first if newest_first else F.asc_nulls_last
     return [direction(name) for name in ("review_date", *same_day)]
 
@@ -154,7 +155,7 @@ def _piece_states(reviews: DataFrame, keys: list[str], rules: TrendRules) -> Dat
     """The state of each run of reviews. ``last_miss`` numbers its last review that was not high, 0 if none."""
     back = F.col("back")
     count = F.count("*")
-    newest_first = Window.partitionBy(*keys).orderBy(*_order(reviews, newest_first=True))
+    newest_first = Window.partitionBy(*keys).orderBy(*review_order(reviews, newest_first=True))
     latest_scores = F.array(*(F.max(F.when(back == steps, F.col("score"))) for steps in range(rules.memory)))
     return (
         reviews.withColumn("back", F.row_number().over(newest_first) - 1)
@@ -174,13 +175,13 @@ def _piece_states(reviews: DataFrame, keys: list[str], rules: TrendRules) -> Dat
     )
 
 
-def _running_states(pieces: DataFrame, rules: TrendRules) -> DataFrame:
+def _running_states(pieces: DataFrame, hot: HotKeys, rules: TrendRules) -> DataFrame:
     """For each piece of a long history, the state of the history up to and including that piece."""
     in_order = Window.partitionBy("employee_id").orderBy(PIECE)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     last_pieces = F.reverse(F.collect_list("recent").over(in_order.rowsBetween(1 - rules.memory, 0)))
     before = F.sum("review_count").over(so_far) - F.col("review_count")
-    states = _piece_states(pieces, ["employee_id", PIECE], rules)
+    states = _piece_states(pieces.repartitionById(hot.pieces, PIECE), ["employee_id", PIECE], rules)
     states = states.withColumn("last_miss", F.when(F.col("last_miss") > 0, before + F.col("last_miss")).otherwise(0))
     return states.withColumns(
         {
@@ -198,9 +199,9 @@ def _seeded_pieces(reviews: DataFrame, hot: HotKeys, rules: TrendRules) -> DataF
     if not hot:
         return whole
     # The cuts come from a sample. The checkpoint makes both uses below see the same ones.
-    pieces = checkpoint(hot.cut(reviews, _order(reviews)))
+    pieces = checkpoint(hot.cut(reviews, review_order(reviews)))
     in_order = Window.partitionBy("employee_id").orderBy(PIECE)
-    seeds = _running_states(pieces, rules).select(
+    seeds = _running_states(pieces, hot, rules).select(
         "employee_id",
         PIECE,
         *(F.coalesce(F.lag(name).over(in_order), F.expr(start)).alias(f"seed_{name}") for name, start in _SEED.items()),
@@ -215,7 +216,7 @@ def _progress(reviews: DataFrame, employees: DataFrame, keep_unknown: bool, rule
     The window and the join share their keys, so the reviews are shuffled once for both.
     """
     hot = HotKeys.find(reviews, ["employee_id"])
-    in_piece = Window.partitionBy("employee_id", PIECE).orderBy(*_order(reviews))
+    in_piece = Window.partitionBy("employee_id", PIECE).orderBy(*review_order(reviews))
     place = F.col("place")
     number = F.col("seed_review_count") + place
     miss_in_piece = F.max(F.when(_is_miss(rules), number)).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))

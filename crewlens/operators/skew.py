@@ -55,12 +55,9 @@ class HotKeys:
         return rows.where(~self.is_hot()).withColumn(PIECE, F.lit(0))
 
     def cut(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-        """The rows of the hot keys in pieces of similar size, numbered so that they follow ``order``.
-
-        Rows that are equal in ``order`` are told apart by the partition they came from, so copies spread too.
-        """
-        hot = rows.where(self.is_hot()).withColumn(PIECE, F.spark_partition_id())
-        return hot.repartitionByRange(self.pieces, *self.keys, *order, PIECE).withColumn(PIECE, F.spark_partition_id())
+        """The rows of the hot keys in pieces of similar size that follow one another in ``order``, a total order."""
+        in_ranges = rows.where(self.is_hot()).repartitionByRange(self.pieces, *self.keys, *order)
+        return in_ranges.withColumn(PIECE, F.spark_partition_id())
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """All rows, those of hot keys dealt over the pieces by their partition, which a retried task repeats."""

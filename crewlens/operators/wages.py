@@ -12,7 +12,8 @@ SERIES_PER_REQUEST = 50
 # A pay band as multiples of the market wage.
 BAND_FACTORS = {"benchmark_low": Decimal("0.70"), "benchmark_mid": Decimal("1.00"), "benchmark_high": Decimal("1.40")}
 
-REPLY_SCHEMA = "status string, Results struct<series: array<struct<seriesID: string, data: array<struct<value: string>>>>>"
+ENTRY_SCHEMA = "struct<seriesID: string, data: array<struct<value: string>>>"
+REPLY_SCHEMA = f"status string, Results struct<series: array<{ENTRY_SCHEMA}>>"
 ENTRY_ORDER = ("fetched_at", "response_id", "position")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -36,22 +37,20 @@ def reply_counts() -> list[Column]:
 
 
 def wage_entries(replies: DataFrame) -> DataFrame:
-    """One row per series entry with data in a successful reply. An absent wage is 0, an unreadable one null."""
+    """One row per series entry with data in a successful reply, with its newest ``figure`` as written."""
     series = F.when(F.col("outcome") == "succeeded", F.col("series"))
     entries = replies.select("response_id", "fetched_at", F.posexplode(series).alias("position", "entry"))
-    newest_value = F.coalesce(F.get("entry.data", 0)["value"], F.lit("0"))
     return entries.where(F.col("entry.seriesID").isNotNull() & (F.size("entry.data") > 0)).select(
-        F.col("entry.seriesID").alias("series_id"),
-        read_number(F.replace(newest_value, F.lit(","))).alias("wage"),
-        *ENTRY_ORDER,
+        F.col("entry.seriesID").alias("series_id"), F.get("entry.data", 0)["value"].alias("figure"), *ENTRY_ORDER
     )
 
 
 def current_wages(entries: DataFrame) -> DataFrame:
-    """Each series' last entry, even if it withholds a figure that an earlier one gave. Works on streams too."""
-    last = F.max(F.struct(*ENTRY_ORDER, "wage")).alias("last")
+    """The wage in each series' last entry, whatever earlier ones said: 0 if it is absent, null if unreadable."""
+    last = F.max(F.struct(*ENTRY_ORDER, "figure")).alias("last")
+    wage = read_number(F.replace(F.coalesce("last.figure", F.lit("0")), F.lit(","))).alias("wage")
     per_series = entries.groupBy("series_id").agg(last, F.count("*").alias("entry_count"))
-    return per_series.select("series_id", "last.wage", "last.response_id", "last.fetched_at", "entry_count")
+    return per_series.select("series_id", wage, "last.response_id", "last.fetched_at", "entry_count")
 
 
 def wage_bands(title_series: DataFrame, wages: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def read_mixed_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
 def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of raw cells per record of the CSV files held in the ``content`` column.
 
-    Each file's header is resolved once and travels with its records, so there is no shuffle, and broken quoting
+    Each file's header is resolved once and travels with its records, so there is no join, and broken quoting
     cannot spill into another file. Of equal headers the leftmost wins; missing cells are null.
     """
     content = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
@@ -91,7 +91,8 @@ def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     # A plain explode would make the optimizer add a size filter that splits every file a second time.
     lines = located.select("positions", F.explode_outer("records").alias("record")).dropna(subset=["record"])
-    cells = lines.select("positions", _cells(F.col("record")).alias("cells"))
+    # Files run from no records to very many. Evening them out shares the parsing and avoids tiny output files.
+    cells = lines.hint("rebalance").select("positions", _cells(F.col("record")).alias("cells"))
     return cells.select([_unquote(F.get("cells", F.col("positions")[i])).alias(c) for i, c in enumerate(columns)])
 
 

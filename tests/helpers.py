@@ -19,7 +19,12 @@ from crewlens.sources.scratch import literal_table
 TODAY = date(2026, 4, 4)
 
 # Under these settings a few rows take the paths that are meant for very large tables.
-AS_IF_HUGE = {HOT_KEY_ROWS: "6", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: "6",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @contextmanager
