@@ -1,10 +1,14 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewlens.ml.learners import Forest
 from crewlens.schemas import TABLES
 from crewlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from crewlens.sources import files
 from crewlens.sources.scratch import literal_table
 
 TODAY = date(2026, 4, 4)
+SMALL_FOREST = Forest(trees=20)
 
 # Under these settings a few rows take the paths that are meant for very large tables.
 AS_IF_HUGE = {
@@ -43,6 +50,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+@contextmanager
+def stopping_before_commit(name: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes to the named table or export through; stop later ones once their data is written."""
+    publish, commits = files.publish_text, count()
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str, draft: str) -> bool:
+        if f"/{name}/_manifests/" in path and next(commits) >= after:
+            raise Stopped(path)
+        return publish(spark, path, text, draft)
+
+    with patch.object(files, "publish_text", publish_or_stop):
+        yield
+
+
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame of the given tuples."""
     return literal_table(spark, rows, StructType.fromDDL(ddl))
@@ -59,6 +84,19 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=_sort_key)
 
 
+def csv_records(folder: str | Path) -> list[list[str]]:
+    """The records of a folder of CSV files in file order, as the standard library reads them."""
+    texts = (file.read_bytes().decode() for file in sorted(Path(folder).glob("*.csv")))
+    return [record for text in texts for record in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
