@@ -25,7 +25,7 @@ MISSING_CATEGORY = "Unknown"
 UNSEEN_CODE = -1
 
 _CODES = schema(feature=TEXT, value=TEXT, code=INT)
-_EXACT = "decimal(18,4)"
+_EXACT = "decimal(18,3)"
 
 
 @dataclass(frozen=True)
@@ -119,16 +119,16 @@ class Encoder:
 def _fit_scales(rows: DataFrame, names: tuple[str, ...]) -> dict[str, Scale]:
     if not names:
         return {}
-    value = F.col("value")
-    values = rows.select([F.col(name).cast(_EXACT) for name in names]).unpivot([], list(names), "feature", "value")
-    sums = values.groupBy("feature").agg(
-        F.count("*"), F.count_if(value.isNull()), F.zeroifnull(F.sum(value)), F.zeroifnull(F.sum(value * value))
-    )
+    values = rows.select([F.col(name).cast("double") for name in names]).unpivot([], list(names), "feature", "value")
+    # Decimal sums are exact in any order, but slow, so each distinct value enters them only once.
+    value, times = F.col("value").cast(_EXACT), F.col("count")
+    terms = times, F.when(value.isNull(), times), value * times, value * value * times
+    sums = values.groupBy("feature", "value").count().groupBy("feature").agg(*(F.zeroifnull(F.sum(t)) for t in terms))
     found = in_parallel(
         rows.sparkSession,
         {"sums": sums.collect, "medians": lambda: exact_percentiles(values, "feature", "value", {"m": 0.5}).collect()},
     )
-    medians = {row.feature: Fraction(row.m) for row in found["medians"]}
+    medians = {row.feature: Fraction(str(row.m)) for row in found["medians"]}
     scales = {}
     for name, count, nulls, total, squares in found["sums"]:
         median = medians.get(name, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crewlens.errors import TooFewExamples
 from crewlens.ml.features import LABEL
 from crewlens.ml.sampling import SEED
-from crewlens.sources.scratch import checkpoint
+from crewlens.sources.scratch import measured_checkpoint
 
 # While a forest grows, every row carries two counters per tree: some 250 MB at the upper limit.
 MIN_ROWS_PER_TASK = 1_000
@@ -29,9 +29,8 @@ class TrainingSet:
     counts: tuple[int, int]
 
     @classmethod
-    def of(cls, points: DataFrame, counts: tuple[int, int]) -> "TrainingSet":
-        """Spread and sort ``points`` by their contents, so that the same rows and seed give the same model."""
-        size = sum(counts)
+    def of(cls, points: DataFrame, size: int) -> "TrainingSet":
+        """Spread and sort ``size`` points by their contents, so that the same rows and seed give the same model."""
         if not size:
             raise TooFewExamples("There are no rows to train on")
         cores = points.sparkSession.sparkContext.defaultParallelism
@@ -40,7 +39,8 @@ class TrainingSet:
         vectors = laid_out.select(
             F.col(LABEL).alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("features")
         )
-        return cls(checkpoint(vectors), counts)
+        rows, figures = measured_checkpoint(vectors, F.sum("label").alias("leavers"))
+        return cls(rows, (figures["rows"] - figures["leavers"], figures["leavers"]))
 
 
 @dataclass(frozen=True)

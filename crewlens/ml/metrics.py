@@ -97,4 +97,5 @@ def _merge_wins(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Add up ordered score ranges: each range's leavers also beat the stayers of all lower ranges."""
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     wins = F.col("wins") + F.col("leavers").cast("double") * F.zeroifnull(F.sum("active").over(lower))
-    return parts.withColumn("wins", wins).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("leavers", "active", "wins")))
+    totals = (F.sum(name).alias(name) for name in ("leavers", "active", "wins"))
+    return parts.withColumn("wins", wins).groupBy(*keys).agg(*totals)

@@ -87,7 +87,7 @@ class AttritionModel:
         people = self._encode_and_spread(features.where(is_active())).select("employee_id", *columns.values())
         changed = F.col("feature")
         variants = people.withColumn("feature", F.explode(F.lit([None, *columns]))).withColumns(
-            {column: F.when(changed == name, typical[name]).otherwise(F.col(column)) for name, column in columns.items()}
+            {code: F.when(changed == name, typical[name]).otherwise(F.col(code)) for name, code in columns.items()}
         )
         per_person = (
             self._predict_encoded(variants, ["employee_id", "feature"])

@@ -39,7 +39,7 @@ def require_examples(counts: tuple[int, int], neighbours: int = NEIGHBOURS) -> N
     """Fail unless each class has enough rows for every one of them to have ``neighbours`` others."""
     if min(counts) <= neighbours:
         raise TooFewExamples(
-            f"Each class needs at least {neighbours + 1} rows, but there are {counts[0]} stayers and {counts[1]} leavers"
+            f"Each class needs at least {neighbours + 1} rows; there are {counts[0]} stayers and {counts[1]} leavers"
         )
 
 
@@ -53,7 +53,8 @@ def synthetic_minority(points: DataFrame, neighbours: int = NEIGHBOURS, seed: in
     counts = class_counts(points)
     require_examples(counts, neighbours)
     label = int(counts[1] <= counts[0])
-    minority = _shuffled_classes(points.where(F.col(LABEL) == label), seed).rows.select("_draw", "employee_id", "features")
+    minority = _shuffled_classes(points.where(F.col(LABEL) == label), seed).rows
+    minority = minority.select("_draw", "employee_id", "features")
     lines = (
         nearest_neighbours(minority, "_draw", neighbours)
         .join(minority.toDF("_draw", "base_id", "start"), "_draw")
@@ -70,7 +71,8 @@ def synthetic_minority(points: DataFrame, neighbours: int = NEIGHBOURS, seed: in
     return (
         Lookup.measure(lines)
         .join(draws, ["_draw", "neighbour_rank"], "inner")
-        .select("synthetic_no", F.lit(label).alias(LABEL), "base_id", "neighbour_id", "weight", between.alias("features"))
+        .withColumns({LABEL: F.lit(label), "features": between})
+        .select("synthetic_no", LABEL, "base_id", "neighbour_id", "weight", "features")
     )
 
 

@@ -42,7 +42,7 @@ def fit(rows: DataFrame, learner: Learner = Forest(), inputs: FeatureSet = Featu
     """Fit the preprocessing and one classifier on all of ``rows``."""
     encoder = Encoder.fit(rows, inputs)
     points = encoder.as_points(rows, "employee_id", LABEL)
-    return _fit_behind(encoder, learner, TrainingSet.of(points, sampling.class_counts(rows)))
+    return _fit_behind(encoder, learner, TrainingSet.of(points, rows.count()))
 
 
 def train(
@@ -67,8 +67,8 @@ def select_model(
     training, test, counts = _checked_split(features, inputs)
     encoder = Encoder.fit(training, inputs)
     points = checkpoint(encoder.as_points(training, "employee_id", LABEL))
-    real = TrainingSet.of(points, counts)
-    resampled = TrainingSet.of(sampling.balanced(points), (max(counts), max(counts)))
+    real = TrainingSet.of(points, sum(counts))
+    resampled = TrainingSet.of(sampling.balanced(points), 2 * max(counts))
     log.info("Stayers and leavers in training: %s, after balancing %s", counts, resampled.counts)
 
     # Boosting is a long chain of short jobs that leaves most of a cluster idle, and it usually wins. Its refit
@@ -122,7 +122,11 @@ def cross_validate(
 
 
 def backtest(
-    employees: DataFrame, fit_on: date, forecast_from: date, learner: Learner = Forest(), inputs: FeatureSet = FeatureSet()
+    employees: DataFrame,
+    fit_on: date,
+    forecast_from: date,
+    learner: Learner = Forest(),
+    inputs: FeatureSet = FeatureSet(),
 ) -> DataFrame:
     """Learn who left in the year after ``fit_on``, then forecast the year after ``forecast_from`` for its staff."""
     if (forecast_from.year - 1, forecast_from.month, forecast_from.day) < (fit_on.year, fit_on.month, fit_on.day):
@@ -145,8 +149,8 @@ def _checked_split(features: DataFrame, inputs: FeatureSet) -> tuple[DataFrame,
 
 
 def _test_outcomes(models: Mapping[str, AttritionModel], test: DataFrame) -> DataFrame:
-    columns = LABEL, "probability"
-    return checkpoint(stacked(m.predict(test).select(F.lit(name).alias("model_name"), *columns) for name, m in models.items()))
+    predictions = stacked(model.predict(test).withColumn("model_name", F.lit(name)) for name, model in models.items())
+    return checkpoint(predictions.select("model_name", LABEL, "probability"))
 
 
 def _aucs(outcomes: DataFrame) -> dict[str, float]:

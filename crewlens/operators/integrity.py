@@ -41,7 +41,10 @@ def employee_violations() -> dict[str, Column]:
 def read_employee_cells(cells: DataFrame) -> DataFrame:
     """Raw employee records as typed columns, with their origin if they have one and their cells in ``raw``."""
     present = cells.columns
-    typed = (read_cell(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in EMPLOYEE_RECORD)
+    typed = (
+        read_cell(field.name) if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in EMPLOYEE_RECORD
+    )
     return cells.select(*(name for name in UPLOAD_ORIGIN if name in present), *typed, F.struct(*present).alias("raw"))
 
 

@@ -59,7 +59,9 @@ def title_bands(employees: DataFrame, static_bands: DataFrame, market_bands: Dat
 
     held = employees.groupBy("job_title").agg(F.count("*").alias("headcount"))
     candidates = stacked([held, *(ranked(source, bands) for source, bands in offers.items())])
-    best = candidates.groupBy("job_title").agg(F.max("headcount").alias("headcount"), F.min_by("band", "tier").alias("band"))
+    best = candidates.groupBy("job_title").agg(
+        F.max("headcount").alias("headcount"), F.min_by("band", "tier").alias("band")
+    )
     return best.where(F.col("headcount").isNotNull()).select("job_title", "headcount", "band.*")
 
 

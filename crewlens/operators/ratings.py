@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.cells import is_blank, read_cell
 from crewlens.schemas import REVIEW_CELLS
-from crewlens.sources.scratch import measured_checkpoint
+from crewlens.sources.scratch import scratch_table
 from crewlens.sources.tables import conform, require_columns
 
 # The score that stands for a rating label. Labels match exactly.
@@ -74,7 +74,7 @@ def uploaded_reviews(cells: DataFrame) -> tuple[DataFrame, int]:
     dated = F.col("review_date").isNotNull()
     extras = {"has_score_cell": ~is_blank(F.col("raw.score")), "line": F.monotonically_increasing_id()}
     typed = read_rating_cells(cells).withColumns(extras).drop("raw")
-    typed, figures = measured_checkpoint(
+    typed, figures = scratch_table(
         typed, F.count_if(~dated).alias("undated"), F.count_if(dated & F.col("has_score_cell")).alias("score_cells")
     )
     reviews = with_scores(typed.where(dated).drop("has_score_cell"), labels_only=not figures["score_cells"])

@@ -23,7 +23,7 @@ def live_view(
 
     An employee appears once per stored benchmark that applies to them. Those without a score show 0 and ``N/A``.
     """
-    scored = employees.join(risk.select("employee_id", "risk_score", "risk_label", *TOP_FACTORS.names), "employee_id", "left")
+    scores = risk.select("employee_id", "risk_score", "risk_label", *TOP_FACTORS.names)
     derived = {
         "full_name": full_name(),
         "status": labels.status(),
@@ -35,7 +35,7 @@ def live_view(
         "market_salary_mid": F.col("benchmark_mid"),
         "salary_vs_market_pct": gap_to_market(F.col("salary"), F.col("benchmark_mid"), ties_to_even=False),
     }
-    matched = join_stored_benchmarks(scored, benchmarks, "benchmark_mid")
+    matched = join_stored_benchmarks(employees.join(scores, "employee_id", "left"), benchmarks, "benchmark_mid")
     return matched.withColumns(derived).select(EXPORTS["hr_live_export"].names)
 
 
@@ -89,4 +89,5 @@ def org_rollup(employees: DataFrame, reporting_lines: DataFrame, risk: DataFrame
         F.col("supervisor_id").alias("parent"),
         *(counts.cast("long").alias(name) for name, counts in weights.items()),
     )
-    return roll_up(nodes, list(weights)).toDF("employee_id", "supervisor_id", "people_above", "direct_reports", *weights)
+    rolled_up = roll_up(nodes, list(weights))
+    return rolled_up.toDF("employee_id", "supervisor_id", "people_above", "direct_reports", *weights)

@@ -17,7 +17,7 @@ from crewlens.ml.model import AttritionModel, ModelStore
 from crewlens.operators.workforce import active_scores
 from crewlens.schemas import EMPLOYEE_RECORD, EXPORTS
 from crewlens.sources.exports import Exports
-from crewlens.sources.scratch import checkpoint, measured_checkpoint
+from crewlens.sources.scratch import checkpoint, scratch_table
 from crewlens.sources.tables import Written, conform
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class ModelSettings:
 def build_features(employees: DataFrame, as_of: date) -> DataFrame:
     """Compute every employee's label and features once, and log their number and the attrition rate."""
     features = with_features(employees.select(EMPLOYEE_RECORD.names), as_of)
-    features, figures = measured_checkpoint(features, F.avg(LABEL).alias("attrition_rate"))
+    features, figures = scratch_table(features, F.avg(LABEL).alias("attrition_rate"))
     log.info("Attrition features: %s", figures)
     return features
 

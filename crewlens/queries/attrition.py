@@ -72,7 +72,8 @@ def oversample_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a forest with boosted trees on held-out employees, then refit and save the better one."""
     data = Snapshot(spark, data_dir)
-    return attrition.select_and_save(data.employees, ModelStore.scratch(spark), Exports.scratch(spark), data.as_of).comparison
+    selection = attrition.select_and_save(data.employees, ModelStore.scratch(spark), Exports.scratch(spark), data.as_of)
+    return selection.comparison
 
 
 def attrition_risk_export(spark: SparkSession, data_dir: str) -> DataFrame:

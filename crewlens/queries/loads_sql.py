@@ -48,7 +48,8 @@ def _audit(table: str, key: str, rules: dict[str, str]) -> str:
     counts = {"duplicate_key": f"count(*) - count(DISTINCT {key})"}
     counts |= {rule: f"count(*) FILTER ({broken})" for rule, broken in rules.items()}
     return " UNION ALL ".join(
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule, {count} AS violations, count(*) AS rows_checked FROM {table}"
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, {count} AS violations, count(*) AS rows_checked "
+        f"FROM {table}"
         for rule, count in counts.items()
     )
 

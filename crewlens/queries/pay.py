@@ -7,6 +7,7 @@ from crewlens.plans import salary
 from crewlens.queries.snapshot import Snapshot
 from crewlens.reports import pay as reports
 from crewlens.sources.exports import Exports
+from crewlens.sources.scratch import checkpoint
 
 
 def wage_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def benchmark_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.benchmark_coverage(salary.banded_titles(data.employees, data.store))
 
 
+def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job titles worth correcting: spelled in several ways, they miss market bands and repeat people in reports."""
+    data = Snapshot(spark, data_dir)
+    return reports.title_spellings(checkpoint(salary.banded_titles(data.employees, data.store)))
+
+
 def best_benchmark_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee with the single stored benchmark that fits best, for counts in which nobody appears twice."""
     data = Snapshot(spark, data_dir)

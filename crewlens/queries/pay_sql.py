@@ -1,6 +1,18 @@
 """The results of :mod:`crewlens.queries.pay` in DuckDB SQL."""
 
-from crewlens.queries.snapshot_sql import FULL_NAME, PAY, QUARTILES, TODAY, WAGES, gap, mean, ratio, statement, whole
+from crewlens.queries.snapshot_sql import (
+    FULL_NAME,
+    PAY,
+    QUARTILES,
+    TODAY,
+    WAGES,
+    gap,
+    mean,
+    ratio,
+    statement,
+    trimmed,
+    whole,
+)
 
 
 def _dollars(amount: str) -> str:
@@ -10,7 +22,8 @@ def _dollars(amount: str) -> str:
 WAGE_SERIES_INGEST = statement(WAGES, "SELECT * FROM wages")
 
 WAGE_SERIES_NEEDED = """
-SELECT series_id, count(*) AS title_count, CAST((row_number() OVER (ORDER BY series_id) + 49) // 50 AS INT) AS request_no
+SELECT series_id, count(*) AS title_count,
+    CAST((row_number() OVER (ORDER BY series_id) + 49) // 50 AS INT) AS request_no
 FROM title_series WHERE job_title IN (SELECT job_title FROM employees) GROUP BY series_id"""
 
 TITLE_PAY_QUARTILES = statement(QUARTILES, "SELECT * FROM quartiles")
@@ -27,6 +40,14 @@ BENCHMARK_COVERAGE = statement(
     LEFT JOIN placed ON name = coalesce(placed.source, 'none') GROUP BY name""",
 )
 
+TITLE_SPELLING_VARIANTS = statement(
+    PAY,
+    f"""SELECT job_title, first(job_title) OVER (alike ORDER BY headcount DESC, job_title) AS usual_spelling,
+        headcount, source, count(source) OVER alike AS bands_met
+    FROM (SELECT job_title, source, count(*) AS headcount FROM placed GROUP BY job_title, source)
+    WINDOW alike AS (PARTITION BY lower({trimmed("job_title")})) QUALIFY count(*) OVER alike > 1""",
+)
+
 BEST_BENCHMARK_MATCH = f"""
 SELECT employee_id, e.job_title, salary, id AS benchmark_id, b.state AS benchmark_state, as_of_date, benchmark_mid,
     {gap("salary", "benchmark_mid", ties_to_even=False)} AS salary_vs_market_pct

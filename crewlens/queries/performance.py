@@ -45,7 +45,8 @@ def performance_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_only_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded id's standing when only the rating labels count, as for a file that has no scores."""
     labelled, _ = uploaded_reviews(Snapshot(spark, data_dir).read("review_uploads").drop("score"))
-    return reviews.review_standing(labelled).select("employee_id", "latest_score", "avg_score", *_STATUS, "review_count")
+    standing = reviews.review_standing(labelled)
+    return standing.select("employee_id", "latest_score", "avg_score", *_STATUS, "review_count")
 
 
 def yearly_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,18 @@ def yearly_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_scores(salted_join(data.reviews, data.employees, ["employee_id"], "left_semi"))
 
 
+def monthly_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and their mean score per month, which shows the review cycles and whether some rate more kindly."""
+    data = Snapshot(spark, data_dir)
+    return reports.monthly_scores(salted_join(data.reviews, data.employees, ["employee_id"], "left_semi"))
+
+
+def employee_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's lowest, mean and highest score, also where an unscored review blanks the summary's mean."""
+    data = Snapshot(spark, data_dir)
+    return reports.score_ranges(data.reviews).join(data.employees, "employee_id", "left_semi")
+
+
 def employee_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's mean score per year, in long form for trend lines."""
     data = Snapshot(spark, data_dir)

@@ -52,6 +52,21 @@ YEARLY_SCORE_TREND = statement(
     FROM reviews GROUP BY review_year""",
 )
 
+MONTHLY_REVIEW_SCORES = statement(
+    REVIEWS,
+    f"""SELECT review_year, CAST(month(review_date) AS INT) AS review_month, count(*) AS review_count,
+        {mean("score", 2, rounded=True)} AS avg_score
+    FROM reviews GROUP BY 1, 2""",
+)
+
+EMPLOYEE_SCORE_RANGES = statement(
+    REVIEWS,
+    f"""SELECT employee_id, count(*) AS review_count, count(score) AS scored_reviews,
+        CAST(min(score) AS DOUBLE) AS min_score, {mean("score", 2, rounded=True)} AS mean_score,
+        CAST(max(score) AS DOUBLE) AS max_score
+    FROM reviews GROUP BY employee_id""",
+)
+
 EMPLOYEE_YEAR_SCORES = statement(
     REVIEWS,
     f"""SELECT employee_id, review_year, count(*) AS review_count, {mean("score", 2)} AS mean_score

@@ -26,7 +26,8 @@ DASHBOARD_KPIS = statement(
             coalesce({ratio("(100 * active)", "total_employees", 1)}, 0) AS pct_active
         FROM employees)
     POSITIONAL JOIN (
-        SELECT count(*) FILTER (risk_label = 'High') AS high_risk, count(*) FILTER (risk_label = 'Medium') AS medium_risk,
+        SELECT count(*) FILTER (risk_label = 'High') AS high_risk,
+            count(*) FILTER (risk_label = 'Medium') AS medium_risk,
             count(*) FILTER (risk_label = 'Low') AS low_risk, high_risk + medium_risk + low_risk AS total_scored
         FROM attrition_risk JOIN employees USING (employee_id) WHERE termdate IS NULL)
     POSITIONAL JOIN (

@@ -44,7 +44,8 @@ TOP_RISK_FACTOR_COUNTS = statement(
 RISK_TIER_REASSIGNMENT = """
 SELECT model_version, risk_label AS stored_label, new_label, count(*) AS employee_count,
     risk_label <> new_label AS changed
-FROM (SELECT *, if(risk_score >= 0.65, 'High', if(risk_score >= 0.35, 'Medium', 'Low')) AS new_label FROM attrition_risk)
+FROM (SELECT *, if(risk_score >= 0.65, 'High', if(risk_score >= 0.35, 'Medium', 'Low')) AS new_label
+      FROM attrition_risk)
 GROUP BY model_version, risk_label, new_label"""
 
 STORED_SCORE_AUC = statement(

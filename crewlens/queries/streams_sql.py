@@ -1,6 +1,17 @@
 """The final tables of :mod:`crewlens.queries.streams` in DuckDB SQL."""
 
-from crewlens.queries.snapshot_sql import ATTRIBUTES, PAY, RATINGS, RECORDS, REVIEWS, WAGES, gap, mean, scored, statement
+from crewlens.queries.snapshot_sql import (
+    ATTRIBUTES,
+    PAY,
+    RATINGS,
+    RECORDS,
+    REVIEWS,
+    WAGES,
+    gap,
+    mean,
+    scored,
+    statement,
+)
 
 _CURRENT = f"""
 people AS (

@@ -73,7 +73,8 @@ WITH spells AS (
         CAST(date_trunc('month', if(termdate < hiredate, hiredate, termdate)) AS DATE) AS went
     FROM employees),
 months AS (
-    SELECT department, CAST(unnest(generate_series(min(came), DATE '2026-03-01', INTERVAL 1 MONTH)) AS DATE) AS month_start
+    SELECT department,
+        CAST(unnest(generate_series(min(came), DATE '2026-03-01', INTERVAL 1 MONTH)) AS DATE) AS month_start
     FROM spells GROUP BY department)
 SELECT department, month_start, count(*) FILTER (came = month_start) AS hires,
     count(*) FILTER (went = month_start) AS exits,

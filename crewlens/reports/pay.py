@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from crewlens.functions import labels
 from crewlens.functions.numbers import exact_mean, money_total, rounded_mean, share
-from crewlens.functions.text import dollars, full_name, signed_percent
+from crewlens.functions.text import dollars, full_name, loose_title, signed_percent
 from crewlens.operators.pay import BAND_SOURCES
 from crewlens.operators.ranking import number_rows, top
+from crewlens.operators.skew import salted_join
 from crewlens.reports.layout import row_per_label
 from crewlens.schemas import MONEY_TOTAL
 
@@ -29,6 +30,22 @@ def benchmark_coverage(titles: DataFrame) -> DataFrame:
     return row_per_label(titles, "source", [*BAND_SOURCES, "none"], figures)
 
 
+def title_spellings(titles: DataFrame) -> DataFrame:
+    """The titles that differ from another only in case or padding, with the spelling that most holders use.
+
+    ``bands_met`` is how often each holder appears in the salary comparison: once per spelling that has a band.
+    """
+    keyed = titles.where(F.col("job_title").isNotNull()).withColumn("title_key", loose_title(F.col("job_title")))
+    groups = keyed.groupBy("title_key").agg(
+        F.count("*").alias("spellings"),
+        F.min_by("job_title", F.struct(-F.col("headcount"), "job_title")).alias("usual_spelling"),
+        F.count("source").alias("bands_met"),
+    )
+    return salted_join(keyed, groups.where(F.col("spellings") > 1), ["title_key"]).select(
+        "job_title", "usual_spelling", "headcount", "source", "bands_met"
+    )
+
+
 def band_summary(comparison: DataFrame) -> DataFrame:
     """The size and mean gap of each pay band, and of ``All`` rows together."""
 

@@ -29,6 +29,23 @@ def yearly_scores(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(_review_year()).agg(*figures)
 
 
+def monthly_scores(reviews: DataFrame) -> DataFrame:
+    """The number of reviews and their mean score for each month that has any."""
+    figures = F.count("*").alias("review_count"), rounded_mean(F.col("score"), 2).alias("avg_score")
+    return reviews.groupBy(_review_year(), F.month("review_date").alias("review_month")).agg(*figures)
+
+
+def score_ranges(reviews: DataFrame) -> DataFrame:
+    """Each employee's lowest, mean and highest score. Reviews without a score are counted but not averaged."""
+    return reviews.groupBy("employee_id").agg(
+        F.count("*").alias("review_count"),
+        F.count("score").alias("scored_reviews"),
+        F.min("score").alias("min_score"),
+        rounded_mean(F.col("score"), 2).alias("mean_score"),
+        F.max("score").alias("max_score"),
+    )
+
+
 def employee_year_scores(reviews: DataFrame) -> DataFrame:
     """Each employee's mean score in every year in which they were reviewed."""
     figures = F.count("*").alias("review_count"), exact_mean(F.col("score"), 2).alias("mean_score")
@@ -103,16 +120,17 @@ def reviewed_headcount(reviews: DataFrame, employees: DataFrame) -> DataFrame:
 
 def department_year_totals(reviews: DataFrame, employees: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Counts and score sums per department and year, added to those of ``earlier`` reviews if given."""
-    per_employee = reviews.groupBy("employee_id", _review_year()).agg(
-        F.count("*").alias("review_count"),
-        F.count("score").alias("scored"),
-        F.sum(units(F.col("score"), 2)).alias("hundredths"),
-        F.count_if(F.year("created_at") > F.year("review_date")).alias("late_reviews"),
-    )
-    totals = per_employee.join(_departments(employees), "employee_id").drop("employee_id")
+    counts = {
+        "review_count": F.lit(1),
+        "scored": F.col("score").isNotNull().cast("int"),
+        "hundredths": units(F.col("score"), 2),
+        "late_reviews": F.when(F.year("created_at") > F.year("review_date"), 1).otherwise(0),
+    }
+    each = reviews.withColumns(counts).select("employee_id", _review_year(), *counts)
+    totals = salted_join(each, _departments(employees), ["employee_id"]).drop("employee_id")
     if earlier is not None:
         totals = totals.unionByName(earlier)
-    return totals.groupBy("department", "review_year").agg(*(F.sum(c).alias(c) for c in per_employee.columns[2:]))
+    return totals.groupBy("department", "review_year").agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def department_year_scores(totals: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ class Database:
         column = self.quote(split_by)
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {bounds_from or relation}"
         predicates = range_predicates(column, *self._first_row(bounds), self.connections)
-        return conform(self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=self._options()), schema)
+        rows = self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=self._options())
+        return conform(rows, schema)
 
     def _first_row(self, sql: str) -> tuple:
         return self.spark.read.jdbc(self.url, f"({sql}) figures", properties=self._options()).collect()[0]

@@ -94,6 +94,10 @@ class Table:
         """Add ``rows`` without rewriting the others; otherwise like :meth:`replace`."""
         return self._write(rows, measures, True, batch)
 
+    def compact(self) -> Written:
+        """Rewrite the rows of many small appends as well-sized files. Applied batches stay applied."""
+        return self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, measures: Iterable[Column], append: bool, batch: Batch | None) -> Written:
         if self.schema:
             require_columns(rows.columns, self.schema.names, f"The data for {self.path}")

@@ -13,6 +13,7 @@ never a mix. Nothing is deleted or overwritten; :meth:`VersionedFolder.unused` l
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -69,17 +70,30 @@ class VersionedFolder:
             "parts": [*before.parts, part] if append else [part],
             "batches": before.batches | ({batch.source: batch.number} if batch else {}),
         }
-        target = f"{self.path}/_manifests/{version:08d}.json"
-        if not files.publish_text(self.spark, target, json.dumps(manifest), f"{self._resolve(part)}/_manifest"):
+        draft = f"{self._resolve(part)}/_manifest"
+        if not files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest), draft):
             raise ConcurrentWrite(f"{self.path} was changed by another run; this write was not applied")
 
     def _resolve(self, part: str) -> str:
         return self.path + part if part == self.plain_suffix else f"{self.path}/{part}"
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one even after years of micro-batches."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
     def _manifest(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/_manifests")
-        if names:
-            stored = json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{names[-1]}"))
-            return _Manifest(int(names[-1].removesuffix(".json")), stored["parts"], stored["batches"])
+        version = self._latest_version()
+        if version:
+            return _Manifest(version, **json.loads(files.read_text(self.spark, self._manifest_path(version))))
         has_plain_file = self.plain_suffix and files.exists(self.spark, self.path + self.plain_suffix)
         return _Manifest(0, [self.plain_suffix] if has_plain_file else [], {})

@@ -29,7 +29,10 @@ class Feed:
         cls, store: Store, name: str, progress_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> "Feed":
         """The Parquet files that land as or in ``NAME.parquet``, under that table's declared schema."""
-        reader = store.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark passes over a file whose timestamp is a week older than the newest one's.
+        reader = store.spark.readStream.schema(TABLES[name]).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
         # As a pattern the path may match a single file as well as a folder.
         return cls(reader.parquet(f"{store.folder}/{{{name}.parquet}}"), progress_dir, interval)
 

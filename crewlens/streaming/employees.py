@@ -73,17 +73,24 @@ class LiveHeadcount(LiveEmployees):
         before = checkpoint(self.people.read(touched_ids(records)))
         after = checkpoint(self.people.winners(before.unionByName(records)))
         # The figures go first: until the people are written, a repeated batch still finds them as they were.
-        self.figures.replace(_added_up(self.figures.read(), _contributions(before, -1), _contributions(after, 1)), batch=batch)
+        figures = _added_up(self.figures.read(), _contributions(before, -1), _contributions(after, 1))
+        self.figures.replace(figures, batch=batch)
         super()._merge(after, batch)
 
 
 def alert_below_market(uploads: Feed, bands: DataFrame, alerts: Table) -> StreamingQuery:
     """Append an alert for every incoming record that puts an active employee's pay below the given bands."""
     mids = pay.market_mids(bands)
-    return _append_each(uploads, lambda cells: pay.below_market_alerts(integrity.read_employee_cells(cells), mids), alerts)
 
+    def alert(cells: DataFrame) -> DataFrame:
+        return pay.below_market_alerts(integrity.read_employee_cells(cells), mids)
 
-def score_uploads(uploads: Feed, employees: DataFrame, models: ModelStore, scores: Table, as_of: date) -> StreamingQuery:
+    return _append_each(uploads, alert, alerts)
+
+
+def score_uploads(
+    uploads: Feed, employees: DataFrame, models: ModelStore, scores: Table, as_of: date
+) -> StreamingQuery:
     """Append the saved model's score for every valid incoming record of an active employee.
 
     Pay is compared with the department means of ``employees``, so a score never depends on the rest of its batch.
@@ -92,7 +99,8 @@ def score_uploads(uploads: Feed, employees: DataFrame, models: ModelStore, score
 
     def score(cells: DataFrame) -> DataFrame:
         features = with_features(integrity.valid_records(integrity.check_employee_records(cells)), as_of, departments)
-        return model.score(features).select("row_id", "employee_id", "age", "length_of_hire", "risk_score", "risk_label")
+        scored = model.score(features)
+        return scored.select("row_id", "employee_id", "age", "length_of_hire", "risk_score", "risk_label")
 
     return _append_each(uploads, score, scores)
 
@@ -115,5 +123,6 @@ def _contributions(people: DataFrame, sign: int) -> DataFrame:
 
 def _added_up(*parts: DataFrame) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("active", "terminated"))
-    totals = stacked(parts).groupBy("department").agg(*counts, money_total(F.col("active_payroll")).alias("active_payroll"))
+    payroll = money_total(F.col("active_payroll")).alias("active_payroll")
+    totals = stacked(parts).groupBy("department").agg(*counts, payroll)
     return totals.where(F.col("active") + F.col("terminated") > 0)

@@ -74,7 +74,7 @@ class LiveStanding:
     def _apply(self, employees: DataFrame, ratings: DataFrame, batch: Batch) -> None:
         number = F.lit(batch.number).cast(LONG).alias("batch")
         reviews = ratings.select(*_REVIEW.names, "score", F.col("id").alias("review_id"), number)
-        self.history.append(salted_join(reviews, employees.select("employee_id"), ["employee_id"], "left_semi"), batch=batch)
+        self.history.append(salted_join(reviews, employees, ["employee_id"], "left_semi"), batch=batch)
 
         history = self.history.read()
         scored = history.where(F.col("score").isNotNull())

@@ -123,7 +123,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((1, 0) if value is None else (0, round(value, 7) if isinstance(value, float) else value) for value in row)
+    return tuple((1, 0) if v is None else (0, round(v, 7) if isinstance(v, float) else v) for v in row)
 
 
 def _close(left: object, right: object) -> bool:

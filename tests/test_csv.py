@@ -55,7 +55,8 @@ def test_splitting_agrees_with_the_standard_library(spark):
         text = io.StringIO()
         quoting, ending = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\n", "\r\n", "\r\n\r\n"])
         csv.writer(text, quoting=quoting, lineterminator=ending).writerows([header, *records])
-        documents.append((rng.choice(["", "\n", BYTE_ORDER_MARK]) + text.getvalue().removesuffix(rng.choice(["", ending])),))
+        content = text.getvalue().removesuffix(rng.choice(["", ending]))
+        documents.append((rng.choice(["", "\n", BYTE_ORDER_MARK]) + content,))
         expected += [tuple(dict(zip(header, record)).get(name) for name in "abc") for record in records]
     actual = split_records(frame(spark, "content string", documents), ["a", "b", "c"])
     assert sorted(tuples(actual), key=repr) == sorted(expected, key=repr)
@@ -89,4 +90,5 @@ def test_a_missing_export_is_empty_but_a_broken_one_is_an_error(spark, tmp_path,
 
 def test_a_lenient_read_keeps_short_and_long_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,n\nshort\nlong,2,surplus\n")
-    assert tuples(read_csv(spark, str(tmp_path), schema(name=TEXT, n=LONG), strict=False)) == [("long", 2), ("short", None)]
+    rows = read_csv(spark, str(tmp_path), schema(name=TEXT, n=LONG), strict=False)
+    assert tuples(rows) == [("long", 2), ("short", None)]

@@ -72,7 +72,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, any_scale):
 
 
 def test_top_and_last_per_key(spark):
-    rows = frame(spark, "key string, at int, note string", [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")])
+    values = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")]
+    rows = frame(spark, "key string, at int, note string", values)
     assert tuples(last_per_key(rows, ["key"], "at")) == [("a", 2, None), ("b", None, "z")]
     assert tuples(top(rows, 2, F.desc("at"))) == [(1, "a", 2, None), (2, "a", 1, "x")]
 
@@ -90,5 +91,5 @@ def test_percentiles_agree_with_the_standard_library(spark, any_scale):
     rows += [("few", None), ("unpaid", None), (None, Decimal(1)), ("single", Decimal(7))]
     quartiles = {"low": 0.25, "mid": 0.5, "high": 0.75}
     found = exact_percentiles(frame(spark, "name string, amount decimal(12,2)", rows), "name", "amount", quartiles)
-    expected = [(name, len(values), *statistics.quantiles(values, method="inclusive")) for name, values in amounts.items()]
+    expected = [(name, len(own), *statistics.quantiles(own, method="inclusive")) for name, own in amounts.items()]
     assert tuples(found) == sorted([*expected, ("single", 1, 7, 7, 7)])

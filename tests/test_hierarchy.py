@@ -34,7 +34,7 @@ def by_hand(parents):
     return [(n, parents[n], len(above[n]), children.count(n), len(below[n]), sum(below[n])) for n in sorted(parents)]
 
 
-@pytest.mark.parametrize("parents", [tangled_lines(), {1: None, 2: None}, {1: None, 2: 1}], ids=["tangled", "flat", "pair"])
+@pytest.mark.parametrize("parents", [tangled_lines(), {1: None, 2: None}, {1: None, 2: 1}])
 def test_chains_cycles_and_stars(spark, parents):
     nodes = frame(spark, "node long, parent long, one long, own long", [(n, p, 1, n) for n, p in parents.items()])
     assert tuples(roll_up(nodes, ["one", "own"])) == by_hand(parents)

@@ -80,7 +80,8 @@ def test_the_export_ranks_every_active_employee_without_training_again(spark, mo
     rows = written.rows.toPandas()
     assert sorted(zip(rows.employee_id)) == tuples(employees.where("termdate is null").select("employee_id"))
     assert rows.risk_score.between(0, 1).all() and (rows.risk_score == rows.risk_score.round(4)).all()
-    assert (rows.risk_label == np.select([rows.risk_score >= 0.65, rows.risk_score >= 0.35], ["High", "Medium"], "Low")).all()
+    tiers = np.select([rows.risk_score >= 0.65, rows.risk_score >= 0.35], ["High", "Medium"], "Low")
+    assert (rows.risk_label == tiers).all()
     assert written.figures["low_risk"] == (rows.risk_label == "Low").sum()
     in_file_order = [float(record[5]) for record in csv_records(written.path)]
     assert in_file_order == sorted(in_file_order, reverse=True)
@@ -112,7 +113,8 @@ def test_own_risk_factors_agree_with_changing_one_feature_at_a_time(model, featu
     people = features.where("termdate is null").orderBy("employee_id").limit(12)
     factors = model.explain(people, count=len(FeatureSet().names)).toPandas()
     typical_pay = people.withColumn("salary", F.lit(model.encoder.scales["salary"].median))
-    actual, changed = (dict(tuples(model.predict(p).select("employee_id", "probability"))) for p in (people, typical_pay))
+    predictions = (model.predict(rows).select("employee_id", "probability") for rows in (people, typical_pay))
+    actual, changed = (dict(tuples(rows)) for rows in predictions)
     assert set(factors.employee_id) == set(actual)
     for who, own in factors.sort_values("factor_rank").groupby("employee_id"):
         assert sorted(own.feature) == sorted(FeatureSet().names) and own.contribution.is_monotonic_decreasing
@@ -138,7 +140,8 @@ def test_the_better_candidate_is_refitted_and_saved(spark, employees):
 
 
 def test_with_nothing_to_learn_the_forest_wins_the_tie_and_features_weigh_the_same(spark):
-    alike = frame(spark, f"employee_id string, {LABEL} int, age int, city string", [(str(n), n % 2, 30, "A") for n in range(20)])
+    ddl = f"employee_id string, {LABEL} int, age int, city string"
+    alike = frame(spark, ddl, [(str(n), n % 2, 30, "A") for n in range(20)])
     inputs = FeatureSet(("age",), ("city",))
     model = training.train(alike, (Forest(trees=2), Boosting(trees=2)), inputs)
     assert (model.name, model.auc, model.importances) == ("RandomForest", 0.5, {"age": 0.5, "city": 0.5})
@@ -169,7 +172,8 @@ def test_staff_at_a_cutoff_hides_later_exits(spark):
     people = [{"employee_id": who, "hiredate": date(2020, 4, 4), "termdate": day} for who, day in exits.items()]
     people.append({"employee_id": "not yet", "hiredate": date(2024, 4, 5)})
     staff = staff_at(table(spark, "employees", people), date(2024, 4, 4))
-    assert tuples(staff.select("employee_id", "length_of_hire", LABEL)) == [("just", 4, 1), ("later", 4, 0), ("soon", 4, 1)]
+    found = tuples(staff.select("employee_id", "length_of_hire", LABEL))
+    assert found == [("just", 4, 1), ("later", 4, 0), ("soon", 4, 1)]
 
 
 def test_a_forecast_does_not_depend_on_exits_after_its_start(employees):

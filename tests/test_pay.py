@@ -22,7 +22,8 @@ def reply(number, *entries, status="REQUEST_SUCCEEDED", day=1):
 
 @pytest.fixture
 def firm(spark, tmp_path):
-    salaries = {"Analyst": [1000], "Cook": [90, 111], "Clerk": [10, 20, 30, 45], "clerk ": [25], "Rare": [5, 6], None: [1]}
+    salaries = {"Analyst": [1000], "Cook": [90, 111], "Clerk": [10, 20, 30, 45], "clerk ": [25], "Rare": [5, 6]}
+    salaries[None] = [1]
     people = [(title, amount) for title, amounts in salaries.items() for amount in amounts]
     tables = {
         "employees": [{"employee_id": str(n), "job_title": t, "salary": Decimal(s)} for n, (t, s) in enumerate(people)],
@@ -78,7 +79,8 @@ def test_the_last_entry_decides_and_bad_replies_are_counted(spark, caplog):
 
 
 def test_estimated_quartiles_lie_within_one_percent_of_their_rank(spark, sample_dir):
-    sql = "SELECT job_title, list(salary::DOUBLE) FROM employees WHERE salary IS NOT NULL GROUP BY 1 HAVING count(*) > 2"
+    sql = """SELECT job_title, list(salary::DOUBLE) FROM employees
+        WHERE salary IS NOT NULL GROUP BY job_title HAVING count(*) >= 3"""
     salaries = {title: amounts for title, amounts in tuples(run_sql(sample_dir, sql)) if title is not None}
     found = tuples(pay.approx_title_pay_quartiles(spark, sample_dir))
     assert {title: count for title, count, *_ in found} == {title: len(amounts) for title, amounts in salaries.items()}

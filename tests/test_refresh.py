@@ -15,7 +15,7 @@ from crewlens.sources.database import Database
 from crewlens.sources.exports import Exports
 from crewlens.sources.tables import Store
 from tests.awkward_data import awkward_tables
-from tests.helpers import SMALL_FOREST, TODAY, assert_matches_sql, csv_records, run_sql, stopping_before_commit, tuples
+from tests.helpers import SMALL_FOREST, TODAY, assert_matches_sql, csv_records, stopping_before_commit, tuples
 
 
 def settings_for(spark, data_dir, folder):
@@ -79,7 +79,7 @@ def test_the_dashboard_accepts_hand_made_exports(spark, tmp_path):
     (tmp_path / "attrition_risk.csv").write_text("Risk Label,Risk Score,Employee Id\nHigh,0.9,1\nLow,0.1,2\n")
     dashboard = Dashboard.load(Exports(spark, str(tmp_path)))
     tiles = {name: value for name, value in dashboard.kpis().first().asDict().items() if value}
-    assert tiles == {"total_employees": 2, "active": 2, "pct_active": 100, "high_risk": 1, "low_risk": 1, "total_scored": 2}
+    assert tiles == dict(total_employees=2, active=2, pct_active=100, high_risk=1, low_risk=1, total_scored=2)
     assert tuples(dashboard.scores_with_department().select("department", "risk_score")) == [("Lab", 0.1), ("Ops", 0.9)]
     assert list(dashboard.row_counts.values()) == [3, 2, 0, 0, 0]
 
@@ -105,8 +105,9 @@ def test_with_the_database_down_the_other_tasks_use_raw_files(spark, awkward_dir
     assert counts["hr_live_export"] is None
     assert counts["attrition_risk"] == records.where("termdate is null").count()
     assert counts["performance_trends"] == records.where("employee_id = 'P0'").count() + 1
-    assert tuples(exports.read("performance_summary").select("employee_id", "latest_score")) == [("P0", 4), ("stranger", 3)]
-    assert tuples(exports.read("salary_benchmark").select("source").distinct()) == [("internal_quartiles",), ("static",)]
+    latest = exports.read("performance_summary").select("employee_id", "latest_score")
+    assert tuples(latest) == [("P0", 4), ("stranger", 3)]
+    assert {row.source for row in exports.read("salary_benchmark").collect()} == {"internal_quartiles", "static"}
 
 
 def test_failures_are_reported_and_nothing_is_made_up(spark, empty_dir, tmp_path):
@@ -132,7 +133,7 @@ def test_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert all(text in printed for text in ("live: ok", "live: failed", "total_employees | 121", "gender_mix: The"))
 
     assert run("query", "gender_mix", "--data", awkward_dir, "--output", tmp_path / "genders", *dated) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "genders"))) == tuples(run_sql(awkward_dir, workforce_sql.GENDER_MIX))
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "genders")), awkward_dir, workforce_sql.GENDER_MIX)
     (tmp_path / "roster.csv").write_text("Employee ID\n1\n2\n")
     assert run("migrate", "--rosters", tmp_path / "roster.csv", "--data", tmp_path / "tables") == 0
     assert run("migrate", "--rosters", tmp_path / "roster.csv", "--database") == 1

@@ -45,7 +45,8 @@ def test_an_encoder_needs_no_categories(spark):
 def test_the_split_is_exact_even_and_independent_of_partitioning(spark, any_scale):
     rows = staff(spark, 8570, 383)
     split = tuples(sampling.with_holdout_split(rows))
-    assert Counter(row[1:] for row in split) == {(0, "test"): 1714, (0, "train"): 6856, (1, "test"): 77, (1, "train"): 306}
+    sizes = {(0, "test"): 1714, (0, "train"): 6856, (1, "test"): 77, (1, "train"): 306}
+    assert Counter(row[1:] for row in split) == sizes
     for start in range(0, 8000, 1000):
         assert 150 <= sum(row[2] == "test" for row in split[start : start + 1000]) <= 250
     assert tuples(sampling.with_holdout_split(rows.repartition(3))) == split
@@ -88,5 +89,6 @@ def test_balancing_needs_six_rows_and_adds_nothing_to_equal_classes(spark):
 
 
 def test_oversampling_leavers(spark, sample_dir):
-    matrix = [(key, label, vector) for key, label, *vector in tuples(attrition.attrition_feature_matrix(spark, sample_dir))]
+    rows = tuples(attrition.attrition_feature_matrix(spark, sample_dir))
+    matrix = [(key, label, vector) for key, label, *vector in rows]
     assert_between_near_neighbours(tuples(attrition.oversample_leavers(spark, sample_dir)), matrix)

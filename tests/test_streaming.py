@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -58,7 +59,8 @@ def test_employees_and_headcount(data, out, awkward_dir, run_with_a_stop):
 
 
 def test_alerts(data, out, awkward_dir, run_with_a_stop):
-    run_with_a_stop("employee_uploads", lambda feed: alert_below_market(feed, data.bands, out.table("alerts")), "alerts", 2)
+    alerts = out.table("alerts")
+    run_with_a_stop("employee_uploads", lambda feed: alert_below_market(feed, data.bands, alerts), "alerts", commits=2)
     assert_matches_sql(out.read("alerts"), awkward_dir, streams_sql.STREAM_BELOW_MARKET_ALERTS)
 
 
@@ -66,7 +68,8 @@ def test_scores_equal_the_batch_scores(spark, data, out, run_with_a_stop):
     models, scores = ModelStore.scratch(spark), out.table("scores")
     model = training.fit(with_features(data.employees, TODAY), SMALL_FOREST)
     models.save(model)
-    run_with_a_stop("employee_uploads", lambda feed: score_uploads(feed, data.employees, models, scores, TODAY), "scores", 2)
+    start = partial(score_uploads, employees=data.employees, models=models, scores=scores, as_of=TODAY)
+    run_with_a_stop("employee_uploads", start, "scores", commits=2)
     records = integrity.valid_records(integrity.check_employee_records(data.read("employee_uploads")))
     at_once = model.score(with_features(records, TODAY, department_pay(data.employees)))
     assert tuples(scores.read()) == tuples(at_once.select(scores.read().columns)) != []
@@ -99,7 +102,7 @@ def test_wage_bands(data, out, awkward_dir, run_with_a_stop):
 
 
 @pytest.mark.parametrize(("later_score", "unknown_label_score"), [(None, 3.0), (Decimal(5), None)])
-def test_the_first_score_in_a_stream_changes_everyones_unknown_labels(spark, out, tmp_path, later_score, unknown_label_score):
+def test_the_first_score_changes_everyones_unknown_labels(spark, out, tmp_path, later_score, unknown_label_score):
     review = {"review_date": date(2024, 1, 1), "performance": "Odd"}
     tables = {
         "employees": [{"employee_id": "early"}, {"employee_id": "later"}],

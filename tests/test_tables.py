@@ -30,7 +30,7 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, numbers):
 
 def test_a_failed_write_leaves_the_old_contents(spark, numbers):
     first = numbers.replace(spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) as id")
     with pytest.raises(Exception, match="stop"):
         numbers.replace(failing)
     assert tuples(numbers.read()) == [(0,), (1,)]
@@ -42,11 +42,12 @@ def test_a_failed_write_leaves_the_old_contents(spark, numbers):
     assert Path(first.path).exists()
 
 
-def test_a_batch_is_applied_once_even_after_a_replace(spark, numbers):
+def test_a_batch_is_applied_once_even_after_compaction(spark, numbers):
     for batch in [Batch("feed", 0), Batch("feed", 1), Batch("feed", 1), Batch("other")]:
         numbers.append(spark.range(1), batch=batch)
     assert numbers.read().count() == 3
-    numbers.replace(numbers.read())
+    numbers.compact()
+    assert len(numbers.versions.parts()) == 1
     assert numbers.append(spark.range(1), batch=Batch("feed", 1)).figures == {"rows": 0}
     assert numbers.read().count() == 3
 
