@@ -16,7 +16,6 @@ from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import display_name
 from crewlens.ml.learners import Classifier, load_classifier
 from crewlens.schemas import DOUBLE, FLAG, INT, TEXT, TOP_FACTORS, schema
-from crewlens.session import parallelism
 from crewlens.sources import files
 from crewlens.sources.scratch import literal_table, new_folder
 from crewlens.sources.versions import VersionedFolder
@@ -106,8 +105,10 @@ class AttritionModel:
         )
 
     def _encode_and_spread(self, features: DataFrame) -> DataFrame:
-        # Walking 300 trees costs a hundred times more than shuffling a row, so it pays to give every core its share.
-        return self.encoder.encode(features).repartition(parallelism(features.sparkSession))
+        # Walking 300 trees costs a hundred times more than shuffling a row, so no core should be left without rows.
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        encoded = self.encoder.encode(features)
+        return encoded.repartition(cores) if features.rdd.getNumPartitions() < cores else encoded
 
     def _predict_encoded(self, encoded: DataFrame, keep: list[str]) -> DataFrame:
         predicted = self.classifier.transform(self.encoder.assemble(encoded))

@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.cells import read_number
+from crewlens.operators.ranking import number_rows
 
 SERIES_PER_REQUEST = 50
 
@@ -21,8 +22,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Each reply with its ``series`` list and an ``outcome``: ``succeeded``, ``failed`` or ``malformed``."""
-    # from_json stops reading after the first value. As a list's only item, a body with a tail is found out.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    # from_json stops reading after the first value. As the first item of a list, a body with a tail is found out.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(", 0]"))) == 2
     parsed = responses.withColumn("reply", F.when(is_one_value, F.from_json("body", REPLY_SCHEMA, _STRICT_JSON)))
     status = F.col("reply.status")
     outcome = F.when(status == "REQUEST_SUCCEEDED", "succeeded").when(status.isNotNull(), "failed")
@@ -64,6 +65,5 @@ def series_needed(employees: DataFrame, title_series: DataFrame, per_request: in
     """The series that the workforce's titles map to, dealt into requests of the size that the service accepts."""
     held = title_series.join(employees.select("job_title").distinct(), "job_title")
     needed = held.groupBy("series_id").agg(F.count("*").alias("title_count"))
-    # The window sees at most one row per entry of the hand-kept mapping, however large the workforce is.
-    place = F.row_number().over(Window.orderBy("series_id"))
-    return needed.withColumn("request_no", F.ceil(place / per_request).cast("int"))
+    numbered = number_rows(needed, "request_no", ["series_id"]).rows
+    return numbered.withColumn("request_no", F.ceil(F.col("request_no") / per_request).cast("int"))

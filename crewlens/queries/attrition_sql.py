@@ -1,5 +1,6 @@
-"""The results of :mod:`crewlens.queries.attrition` that involve neither chance nor a model, in DuckDB SQL."""
+"""The results of :mod:`crewlens.queries.attrition` in DuckDB SQL, as far as neither chance nor a model decides them."""
 
+from crewlens.queries.loads_sql import UPSERT_EMPLOYEES
 from crewlens.queries.snapshot_sql import AGE_GROUP, LOCATION, RECORDS, TODAY, ratio, statement, whole, years
 
 _NUMBERS = ("age", "salary", "length_of_hire", "year_hired", "salary_vs_dept_avg", "short_tenure", "senior_tenure")
@@ -51,3 +52,14 @@ ENCODE_UPLOADED_CATEGORIES = statement(
     RECORDS,
     f"SELECT row_id, {', '.join(map(_known_code, _CATEGORIES))} FROM (SELECT *, {LOCATION} AS location FROM records) r",
 )
+
+SCORED_EMPLOYEES = f"""
+SELECT employee_id, first_name, last_name, department, job_title, {years("birthdate", TODAY)} AS age,
+    {years("hiredate", TODAY)} AS length_of_hire, salary
+FROM employees WHERE termdate IS NULL"""
+
+RESCORED_EMPLOYEES = f"""
+SELECT employee_id, employee_id NOT IN (SELECT employee_id FROM employees WHERE termdate IS NULL) AS newly_scored
+FROM ({UPSERT_EMPLOYEES}) WHERE termdate IS NULL"""
+
+EXPLAINED_EMPLOYEES = "SELECT employee_id, unnest([1, 2, 3]) AS factor_rank FROM employees WHERE termdate IS NULL"

@@ -118,6 +118,13 @@ BENCHMARKS_AFTER_PUBLISHING = statement(
     FROM bands""",
 )
 
+RISK_PUBLISHING_ACTIONS = statement(
+    "active AS (SELECT employee_id FROM employees WHERE termdate IS NULL)",
+    f"""SELECT employee_id, scored_at, 'kept' AS action FROM attrition_risk ANTI JOIN active USING (employee_id)
+    UNION ALL SELECT employee_id, {NOW}, if(risk_score IS NULL, 'inserted', 'updated')
+    FROM active LEFT JOIN attrition_risk USING (employee_id)""",
+)
+
 CASCADE_DELETE_EMPLOYEES = statement(
     "survivors(kept) AS (SELECT employee_id FROM employees EXCEPT SELECT employee_id FROM employee_deletions)",
     " UNION ALL ".join(map(_deletions, ("employees", "performance_ratings", "attrition_risk"))),

@@ -28,6 +28,11 @@ FROM title_series WHERE job_title IN (SELECT job_title FROM employees) GROUP BY
 
 TITLE_PAY_QUARTILES = statement(QUARTILES, "SELECT * FROM quartiles")
 
+# What the estimated quartiles are judged against.
+SALARIES_PER_TITLE = """
+SELECT job_title, list(CAST(salary AS DOUBLE)) AS salaries FROM employees
+WHERE job_title IS NOT NULL AND salary IS NOT NULL GROUP BY job_title HAVING count(*) >= 3"""
+
 BUILD_SALARY_BENCHMARKS = statement(PAY, "SELECT * FROM bands")
 
 SALARY_COMPARISON_EXPORT = statement(PAY, "SELECT * FROM comparison")

@@ -102,6 +102,11 @@ HIGH_PERFORMER_RANKING = statement(
     FROM standing JOIN employees USING (employee_id)""",
 )
 
+EXACT_REVIEWED_HEADCOUNT = """
+SELECT department, year(review_date) AS review_year, count(*) AS review_count,
+    count(DISTINCT employee_id) AS reviewed_employees
+FROM performance_ratings JOIN employees USING (employee_id) WHERE department IS NOT NULL GROUP BY CUBE (1, 2)"""
+
 AT_RISK_PERFORMERS = statement(
     REVIEWS,
     f"""SELECT employee_id, {FULL_NAME} AS full_name, department, latest_score, trend_direction

@@ -1,6 +1,6 @@
 """The results of :mod:`crewlens.queries.refresh` in DuckDB SQL."""
 
-from crewlens.queries.snapshot_sql import PAY, REVIEWS, ratio, statement
+from crewlens.queries.snapshot_sql import PAY, REVIEWS, gap, ratio, statement
 from crewlens.queries.workforce_sql import LIVE_WORKFORCE_EXPORT
 
 _LIVE = f"live_export AS ({LIVE_WORKFORCE_EXPORT})"
@@ -18,6 +18,13 @@ FULL_REFRESH = statement(
     UNION ALL SELECT 'performance_summary', 'performance', 17, count(*), count(*) FROM standing""",
 )
 
+GAPS_TO_FRESH_BANDS = statement(
+    PAY,
+    f"""SELECT employee_id, TRY_CAST(benchmark_mid AS DECIMAL(12, 2)) AS market_salary_mid,
+        {gap("salary", "market_salary_mid", ties_to_even=False)} AS salary_vs_market_pct
+    FROM employees e LEFT JOIN bands b ON lower(e.job_title) = lower(b.job_title)""",
+)
+
 DASHBOARD_KPIS = statement(
     PAY,
     REVIEWS,

@@ -6,11 +6,13 @@ from crewlens.queries.snapshot_sql import (
     RATINGS,
     RECORDS,
     REVIEWS,
+    TODAY,
     WAGES,
     gap,
     mean,
     scored,
     statement,
+    years,
 )
 
 _CURRENT = f"""
@@ -38,6 +40,12 @@ STREAM_BELOW_MARKET_ALERTS = statement(
     WHERE employee_id IS NOT NULL AND termdate IS NULL AND salary_vs_market_pct < -10""",
 )
 
+SCORED_UPLOADS = statement(
+    RECORDS,
+    f"""SELECT row_id, employee_id, {years("birthdate", TODAY)} AS age, {years("hiredate", TODAY)} AS length_of_hire
+    FROM records WHERE len(violations) = 0 AND termdate IS NULL""",
+)
+
 STREAM_REVIEW_INGEST = statement(
     RATINGS,
     """SELECT DISTINCT employee_id, review_date, performance, score FROM ratings

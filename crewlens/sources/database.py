@@ -56,9 +56,13 @@ class Database:
         Only this process can see an in-memory database, so a session on a cluster needs the setting.
         """
         configured = cls.from_session(spark, SCRATCH_PREFIX)
-        if configured is None and spark.sparkContext.master.partition("[")[0] != "local":
+        if configured:
+            return configured
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise SourceUnavailable(f"Set {SCRATCH_PREFIX}url to a database that every executor can reach")
-        return configured or cls(spark, f"jdbc:derby:memory:crewlens_{uuid.uuid4().hex};create=true")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(spark, f"jdbc:derby:memory:crewlens_{uuid.uuid4().hex};create=true")
 
     def check(self) -> None:
         """Raise ``SourceUnavailable`` unless a connection can be opened."""

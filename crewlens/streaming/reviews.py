@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crewlens.operators import integrity
 from crewlens.operators.ratings import with_scores
 from crewlens.operators.reviews import review_standing
-from crewlens.operators.skew import salted_join
+from crewlens.operators.skew import Lookup, salted_join
 from crewlens.reports.performance import department_year_scores, department_year_totals
 from crewlens.schemas import DATE, DOUBLE, INT, LONG, MONEY, REVIEW_STANDING, SCORE, TEXT, schema
 from crewlens.sources.scratch import checkpoint
@@ -48,7 +48,8 @@ class ReviewIngest:
         checked = checkpoint(integrity.check_ratings(cells, employees, self.REJECTIONS))
         self.quarantine.append(integrity.rejected_ratings(checked), batch=batch)
         accepted = checked.where(F.col("outcome") == "loaded").select(self.table.schema.names).distinct()
-        seen = touched_ids(accepted).join(self.reviews(), ["employee_id"], "left_semi")
+        same_day = ["employee_id", "review_date"]
+        seen = Lookup.measure(accepted.select(same_day).distinct()).join(self.reviews(), same_day, "left_semi")
         self.table.append(accepted.subtract(seen), batch=batch)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from crewlens.plans import salary
-from crewlens.queries import pay, performance
+from crewlens.queries import pay, pay_sql, performance, performance_sql
 from crewlens.sources.exports import Exports
 from crewlens.sources.tables import Store
 from tests.awkward_data import write_tables
@@ -79,9 +79,7 @@ def test_the_last_entry_decides_and_bad_replies_are_counted(spark, caplog):
 
 
 def test_estimated_quartiles_lie_within_one_percent_of_their_rank(spark, sample_dir):
-    sql = """SELECT job_title, list(salary::DOUBLE) FROM employees
-        WHERE salary IS NOT NULL GROUP BY job_title HAVING count(*) >= 3"""
-    salaries = {title: amounts for title, amounts in tuples(run_sql(sample_dir, sql)) if title is not None}
+    salaries = dict(tuples(run_sql(sample_dir, pay_sql.SALARIES_PER_TITLE)))
     found = tuples(pay.approx_title_pay_quartiles(spark, sample_dir))
     assert {title: count for title, count, *_ in found} == {title: len(amounts) for title, amounts in salaries.items()}
     for title, count, *estimates in found:
@@ -91,8 +89,7 @@ def test_estimated_quartiles_lie_within_one_percent_of_their_rank(spark, sample_
 
 
 def test_estimated_headcounts_lie_within_five_percent(spark, sample_dir):
-    sql = """SELECT department, year(review_date), count(*), count(DISTINCT employee_id)
-        FROM performance_ratings JOIN employees USING (employee_id) WHERE department IS NOT NULL GROUP BY CUBE (1, 2)"""
-    exact, found = tuples(run_sql(sample_dir, sql)), tuples(performance.approx_reviewed_headcount(spark, sample_dir))
+    exact = tuples(run_sql(sample_dir, performance_sql.EXACT_REVIEWED_HEADCOUNT))
+    found = tuples(performance.approx_reviewed_headcount(spark, sample_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
