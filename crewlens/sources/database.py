@@ -33,6 +33,12 @@ SPLIT_COLUMNS = {
 
 _TRANSFER_OPTIONS = {"batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
 
+# For the in-memory database: no log file in the working directory, and a page cache that holds its indexes.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "50000",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -60,8 +66,8 @@ class Database:
             return configured
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise SourceUnavailable(f"Set {SCRATCH_PREFIX}url to a database that every executor can reach")
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for name, value in _DERBY_PROPERTIES.items():
+            spark._jvm.java.lang.System.setProperty(name, value)
         return cls(spark, f"jdbc:derby:memory:crewlens_{uuid.uuid4().hex};create=true")
 
     def check(self) -> None:
@@ -80,14 +86,14 @@ class Database:
         """
         return self._scan(f"({sql}) extracted", schema, split_by, bounds_from)
 
-    def write(self, name: str, rows: DataFrame, append: bool = False, indexed: Sequence[str] = ()) -> int:
+    def write(self, name: str, rows: DataFrame, append: bool = False, keys: Sequence[str] = ()) -> int:
         """Replace a table or append to it, and return the number of rows written.
 
         Rows are loaded into a staging table and published in one transaction, so readers never see half a load.
-        ``indexed`` names never-null columns that get an index when the table is made.
+        ``keys`` names the never-null columns that queries join on; in a new table the first gets an index.
         """
         self.check()
-        text_keys = [column for column in indexed if rows.schema[column].dataType == TEXT]
+        text_keys = [column for column in keys if rows.schema[column].dataType == TEXT]
         count, *widths = rows.agg(F.count("*"), *(F.max(F.octet_length(column)) for column in text_keys)).first()
         # Unbounded text types cannot be indexed or compared in every database.
         key_types = ", ".join(f"{key} VARCHAR({max(width or 0, 255)})" for key, width in zip(text_keys, widths))
@@ -99,8 +105,8 @@ class Database:
                 statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
                 statement.execute(f"DROP TABLE {staging}")
             else:
-                for number, column in enumerate(indexed):
-                    statement.execute(f"CREATE INDEX {staging}_{number} ON {staging} ({self.quote(column)})")
+                if keys:
+                    statement.execute(f"CREATE INDEX {staging}_key ON {staging} ({self.quote(keys[0])})")
                 if exists:
                     statement.execute(f"DROP TABLE {name}")
                 statement.execute(self._rename(staging, name))
