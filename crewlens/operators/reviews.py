@@ -18,13 +18,27 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.labels import TREND_TOLERANCE, trend_direction
 from crewlens.functions.numbers import rounded_ratio, units
-from crewlens.operators.ranking import last_per_key, top
-from crewlens.operators.skew import PIECE, HotKeys
-from crewlens.schemas import EXPORTS, PERSON
+from crewlens.operators.ranking import last_per_key, stacked, top
+from crewlens.operators.skew import PIECE, HotKeys, Lookup
+from crewlens.schemas import DATE, DOUBLE, EXPORTS, LONG, PERSON, REVIEW_STANDING, schema
 from crewlens.sources.scratch import checkpoint
 
 EMPLOYEE_DETAILS = (*PERSON.names, "state")
 
+# What updated_states needs of a state beyond the standing's own columns.
+STATE_EXTRAS = schema(scored=LONG, hundredths=DOUBLE, min_score=DOUBLE, max_score=DOUBLE, settled_before=DATE)
+
+# The parts of a state that do not depend on the order of the reviews, each with the aggregate that merges it.
+_TOTALS = {
+    "review_count": F.sum,
+    "scored": F.sum,
+    "hundredths": F.sum,
+    "min_score": F.min,
+    "max_score": F.max,
+    "first_review_year": F.min,
+    "latest_review_year": F.max,
+}
+
 # The part of a state that seeds the next piece, with its value before the first review.
 _SEED = {"review_count": "0L", "last_miss": "0L", "recent": "cast(array() as array<double>)"}
 
@@ -67,22 +81,53 @@ def review_standing(reviews: DataFrame, rules: TrendRules = TrendRules()) -> Dat
 
     A review without a score ends a streak, and makes null the mean and any slope or delta that it is part of.
     """
+    return with_standing(history_states(reviews, rules), rules).select(
+        "employee_id", *REVIEW_STANDING.names, "min_score", "max_score"
+    )
+
+
+def history_states(reviews: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:
+    """The state of each reviewed id's whole history."""
     reviews = reviews.where(F.col("employee_id").isNotNull())
     hot = HotKeys.find(reviews, ["employee_id"])
     states = _piece_states(reviews.where(~hot.is_hot()), ["employee_id"], rules)
-    if hot:
-        long_histories = _running_states(hot.cut(reviews, review_order(reviews)), hot, rules)
-        states = states.unionByName(last_per_key(long_histories, ["employee_id"], PIECE).drop(PIECE))
+    if not hot:
+        return states
+    long_histories = _running_states(hot.cut(reviews, review_order(reviews)), hot, rules)
+    return states.unionByName(last_per_key(long_histories, ["employee_id"], PIECE).drop(PIECE))
 
+
+def updated_states(
+    previous: DataFrame, history: DataFrame, added: DataFrame, rules: TrendRules = TrendRules()
+) -> DataFrame:
+    """The states of the employees in ``added``, from their ``previous`` ones. ``history`` includes ``added``.
+
+    Totals are simply added up. The rest needs only the reviews from ``settled_before`` on, because no later arrival
+    can bring an earlier review into the last few or into the streak.
+    """
+    own = added.groupBy("employee_id").agg(*_totals())
+    merged = (merge(name).alias(name) for name, merge in _TOTALS.items())
+    cutoff = F.max("settled_before").alias("cutoff")
+    totals = Lookup.measure(stacked([own, previous]).groupBy("employee_id").agg(*merged, cutoff))
+    unsettled = F.col("cutoff").isNull() | (F.col("review_date") >= F.col("cutoff"))
+    ends = history_states(totals.join(history, ["employee_id"], "left_semi", unsettled), rules)
+    ends = ends.withColumn("streak", F.col("review_count") - F.col("last_miss")).drop(*_TOTALS)
+    states = ends.join(totals.rows, "employee_id").withColumn("last_miss", F.col("review_count") - F.col("streak"))
+    return states.drop("streak", "cutoff")
+
+
+def with_standing(states: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:
+    """Add to each state what reports show: latest and mean score, latest change, trend, streak and at-risk flag."""
     count = F.col("review_count")
     recent = [F.get("recent", back) for back in range(rules.memory)]
-    standing = {
-        "latest_score": recent[0],
-        "avg_score": F.when(F.col("scored") == count, rounded_ratio(F.col("hundredths"), count, 0) / 100),
-        "yoy_delta_latest": F.when(count == 1, 0.0).otherwise(_change(recent[0], recent[1])),
-        **_status(recent, count, rules),
-    }
-    return states.withColumns(standing).drop("scored", "hundredths", "recent", "last_miss")
+    return states.withColumns(
+        {
+            "latest_score": recent[0],
+            "avg_score": F.when(F.col("scored") == count, rounded_ratio(F.col("hundredths"), count, 0) / 100),
+            "yoy_delta_latest": F.when(count == 1, 0.0).otherwise(_change(recent[0], recent[1])),
+            **_status(recent, count, rules),
+        }
+    )
 
 
 def review_summary(
@@ -151,26 +196,41 @@ def _status(recent: list[Column], count: Column, rules: TrendRules) -> dict[str,
     }
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("review_count"),
+        F.count("score").alias("scored"),
+        F.sum(units(F.col("score"), 2)).alias("hundredths"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.year(F.min("review_date")).alias("first_review_year"),
+        F.year(F.max("review_date")).alias("latest_review_year"),
+    ]
+
+
 def _piece_states(reviews: DataFrame, keys: list[str], rules: TrendRules) -> DataFrame:
-    """The state of each run of reviews. ``last_miss`` numbers its last review that was not high, 0 if none."""
-    back = F.col("back")
-    count = F.count("*")
+    """The state of each run of reviews.
+
+    Beside the totals it has the ``recent`` scores, newest first, and ``last_miss``, the number of the last review
+    that was not high (0 if none). None of those reviews is dated before ``settled_before``, if that is set.
+    """
+    back, count = F.col("back"), F.count("*")
     newest_first = Window.partitionBy(*keys).orderBy(*review_order(reviews, newest_first=True))
-    latest_scores = F.array(*(F.max(F.when(back == steps, F.col("score"))) for steps in range(rules.memory)))
+
+    def latest(column: str, condition: Column) -> Column:
+        return F.max(F.when(condition, F.col(column)))
+
+    scores = F.array(*(latest("score", back == steps) for steps in range(rules.memory)))
+    missed_on, recent_from = latest("review_date", _is_miss(rules)), latest("review_date", back == rules.memory - 1)
     return (
         reviews.withColumn("back", F.row_number().over(newest_first) - 1)
         .groupBy(*keys)
         .agg(
-            count.alias("review_count"),
-            F.count("score").alias("scored"),
-            F.sum(units(F.col("score"), 2)).alias("hundredths"),
-            F.min("score").alias("min_score"),
-            F.max("score").alias("max_score"),
-            F.year(F.min("review_date")).alias("first_review_year"),
-            F.year(F.max("review_date")).alias("latest_review_year"),
-            F.max(F.when(back == 0, F.col("performance"))).alias("latest_performance"),
-            F.slice(latest_scores, 1, F.least(count, F.lit(rules.memory)).cast("int")).alias("recent"),
+            *_totals(),
+            latest("performance", back == 0).alias("latest_performance"),
+            F.slice(scores, 1, F.least(count, F.lit(rules.memory)).cast("int")).alias("recent"),
             (count - F.coalesce(F.min(F.when(_is_miss(rules), back)), count)).alias("last_miss"),
+            F.when(missed_on < recent_from, missed_on).when(missed_on.isNotNull(), recent_from).alias("settled_before"),
         )
     )
 
@@ -185,9 +245,8 @@ def _running_states(pieces: DataFrame, hot: HotKeys, rules: TrendRules) -> DataF
     states = states.withColumn("last_miss", F.when(F.col("last_miss") > 0, before + F.col("last_miss")).otherwise(0))
     return states.withColumns(
         {
-            **{name: F.sum(name).over(so_far) for name in ("review_count", "scored", "hundredths")},
-            **{name: F.min(name).over(so_far) for name in ("min_score", "first_review_year")},
-            **{name: F.max(name).over(so_far) for name in ("max_score", "latest_review_year", "last_miss")},
+            **{name: merge(name).over(so_far) for name, merge in _TOTALS.items()},
+            **{name: F.max(name).over(so_far) for name in ("last_miss", "settled_before")},
             "recent": F.slice(F.flatten(last_pieces), 1, rules.memory),
         }
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewlens.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="crewlens-")
-    if in_use is None:
+    if in_use is None or not f"{in_use}/".startswith(f"{files.qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 

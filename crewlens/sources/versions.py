@@ -19,7 +19,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewlens.errors import ConcurrentWrite
 from crewlens.sources import files
@@ -31,6 +32,13 @@ class Batch(NamedTuple):
     source: str
     number: int = 0
 
+    @classmethod
+    def of_files(cls, rows: DataFrame) -> "Batch":
+        """The delivery made of the files that ``rows`` are read from, known by their paths, sizes and times."""
+        listing = rows.sparkSession.read.format("binaryFile").load(rows.inputFiles())
+        (fingerprint,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return cls(f"files {fingerprint}")
+
 
 class _Manifest(NamedTuple):
     version: int

@@ -71,9 +71,9 @@ class LatestRows:
         else:
             self.table.replace(self.winners(self.table.read().unionByName(rows)), batch=batch)
 
-    def read(self, ids: Lookup | None = None) -> DataFrame:
+    def read(self, ids: Lookup | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The current row of every employee, or only of those in ``ids``."""
-        rows = self.table.read_or_empty()
+        rows = self.table.read_or_empty().select(*columns)
         return self.winners(ids.join(rows, ["employee_id"], "left_semi") if ids else rows)
 
     def winners(self, rows: DataFrame) -> DataFrame:

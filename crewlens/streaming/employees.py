@@ -20,6 +20,7 @@ from crewlens.sources.versions import Batch
 from crewlens.streaming.batches import Feed, LatestRows, touched_ids
 
 _TRACKED_EMPLOYEE = schema(EMPLOYEE_RECORD, exported_at=TIME, row_id=LONG)
+_COUNTED = ("employee_id", "department", "termdate", "salary", "exported_at", "row_id")
 _DEPARTMENT_FIGURES = schema(department=TEXT, active=LONG, terminated=LONG, active_payroll=MONEY_TOTAL)
 
 
@@ -67,15 +68,15 @@ class LiveHeadcount(LiveEmployees):
 
     def _start_from(self, stored: DataFrame, batch: Batch) -> None:
         super()._start_from(stored, batch)
-        self.figures.replace(_added_up(_contributions(self.people.read(), 1)), batch=batch)
+        self.figures.replace(_added_up(_contributions(stored, 1)), batch=batch)
 
     def _merge(self, records: DataFrame, batch: Batch) -> None:
-        before = checkpoint(self.people.read(touched_ids(records)))
-        after = checkpoint(self.people.winners(before.unionByName(records)))
+        before = checkpoint(self.people.read(touched_ids(records), _COUNTED))
+        after = self.people.winners(before.unionByName(records.select(*_COUNTED)))
         # The figures go first: until the people are written, a repeated batch still finds them as they were.
         figures = _added_up(self.figures.read(), _contributions(before, -1), _contributions(after, 1))
         self.figures.replace(figures, batch=batch)
-        super()._merge(after, batch)
+        super()._merge(records, batch)
 
 
 def alert_below_market(uploads: Feed, bands: DataFrame, alerts: Table) -> StreamingQuery:

@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewlens.operators import integrity
 from crewlens.operators.ratings import with_scores
-from crewlens.operators.reviews import review_standing
+from crewlens.operators.reviews import STATE_EXTRAS, history_states, updated_states, with_standing
 from crewlens.operators.skew import Lookup, salted_join
 from crewlens.reports.performance import department_year_scores, department_year_totals
 from crewlens.schemas import DATE, DOUBLE, INT, LONG, MONEY, REVIEW_STANDING, SCORE, TEXT, schema
 from crewlens.sources.scratch import checkpoint
-from crewlens.sources.tables import Store
+from crewlens.sources.tables import Store, conform
 from crewlens.sources.versions import Batch
 from crewlens.streaming.batches import Feed, LatestRows, touched_ids
 
 _REVIEW = schema(employee_id=TEXT, review_date=DATE, performance=TEXT)
 _STANDING = schema(schema(employee_id=TEXT), REVIEW_STANDING)
+_STORED_STANDING = schema(_STANDING, STATE_EXTRAS, batch=LONG)
 _YEAR_TOTALS = schema(
     department=TEXT, review_year=INT, review_count=LONG, scored=LONG, hundredths=DOUBLE, late_reviews=LONG
 )
@@ -56,13 +57,13 @@ class ReviewIngest:
 class LiveStanding:
     """Every employee's trend, streak and at-risk flag, kept current.
 
-    A backdated review can break a streak anywhere, so the history is kept, and each batch recomputes the standing
-    of the employees that it concerns.
+    A backdated review can break a streak, so the history is kept. Each batch adds to the totals of the employees that
+    it concerns, and sorts again only the end of their histories that can still change a trend or streak.
     """
 
     def __init__(self, store: Store):
         self.history = store.table("review_history", schema(_REVIEW, score=SCORE, review_id=LONG, batch=LONG))
-        self.standings = LatestRows(store.table("review_standing", schema(_STANDING, batch=LONG)), ["batch"])
+        self.standings = LatestRows(store.table("review_standing", _STORED_STANDING), ["batch"])
 
     def follow(self, ratings: Feed, employees: DataFrame) -> StreamingQuery:
         """Take in the ratings of ``employees``; those of unknown ids are dropped."""
@@ -70,22 +71,24 @@ class LiveStanding:
 
     def summary(self) -> DataFrame:
         """The current standing of everyone who has been reviewed."""
-        return self.standings.read().drop("batch")
+        return self.standings.read(columns=[*_STANDING.names, "batch"]).drop("batch")
 
     def _apply(self, employees: DataFrame, ratings: DataFrame, batch: Batch) -> None:
         number = F.lit(batch.number).cast(LONG).alias("batch")
         reviews = ratings.select(*_REVIEW.names, "score", F.col("id").alias("review_id"), number)
         self.history.append(salted_join(reviews, employees, ["employee_id"], "left_semi"), batch=batch)
 
-        history = self.history.read()
-        scored = history.where(F.col("score").isNotNull())
+        scored = self.history.read().where(F.col("score").isNotNull())
         was_labels_only = scored.where(F.col("batch") < batch.number).isEmpty()
         labels_only = was_labels_only and scored.isEmpty()
-        # The first numeric score changes what unknown labels count for in everyone's history.
+        history = with_scores(self.history.read(), labels_only)
         if labels_only == was_labels_only:
-            history = touched_ids(ratings).join(history, ["employee_id"], "left_semi")
-        standing = review_standing(with_scores(history, labels_only))
-        self.standings.merge(standing.select(*_STANDING.names, number), batch)
+            added = history.where(F.col("batch") == batch.number)
+            states = updated_states(self.standings.read(touched_ids(added)), history, added)
+        else:
+            # The first numeric score changes what unknown labels count for in everyone's history.
+            states = history_states(history)
+        self.standings.merge(conform(with_standing(states).select("*", number), self.standings.table.schema), batch)
 
 
 class LiveDepartmentScores:

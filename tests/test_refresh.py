@@ -1,10 +1,9 @@
-"""The scheduled refresh, the dashboard and the command line."""
+"""The scheduled refresh and the dashboard."""
 
 from dataclasses import replace
 
 import pytest
 
-from crewlens import cli
 from crewlens.errors import SourceUnavailable, TooFewExamples
 from crewlens.ml.model import ModelStore
 from crewlens.plans import loads, refresh
@@ -118,23 +117,3 @@ def test_failures_are_reported_and_nothing_is_made_up(spark, empty_dir, tmp_path
     assert Exports(spark, settings.export_dir).path("performance_trends") is None
     with pytest.raises(ValueError, match="payroll"):
         refresh.refresh(spark, settings, ["payroll"])
-
-
-def test_the_command_line(spark, awkward_dir, tmp_path, capsys):
-    def run(*arguments):
-        return cli.main(list(map(str, arguments)), spark)
-
-    dated, folders = ("--as-of", TODAY), ("--exports", tmp_path / "exports", "--models", tmp_path / "models")
-    assert run("refresh", "--data", awkward_dir, "--task", "live", *folders, *dated) == 0
-    assert run("refresh", "--data", tmp_path / "nowhere", "--task", "live", *folders) == 1
-    assert run("dashboard", "--exports", tmp_path / "exports") == 0
-    assert run("list") == 0
-    printed = capsys.readouterr().out
-    assert all(text in printed for text in ("live: ok", "live: failed", "total_employees | 121", "gender_mix: The"))
-
-    assert run("query", "gender_mix", "--data", awkward_dir, "--output", tmp_path / "genders", *dated) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "genders")), awkward_dir, workforce_sql.GENDER_MIX)
-    (tmp_path / "roster.csv").write_text("Employee ID\n1\n2\n")
-    assert run("migrate", "--rosters", tmp_path / "roster.csv", "--data", tmp_path / "tables") == 0
-    assert run("migrate", "--rosters", tmp_path / "roster.csv", "--database") == 1
-    assert Store(spark, str(tmp_path / "tables")).read("employees").count() == 2

@@ -7,10 +7,19 @@ from fractions import Fraction
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewlens.errors import MissingColumns
 from crewlens.operators.ratings import stored_reviews, uploaded_reviews
-from crewlens.operators.reviews import TrendRules, review_standing, review_trends, status_history
+from crewlens.operators.reviews import (
+    TrendRules,
+    history_states,
+    review_standing,
+    review_trends,
+    status_history,
+    updated_states,
+    with_standing,
+)
 from tests.helpers import frame, table, tuples
 
 STATUS = ("trend_slope", "trend_direction", "high_performer_streak", "at_risk_flag")
@@ -69,6 +78,18 @@ def test_histories_of_any_length(spark, any_scale, rules):
     ]
 
 
+def test_states_updated_batch_by_batch_equal_those_of_the_whole_history(spark, any_scale):
+    rng = random.Random(9)
+    reviews = reviews_of(spark, {str(n): rng.choices([2.0, 4.0, 4.5, 5.0, 5.0, None], k=n) for n in range(1, 25)})
+    arrival = F.pmod(F.hash("employee_id", "review_id"), F.lit(3))
+    earlier, added = reviews.where(arrival > 0), reviews.where(arrival == 0)
+    previous = history_states(earlier)
+    assert previous.join(earlier, "employee_id").where("review_date < settled_before").count() > 0
+    updated = with_standing(updated_states(previous, reviews, added))
+    expected = review_standing(reviews)
+    assert tuples(updated.select(expected.columns)) == tuples(expected)
+
+
 def test_worked_examples(spark):
     histories = {
         "a rising": [3.5, 4.8, 4.9],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import ConcurrentWrite, MissingColumns, SourceUnavailable
 from crewlens.schemas import LONG, TEXT, schema
-from crewlens.sources.scratch import CHECKPOINT_DIR, new_folder, shared_folder
+from crewlens.sources.scratch import CHECKPOINT_DIR, checkpoint, new_folder, shared_folder
 from crewlens.sources.tables import Table, conform
 from crewlens.sources.versions import Batch
 from tests.helpers import tuples
@@ -78,8 +78,13 @@ def test_conform_orders_drops_and_fills_columns(spark):
     assert conform(rows, schema(name=TEXT, id=TEXT)).first().asDict() == {"name": None, "id": "0"}
 
 
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    assert new_folder(spark, "trial").startswith(spark.conf.get(CHECKPOINT_DIR))
+def test_scratch_folders_and_checkpoints_follow_the_shared_folder_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    assert new_folder(session, "trial").startswith(str(tmp_path))
+    checkpoint(session.range(1))
+    assert list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
