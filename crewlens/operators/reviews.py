@@ -72,8 +72,7 @@ def status_history(reviews: DataFrame, employees: DataFrame, rules: TrendRules =
     progress = _progress(reviews, employees.select("employee_id"), False, rules)
     earlier = [f"score_{back}_before" for back in range(1, rules.memory)]
     status = _status([F.col(name) for name in ("score", *earlier)], F.col("review_number"), rules)
-    calendar = {"review_year": F.year("review_date"), "review_month": F.month("review_date")}
-    return progress.withColumns({**calendar, **status}).drop("last_miss", *earlier)
+    return progress.withColumns(status).drop("last_miss", *earlier)
 
 
 def review_standing(reviews: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crewlens.errors import SourceUnavailable
 from crewlens.operators.ranking import last_per_key
 from crewlens.operators.skew import Lookup
 from crewlens.schemas import TABLES
+from crewlens.sources import files
 from crewlens.sources.tables import Store, Table
 from crewlens.sources.versions import Batch
 
@@ -29,6 +31,8 @@ class Feed:
         cls, store: Store, name: str, progress_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> "Feed":
         """The Parquet files that land as or in ``NAME.parquet``, under that table's declared schema."""
+        if not files.exists(store.spark, f"{store.folder}/{name}.parquet"):
+            raise SourceUnavailable(f"There is no {name}.parquet in {store.folder}")
         # By default Spark passes over a file whose timestamp is a week older than the newest one's.
         reader = store.spark.readStream.schema(TABLES[name]).options(
             maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from crewlens.errors import SourceUnavailable
 from crewlens.ml import training
 from crewlens.ml.features import department_pay, with_features
 from crewlens.ml.model import ModelStore
@@ -119,6 +120,11 @@ def test_the_first_score_changes_everyones_unknown_labels(spark, out, tmp_path,
     assert tuples(job.summary().select("employee_id", "latest_score"))[0] == ("early", unknown_label_score)
 
 
+def test_a_missing_feed_is_an_error(out, tmp_path):
+    with pytest.raises(SourceUnavailable, match="review_uploads"):
+        Feed.of_table(out, "review_uploads", str(tmp_path))
+
+
 def test_superseded_rows_are_compacted_away(spark, out):
     latest = LatestRows(out.table("latest", schema(employee_id=TEXT, version=LONG)), ["version"], max_parts=2)
     for number, version in enumerate([1, 5, 3]):
