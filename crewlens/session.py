@@ -19,7 +19,6 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

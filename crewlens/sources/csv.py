@@ -1,6 +1,8 @@
 """CSV files with a header line, whose columns are found by name however the header spells them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from crewlens.errors import SourceUnavailable
 from crewlens.functions.text import WHITE_SPACE, strip
-from crewlens.schemas import TEXT
+from crewlens.schemas import TEXT, text_columns
 from crewlens.sources import files
 from crewlens.sources.tables import conform, require_columns
 
 BYTE_ORDER_MARK = "\ufeff"
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # Other names, after normalising, under which senders deliver a column.
 HEADER_ALIASES = {"employeeid": "employee_id", "emp_id": "employee_id", "jobtitle": "job_title"}
@@ -54,26 +57,25 @@ def read_csv(
     """
     if not files.exists(spark, path):
         raise SourceUnavailable(f"There is no CSV file at {path}")
-    headers = spark.read.options(**_READ_OPTIONS).csv(path).columns
-    names: list[str] = []
-    for position, name in enumerate(map(column_name, headers)):
-        names.append(name if name in schema.names and name not in names else f"_unused_{position}")
-    require_columns(names, required, path)
-    types = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(header, types.get(name, TEXT)) for header, name in zip(headers, names)])
-    options = {**_READ_OPTIONS, "enforceSchema": False, "mode": "FAILFAST" if strict else "PERMISSIVE"}
-    return conform(spark.read.schema(layout).options(**options).csv(path).toDF(*names), schema)
+    return _read_files(spark, [path], schema, required, strict)
 
 
-def read_mixed_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_mixed_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read the named columns as raw text from a folder in which every file may have a header of its own.
 
-    Spark's CSV reader applies one layout to all files, so here each file is read as one value and split by
-    :func:`split_records`. A single file must fit in a task's memory; use :func:`read_csv` for larger ones.
+    Spark's CSV reader applies one layout to all files, so each file is read as one value and split by
+    :func:`split_records`. Files too large for that are streamed by :func:`read_csv`, in one scan per header.
     """
     if not files.exists(spark, path):
         raise SourceUnavailable(f"There are no CSV files at {path}")
-    return split_records(spark.read.text(path, wholetext=True).toDF("content"), columns)
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    records = split_records(spark.read.text(path, wholetext=True).where(~is_large).toDF("content"), columns)
+    for paths in _paths_by_header(spark.read.text(path).where(is_large)):
+        streamed = _read_files(spark, paths, text_columns(*columns), (), strict=False)
+        records = records.unionByName(streamed.hint("rebalance"))
+    return records
 
 
 def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,7 +86,8 @@ def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     content = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
     records = documents.select(F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
-    headed = records.withColumn("header", F.transform(_cells(F.get("records", 0)), _header_name))
+    header = F.replace(F.get("records", 0), F.lit(BYTE_ORDER_MARK))
+    headed = records.withColumn("header", F.transform(_cells(header), _header_name))
     located = headed.select(
         F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)).alias("positions"),
         F.slice("records", 2, F.size("records")).alias("records"),
@@ -96,6 +99,30 @@ def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.select([_unquote(F.get("cells", F.col("positions")[i])).alias(c) for i, c in enumerate(columns)])
 
 
+def _read_files(
+    spark: SparkSession, paths: list[str], schema: StructType, required: Iterable[str], strict: bool
+) -> DataFrame:
+    headers = spark.read.options(**_READ_OPTIONS).csv(paths[0]).columns
+    names: list[str] = []
+    for position, name in enumerate(map(column_name, headers)):
+        names.append(name if name in schema.names and name not in names else f"_unused_{position}")
+    require_columns(names, required, paths[0])
+    types = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(header, types.get(name, TEXT)) for header, name in zip(headers, names)])
+    options = {**_READ_OPTIONS, "enforceSchema": False, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    return conform(spark.read.schema(layout).options(**options).csv(paths).toDF(*names), schema)
+
+
+def _paths_by_header(lines: DataFrame) -> Iterable[list[str]]:
+    """The files behind ``lines``, grouped by their first line. One row per file is collected, as in any listing."""
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    groups = defaultdict(list)
+    for path, header in numbered.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "line")).collect():
+        groups[header].append(parse.unquote(path))
+    return groups.values()
+
+
 def _cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
 

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",

@@ -40,6 +40,20 @@ def test_files_with_different_headers_are_refused_or_read_by_name(spark, tmp_pat
     assert tuples(read_mixed_csv(spark, str(tmp_path), ["employee_id", "city"])) == [("1", "Alby"), ("2", "Bree")]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 30])
+def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path, whole_file_bytes):
+    contents = {
+        "site 1.csv": f'{BYTE_ORDER_MARK}Emp ID,City\r\n1,Alby\r\n\r\n2,"B,""r""\nee"\r\n',
+        "site 2.csv": "\nCity,Badge,employee_id\nCove,red,3,surplus\nDale\n",
+        "site 3.csv": "City,Badge,employee_id\nE,,4",
+        "empty.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    records = read_mixed_csv(spark, str(tmp_path), ["employee_id", "city"], whole_file_bytes)
+    assert tuples(records) == [("1", "Alby"), ("2", 'B,"r"\nee'), ("3", "Cove"), ("4", "E"), (None, "Dale")]
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(SourceUnavailable):
         read_csv(spark, str(tmp_path / "absent.csv"), text_columns("a"))

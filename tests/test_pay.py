@@ -88,6 +88,10 @@ def test_estimated_quartiles_lie_within_one_percent_of_their_rank(spark, sample_
             assert sum(amount <= estimate for amount in salaries[title]) >= (fraction - 0.01) * count - 1
 
 
+def test_without_reviews_there_is_no_grand_total(spark, empty_dir):
+    assert performance.approx_reviewed_headcount(spark, empty_dir).isEmpty()
+
+
 def test_estimated_headcounts_lie_within_five_percent(spark, sample_dir):
     exact = tuples(run_sql(sample_dir, performance_sql.EXACT_REVIEWED_HEADCOUNT))
     found = tuples(performance.approx_reviewed_headcount(spark, sample_dir))
