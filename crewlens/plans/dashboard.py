@@ -2,22 +2,28 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.functions.dates import run_time
 from crewlens.functions.labels import PAY_BANDS, RISK_TIERS, TRENDS, label_counts
 from crewlens.functions.numbers import rounded_ratio
+from crewlens.functions.text import report_time
 from crewlens.operators.ranking import stacked
 from crewlens.reports import headcount, pay, performance, risk
+from crewlens.schemas import LONG, TEXT, schema
 from crewlens.session import in_parallel
 from crewlens.sources.exports import Exports
-from crewlens.sources.scratch import measured_checkpoint
+from crewlens.sources.scratch import literal_table, measured_checkpoint
 from crewlens.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
+_INPUT_SIZES = schema(export_name=TEXT, row_count=LONG)
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -77,9 +83,15 @@ class Dashboard:
         filled = self.scores.where(lacking).drop("department").join(departments, "employee_id", "left")
         return self.scores.where(~lacking).unionByName(filled)
 
-    def publish(self, target: Exports) -> dict[str, Written]:
-        """Write the tiles, the five chart tables and the three lists, each as ``dashboard_NAME``."""
+    def inputs(self, at: date) -> DataFrame:
+        """The size of each export, with the time of the report, so that viewers can tell how fresh it is."""
+        sizes = literal_table(self.people.sparkSession, self.row_counts.items(), _INPUT_SIZES)
+        return sizes.withColumn("reported_at", report_time(run_time(at))).orderBy("export_name")
+
+    def publish(self, target: Exports, at: date) -> dict[str, Written]:
+        """Write the tiles, five chart tables, three lists and the input sizes, each as ``dashboard_NAME``."""
         tables = {
+            "inputs": lambda: self.inputs(at),
             "kpis": self.kpis,
             "departments": lambda: headcount.largest_departments(self.people),
             "genders": lambda: headcount.gender_mix(self.people),

@@ -59,7 +59,7 @@ def test_the_model_is_trained_again_only_on_request(spark, refreshed):
 
 
 def test_the_dashboard_shows_what_the_tables_say(spark, refreshed, awkward_dir):
-    published = Dashboard.load(Exports(spark, refreshed.export_dir)).publish(Exports.scratch(spark))
+    published = Dashboard.load(Exports(spark, refreshed.export_dir)).publish(Exports.scratch(spark), TODAY)
     statements = {
         "departments": workforce_sql.LARGEST_DEPARTMENTS,
         "genders": workforce_sql.GENDER_MIX,
@@ -71,6 +71,7 @@ def test_the_dashboard_shows_what_the_tables_say(spark, refreshed, awkward_dir):
     for name, sql in statements.items():
         assert_matches_sql(published[name].rows, awkward_dir, sql)
     assert [published[name].figures["rows"] for name in ("kpis", "risk_by_department", "highest_risk")] == [1, 8, 20]
+    assert [row.reported_at for row in published["inputs"].rows.collect()] == ["04 Apr 2026, 00:00"] * 5
 
 
 def test_the_dashboard_accepts_hand_made_exports(spark, tmp_path):
