@@ -114,6 +114,8 @@ def _split(sized: DataFrame, space: Space, capacity: int) -> DataFrame:
 
 def _place(space: Space, chunk: pa.Table, pivots: pa.Table) -> pa.Table:
     """A row per point for its home cell, unless it is a guest of the region, and one for each cell that it visits."""
+    if not len(chunk):
+        return chunk.append_column("cell", pa.array([], pa.int64()))
     held = chunk["point"].combine_chunks()
     points = space(pa.concat_arrays([held, pivots.sort_by("slot")["pivot"].combine_chunks().cast(held.type)]))
     is_guest = chunk["role"].to_numpy() == GUEST
