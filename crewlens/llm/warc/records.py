@@ -140,5 +140,5 @@ def _assemble(pieces: Iterable[bytes]) -> Iterator[dict]:
             skipping = True
             yield {"headers": [], "block": piece, "error": "not a WARC record"}
     if headers is not None:
-        content = bytes(block[: min(length, len(block) - len(BREAK))] if len(block) < length else block[:length])
-        yield {"headers": headers, "block": content, "error": "truncated record" if len(content) < length else None}
+        error = "truncated record" if length else None
+        yield {"headers": headers, "block": bytes(block[: -len(BREAK)]), "error": error}

@@ -51,7 +51,7 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 
 def read_response(block: bytes) -> dict:
-    """The fields of :data:`RESPONSE`. Only HTML and plain text have a ``text``; what cannot be read has an ``error``."""
+    """The fields of :data:`RESPONSE`. Only HTML and plain text have a ``text``; unreadable ones have an ``error``."""
     status = _STATUS_LINE.match(block)
     if not status:
         return {"error": "not an HTTP response"}
