@@ -111,7 +111,7 @@ class Detector:
 
 
 def calibrated_thresholds(scored: DataFrame, recall_weight: float) -> dict[str, float]:
-    """Per ``kind``, the threshold on ``score`` with the best F-measure against ``label``; of equals, the most central."""
+    """Per ``kind``, the ``score`` threshold with the best F-measure against ``label``; ties go to the middle."""
     chosen, right = F.col("score") >= F.col("threshold"), F.col("label") == 1
     tried = scored.withColumn("threshold", F.explode(constant(_THRESHOLDS, "array<double>")))
     merit = F.try_divide(F.count_if(chosen & right), recall_weight**2 * F.count_if(right) + F.count_if(chosen))

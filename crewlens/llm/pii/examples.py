@@ -38,12 +38,13 @@ class Family:
 
 _BARE = ("",)
 _IMPERSONAL = ("order ", "Invoice no. ", "SKU ", "part ", "serial: ", "ticket ", "ref ", "total ")
+_SETTINGS = ("Note: ", "color=", 'name = "', "?page=", "Licence: ")
 _NUMBERS = ("##########", "#########", "### ### ####", "###-####", "#### ######", "### ## ####")
 _DATES = ("19##-0#-1#", "0#/2#/19##", "1#.0#.20##", "20##/1#/0#", "#/#/19##")
 _DIGESTS = ("%" * 18, "%" * 24, "%" * 32, "%" * 40, "%" * 64)
 
 FAMILIES = (
-    Family("email", ("", "Email ", "write to "), ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~.~~", "~~## @ ~~~.org")),
+    Family("email", ("", "Email ", "write to "), ("~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~.~~", "~~## @ ~~~.org")),
     Family("email", ("", "contact: ", "mail "), ("~~~~~ at ~~~~~~ dot com", "~~.~~~~ at ~~~~ dot org")),
     Family(None, _BARE, ("~~~~ at ~~~~~.com", "~~~~~~ at ~~~.~~~~~.org", "~~~ at ##.##", "~~~~ at ~~~~.^~~~")),
     Family(None, _BARE, ("~~~~ at ###.##.#.##", "~~~~~ at ~~~~~.##", "~~ at ~~~ dot ~~~~~~", "^~~ at ~~~~~~~~~.~~")),
@@ -66,7 +67,7 @@ FAMILIES = (
     Family("secret", ('token = "', "api_key=", "secret: ", "Bearer "), ("*" * 24, "*" * 40, *_DIGESTS[1:])),
     Family("secret", ("", "", "key "), ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32)),
     Family(None, ("", "commit ", "sha256: ", "checksum=", "uuid "), (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12)),
-    Family(None, ("Note: ", "color=", 'name = "', "?page=", "Licence: "), ("~~~~~~~", "^~~~~~~~~", "^~~~~~-#.#", "~~~~##")),
+    Family(None, _SETTINGS, ("~~~~~~~", "^~~~~~~~~", "^~~~~~-#.#", "~~~~##")),
     Family(None, ("the key point: ", "password: ", "token: "), ("~~~~~~", "~~~~~~~~.", "^~~~~~~")),
     Family(None, _BARE, ("^" * 20, "^" * 22, "^" * 27, "^" * 36, "^^^^^^_^^^^^^^_^^^^^^^", "~~~~^~~~~~~^~~~~^~~~~~")),
 )

@@ -45,7 +45,7 @@ class LengthHistogram:
 
     @classmethod
     def of_lengths(cls, docs: DataFrame, length: Column) -> "LengthHistogram":
-        """Count documents by ``length``; null is 0. Tasks count their own rows first, so common lengths cost nothing."""
+        """Count documents by ``length``; null is 0. Tasks count their own rows first, so no length is a hot key."""
         counts = docs.select(F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")).groupBy("n_tokens").count()
         counts = counts.select(
             "n_tokens",
