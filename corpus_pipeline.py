@@ -26,7 +26,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
+    """Replace personal data by markers and bring ``n_chars`` up to date. Every row stays; null texts stay null."""
     redacted = docs.withColumn("text", standard_detector(spark).redact(F.col("text")))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
