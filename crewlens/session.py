@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,11 @@ T = TypeVar("T")
 HOT_KEY_ROWS = "spark.crewlens.hotKeyRows"
 BROADCAST_BYTES = "spark.crewlens.broadcastBytes"
 
-# These only save time. Every job gives the same rows on a session that lacks them.
+# These only save time and space. Every job gives the same rows on a session that lacks them.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -51,5 +53,7 @@ def in_parallel(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[
     All of them run to their end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
     return {name: job.result() for name, job in running.items()}

@@ -1,28 +1,42 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters of a file name for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -30,7 +44,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,10 +52,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the file exists."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes, rewrite: bool = False) -> None:
+    """Create a small file. It is an error if the file exists, unless the caller means to ``rewrite`` it."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, rewrite)
     try:
         stream.write(content)
     finally:
@@ -56,6 +70,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_text(spark: SparkSession, path: str, text: str, draft: str) -> bool:
     """Make a small file appear whole, by writing it as ``draft`` and renaming it. False if ``path`` is taken."""
     write_text(spark, draft, text)
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location.getParent())
-    return not file_system.exists(location) and file_system.rename(_locate(spark, draft)[1], location)
+    return not file_system.exists(location) and file_system.rename(locate(spark, draft)[1], location)

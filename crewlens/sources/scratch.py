@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,25 @@ from crewlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and scratch tables that this module makes inside the block, and nothing else.
+
+    They hold names and salaries, so they should not outlive their job. What the block returns must not read them.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -22,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="crewlens-")
     if in_use is None or not f"{in_use}/".startswith(f"{files.qualified(spark, folder)}/"):
@@ -44,7 +65,10 @@ def observed(rows: DataFrame, measures: Iterable[Column] = ()) -> tuple[DataFram
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for results that several plans read or that must not change between reads."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made_in_block.get()) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +81,8 @@ def scratch_table(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[s
     """Like :func:`measured_checkpoint`, as Parquet: readers prune columns and the planner sees the true size."""
     spark = rows.sparkSession
     path = new_folder(spark, "table")
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
     watched, observation = observed(rows, measures)
     watched.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get

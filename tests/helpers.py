@@ -20,7 +20,7 @@ from crewlens.ml.learners import Forest
 from crewlens.schemas import TABLES
 from crewlens.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from crewlens.sources import files
-from crewlens.sources.scratch import literal_table
+from crewlens.sources.scratch import literal_table, shared_folder
 
 TODAY = date(2026, 4, 4)
 SMALL_FOREST = Forest(trees=20)
@@ -97,6 +97,27 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans delivered when a DataFrame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """The checkpoints and scratch tables that exist now."""
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    return {*shared.glob("rdd-*"), *shared.glob("*/rdd-*"), *shared.glob("table-*")}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
