@@ -1,8 +1,9 @@
-"""Exact sums, means and rounding without decimal arithmetic in the hot path.
+"""Exact sums, means and rounding.
 
-Amounts are counted in their smallest unit (cents, hundredths of a score) and held in doubles. Below 2**52 such
-whole numbers add up exactly in any order, and their quotient lands on a half only if the true ratio does. Results
-therefore round correctly at ties and do not depend on how the rows are partitioned.
+Amounts are counted in their smallest unit (cents, hundredths of a score). A single one is held in a double: below
+2**52 whole numbers are exact, and their quotient lands on a half only if the true ratio does. Sums of amounts grow
+with the table, so they are decimals. Results therefore round correctly at ties, whatever the number of rows and
+however they are partitioned.
 """
 
 from pyspark.sql import Column
@@ -10,12 +11,19 @@ from pyspark.sql import functions as F
 
 from crewlens.schemas import MONEY_TOTAL
 
+_WHOLE = "decimal(18,0)"
+
 
 def units(amount: Column, digits: int) -> Column:
     """An amount with at most ``digits`` decimals, as a whole number of its smallest unit."""
     return F.rint(amount.cast("double") * 10**digits)
 
 
+def decimal_units(amount: Column, digits: int) -> Column:
+    """Like :func:`units`, as a decimal that can be added up or multiplied by a row count without loss."""
+    return units(amount, digits).try_cast("long").try_cast(_WHOLE)
+
+
 def _from_units(count: Column, digits: int) -> Column:
     # Adding zero turns a negative zero, which would print as "-0.0", into a plain one.
     return count / 10**digits + 0.0
@@ -32,6 +40,16 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int, ties_to_e
     return _from_units(F.rint(scaled) if ties_to_even else F.signum(scaled) * F.floor(F.abs(scaled) + 0.5), digits)
 
 
+def rounded_decimal_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """Like :func:`rounded_ratio` with ties to even, for whole numbers that are too large for doubles."""
+    top, bottom = F.abs(numerator) * 10**digits, F.abs(F.nullif(denominator, F.lit(0)))
+    # The remainder over twice the divisor tells both how far the ratio is past an even number and which way it rounds.
+    past_even = top % (2 * bottom)
+    steps = F.when(2 * past_even <= bottom, 0).when(2 * past_even < 3 * bottom, 1).otherwise(2)
+    nearest = ((top - past_even) / bottom).cast("double") + steps
+    return _from_units(F.signum(numerator) * F.signum(denominator) * nearest, digits)
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 when there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
@@ -39,12 +57,12 @@ def share(part: Column, whole: Column) -> Column:
 
 def exact_mean(amount: Column, digits: int) -> Column:
     """Aggregate: the unrounded mean of amounts with at most ``digits`` decimals, nulls skipped."""
-    return F.try_divide(F.sum(units(amount, digits)), F.count(amount) * 10**digits)
+    return F.try_divide(F.sum(decimal_units(amount, digits)).cast("double"), F.count(amount) * 10**digits)
 
 
 def rounded_mean(amount: Column, digits: int) -> Column:
     """Aggregate: the mean of amounts with ``digits`` decimals, to as many decimals, ties to even."""
-    return _from_units(rounded_ratio(F.sum(units(amount, digits)), F.count(amount), 0), digits)
+    return _from_units(rounded_decimal_ratio(F.sum(decimal_units(amount, digits)), F.count(amount), 0), digits)
 
 
 def money_total(amount: Column) -> Column:

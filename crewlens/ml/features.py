@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewlens.functions import labels
 from crewlens.functions.dates import employment_end, fractional_years
-from crewlens.functions.numbers import rounded_ratio, units
+from crewlens.functions.numbers import decimal_units, rounded_decimal_ratio
 from crewlens.operators.skew import Lookup
 from crewlens.schemas import DATE
 
@@ -62,8 +62,8 @@ def label() -> Column:
 
 def department_pay(employees: DataFrame) -> Lookup:
     """The sum and number of each department's salaries, leavers included."""
-    totals = F.sum(units(F.col("salary"), 2)).alias("department_cents"), F.count("salary").alias("department_salaries")
-    return Lookup.measure(employees.groupBy("department").agg(*totals))
+    cents = F.sum(decimal_units(F.col("salary"), 2)).alias("department_cents")
+    return Lookup.measure(employees.groupBy("department").agg(cents, F.count("salary").alias("department_salaries")))
 
 
 def with_features(
@@ -78,12 +78,12 @@ def with_features(
         }
     )
     tenure = F.col("length_of_hire")
-    pay_times_count = units(F.col("salary"), 2) * F.col("department_salaries")
+    pay_times_count = decimal_units(F.col("salary"), 2) * F.col("department_salaries")
     return dated.withColumns(
         {
             LABEL: label(),
             "year_hired": F.year("hiredate"),
-            "salary_vs_dept_avg": rounded_ratio(pay_times_count, F.col("department_cents"), 2),
+            "salary_vs_dept_avg": rounded_decimal_ratio(pay_times_count, F.col("department_cents"), 2),
             "short_tenure": F.when(tenure < SHORT_TENURE_YEARS, 1).otherwise(0),
             "senior_tenure": F.when(tenure > SENIOR_TENURE_YEARS, 1).otherwise(0),
             "location": labels.location(hq_state),

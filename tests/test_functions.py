@@ -114,3 +114,17 @@ def test_reading_numbers(check):
     unreadable = ["9999999999.995", "1" * 60, "$5", "1,000", "1e3", "+1", ".5", "5.", "٤", "NaN"]
     cases = [(cell, Decimal(value)) for cell, value in readable] + [(cell, None) for cell in unreadable]
     check(["string"], cells.read_number, cases)
+
+
+def test_ratios_beyond_the_reach_of_doubles_round_as_fractions_do(check):
+    divisor = 200 * (2**60 + 1)
+    pairs = [(odd * divisor // 200 + off, divisor) for odd in (1, 201, 203, -201, -203) for off in (-1, 0, 1)]
+    cases = [(Decimal(top), Decimal(bottom), float(round(Fraction(top, bottom), 2))) for top, bottom in pairs]
+    cases += [(Decimal(3), Decimal(-200), -0.02), (Decimal(1), Decimal(0), None), (None, Decimal(1), None)]
+    check(["decimal(38,0)", "decimal(28,0)"], lambda top, bottom: numbers.rounded_decimal_ratio(top, bottom, 2), cases)
+
+
+def test_a_mean_stays_exact_when_its_sum_passes_what_doubles_hold(spark):
+    amounts = spark.range(40_000).selectExpr("if(id % 2 = 0, 9999999999.97, 9999999999.98) AS amount")
+    means = (mean(F.col("amount"), 2) for mean in (numbers.rounded_mean, numbers.exact_mean))
+    assert tuple(amounts.coalesce(1).agg(*means).first()) == (9999999999.98, 9999999999.975)
