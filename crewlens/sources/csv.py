@@ -1,137 +1,211 @@
-"""CSV files with a header line, whose columns are found by name however the header spells them."""
+"""CSV files with a header line, whose columns are found by name however the header spells them.
 
-from collections import defaultdict
+Spark's own reader applies one header and one line ending to everything it reads, and cannot split a file whose cells
+may hold line breaks. Files from outside are therefore read as lines, which do split, and put together by the one
+grammar below, whatever their size.
+"""
+
+import uuid
 from collections.abc import Iterable, Sequence
-from urllib import parse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from crewlens.errors import SourceUnavailable
-from crewlens.functions.text import WHITE_SPACE, strip
-from crewlens.schemas import TEXT, text_columns
+from crewlens.functions.text import strip
+from crewlens.operators.skew import Lookup, table_bytes
 from crewlens.sources import files
-from crewlens.sources.tables import conform, require_columns
+from crewlens.sources.scratch import measured_checkpoint
+from crewlens.sources.tables import require_columns
 
 BYTE_ORDER_MARK = "\ufeff"
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # Other names, after normalising, under which senders deliver a column.
 HEADER_ALIASES = {"employeeid": "employee_id", "emp_id": "employee_id", "jobtitle": "job_title"}
 
-_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The options under which any Spark session reads what write_csv wrote.
+WRITTEN_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
 
-# An empty cell is null whatever nullValue says. Setting it to a non-character keeps a quoted "" an empty string.
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
+_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A quote opens a quoted cell only at the start of the cell. Possessive quantifiers keep matching linear.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_OPENED = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}")?+[^,\r\n]*+'
 _RECORD = rf"(?![\r\n]|\z){_CELL}(?:,{_CELL})*+"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,\r]*+[,\r])*+{_OPENED}\z'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header. Any text survives :func:`read_csv` unchanged."""
+    """Write a new folder of CSV files, each with a header. Any text survives reading it back unchanged."""
     rows.write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that are known to hold exactly ``schema``, without looking at their header first."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS, mode="FAILFAST").csv(path)
-
-
-def column_name(header: str) -> str:
-    """The column that a header stands for: ``' Job Title'`` and ``'JobTitle'`` are both ``job_title``."""
-    name = header.lstrip(BYTE_ORDER_MARK).strip(WHITE_SPACE).lower().replace(" ", "_")
-    return HEADER_ALIASES.get(name, name)
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read files of :func:`write_csv` that are known to hold exactly ``schema``."""
+    # An empty cell is null whatever nullValue says. One that no cell can equal keeps a quoted "" an empty string.
+    return spark.read.schema(schema).options(**WRITTEN_FORMAT, nullValue=uuid.uuid4().hex, mode="FAILFAST").csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, required: Iterable[str] = (), strict: bool = True
+    spark: SparkSession, path: str | list[str], schema: StructType, required: Iterable[str] = (), strict: bool = True
 ) -> DataFrame:
-    """Read a file, or a folder of files that share one header, under a declared schema.
+    """Read files, or a folder of them, under a declared schema. Every file may have a header of its own.
 
-    Columns that the files lack are null unless they are ``required``. A record that does not fit the header or the
-    types fails a ``strict`` read; otherwise its bad cells are null.
+    Lines end in LF or CRLF, mixed at will. Empty lines are passed over, an empty cell is null unless it is quoted,
+    and of equal headers the leftmost wins. A column that a file lacks is null unless it is ``required``. A record
+    that does not fit its header or the types fails a ``strict`` read; otherwise its bad cells are null.
     """
-    if not files.exists(spark, path):
-        raise SourceUnavailable(f"There is no CSV file at {path}")
-    return _read_files(spark, [path], schema, required, strict)
+    records = _file_records(spark, [path] if isinstance(path, str) else path)
+    place = F.struct("block", "line", "part")
+    headers = records.groupBy("file").agg(F.min(place).alias("header_place"), F.min_by("record", place).alias("names"))
+    headers = headers.withColumn("names", header_names(F.col("names")))
+    headers = headers.select("file", "header_place", _positions(schema.names), F.size("names").alias("width"))
+    everywhere = [F.every(F.col("positions")[i] >= 0).alias(f"has_{name}") for i, name in enumerate(schema.names)]
+    headers, figures = measured_checkpoint(headers, table_bytes(headers.schema).alias("bytes"), *everywhere)
+    present = [name for name in schema.names if figures[f"has_{name}"] is not False]
+    require_columns(present, required, f"A file in {path}")
+
+    body = Lookup(headers, figures["bytes"]).join(records, ["file"], "inner").where(place != F.col("header_place"))
+    rows = body.select("positions", "width", split_cells(F.col("record")).alias("cells"))
+
+    def typed(position: int, field: StructField) -> Column:
+        cell = F.get("cells", F.col("positions")[position])
+        text = F.when(cell != "", _unquote(cell))
+        value = text.try_cast(field.dataType)
+        if not strict:
+            return value
+        fits = (F.size("cells") == F.col("width")) & (value.isNotNull() | F.coalesce(text == "", F.lit(True)))
+        return F.when(fits, value).otherwise(F.raise_error(f"A record in {path} does not fit its header or types"))
+
+    return rows.select([typed(position, field).alias(field.name) for position, field in enumerate(schema)])
 
 
-def read_mixed_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read the named columns as raw text from a folder in which every file may have a header of its own.
+def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row of raw cells per record of the CSV files held in the ``content`` column, by the grammar of the files.
 
-    Spark's CSV reader applies one layout to all files, so each file is read as one value and split by
-    :func:`split_records`. Files too large for that are streamed by :func:`read_csv`, in one scan per header.
+    Other columns stay, and ``record_no`` counts from 1 in each file. Each file's header is resolved once and travels
+    with its records, so there is no join. Missing cells are null.
     """
-    if not files.exists(spark, path):
-        raise SourceUnavailable(f"There are no CSV files at {path}")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    records = split_records(spark.read.text(path, wholetext=True).where(~is_large).toDF("content"), columns)
-    for paths in _paths_by_header(spark.read.text(path).where(is_large)):
-        streamed = _read_files(spark, paths, text_columns(*columns), (), strict=False)
-        records = records.unionByName(streamed.hint("rebalance"))
-    return records
+    others = [name for name in documents.columns if name != "content"]
+    records = documents.select(*others, document_records(F.col("content")).alias("records"))
+    headed = records.withColumn("names", header_names(F.get("records", 0)))
+    located = headed.select(*others, _positions(columns), "records")
+    # A plain explode would make the optimizer add a size filter that splits every file a second time.
+    lines = located.select(*others, "positions", F.posexplode_outer("records").alias("record_no", "record"))
+    # Files run from no records to very many. Evening them out shares the parsing and avoids tiny output files.
+    rows = lines.where(F.col("record_no") > 0).hint("rebalance").withColumn("cells", split_cells(F.col("record")))
+    cells = (_unquote(F.get("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(columns))
+    return rows.select(*cells, *others, "record_no")
 
 
-def split_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of raw cells per record of the CSV files held in the ``content`` column.
+def document_records(content: Column) -> Column:
+    """The records of a whole file as an array of their texts, the header first."""
+    return F.regexp_extract_all(F.ltrim(content, F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+
+
+def split_cells(record: Column) -> Column:
+    """The cells of a record, still in their quotes."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def header_names(header: Column) -> Column:
+    """The columns that a header record names: ``' Job Title'`` and ``'JobTitle'`` are both ``job_title``."""
 
-    Each file's header is resolved once and travels with its records, so there is no join, and broken quoting
-    cannot spill into another file. Of equal headers the leftmost wins; missing cells are null.
+    def name_of(cell: Column) -> Column:
+        name = F.replace(F.lower(strip(_unquote(cell))), F.lit(" "), F.lit("_"))
+        return F.coalesce(*(F.when(name == alias, target) for alias, target in HEADER_ALIASES.items()), name)
+
+    return F.transform(split_cells(F.replace(header, F.lit(BYTE_ORDER_MARK))), name_of)
+
+
+def _file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every ``record`` of the files, with the ``file`` and its place there: ``block``, ``line`` and ``part``."""
+    lines, is_fragment = _lines(spark, paths), F.col("begins") | F.col("ends")
+    whole = lines.where(~is_fragment).drop("begins", "ends").unionByName(_joined_fragments(lines.where(is_fragment)))
+    # A lone CR outside quotes ends a record too.
+    plain = F.rtrim("value", F.lit("\r"))
+    parts = F.when(plain.contains("\r"), F.regexp_extract_all("value", F.lit(_RECORD), 0)).otherwise(F.array(plain))
+    records = whole.select("file", "block", "line", F.posexplode_outer(parts).alias("part", "record"))
+    return records.where(F.ltrim("record", F.lit(BYTE_ORDER_MARK)) != "")
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's ``value`` and place, and whether it ``begins`` and ``ends`` inside quotes.
+
+    That depends on all lines before it. Each block of a file works it out for both ways in which the block could
+    begin, and a pass over the blocks then settles which of the two it was.
     """
-    content = F.ltrim("content", F.lit(BYTE_ORDER_MARK))
-    records = documents.select(F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
-    header = F.replace(F.get("records", 0), F.lit(BYTE_ORDER_MARK))
-    headed = records.withColumn("header", F.transform(_cells(header), _header_name))
-    located = headed.select(
-        F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)).alias("positions"),
-        F.slice("records", 2, F.size("records")).alias("records"),
+    if not all(files.exists(spark, path) for path in paths):
+        raise SourceUnavailable(f"There is no CSV file at {', '.join(paths)}")
+    lines = spark.read.text([files.literal(path) for path in paths], lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
-    # A plain explode would make the optimizer add a size filter that splits every file a second time.
-    lines = located.select("positions", F.explode_outer("records").alias("record")).dropna(subset=["record"])
-    # Files run from no records to very many. Evening them out shares the parsing and avoids tiny output files.
-    cells = lines.hint("rebalance").select("positions", _cells(F.col("record")).alias("cells"))
-    return cells.select([_unquote(F.get("cells", F.col("positions")[i])).alias(c) for i, c in enumerate(columns)])
+    value = F.col("value")
+    quoted = value.contains('"')
+    lines = lines.withColumns(
+        {
+            "from_outside": quoted & value.rlike(_ENDS_IN_QUOTES),
+            "from_inside": ~quoted | F.concat(F.lit('"'), value).rlike(_ENDS_IN_QUOTES),
+        }
+    )
+    lines = _with_beginnings(lines, Window.partitionBy("file", "block").orderBy("line"))
+    lines, figures = measured_checkpoint(lines, F.max("block").alias("last_block"))
+
+    begins_inside = F.col("begins_from_outside")
+    if figures["last_block"]:
+        ways = ("from_outside", "from_inside")
+        ends = (F.max_by(_ends_inside(F.col(f"begins_{way}")), "line").alias(way) for way in ways)
+        blocks = lines.groupBy("file", "block").agg(*ends)
+        blocks = _with_beginnings(blocks, Window.partitionBy("file").orderBy("block"))
+        blocks = Lookup.measure(blocks.select("file", "block", begins_inside.alias("block_inside")))
+        lines = blocks.join(lines, ["file", "block"])
+        begins_inside = F.when(F.col("block_inside"), F.col("begins_from_inside")).otherwise(begins_inside)
+    states = begins_inside.alias("begins"), _ends_inside(begins_inside).alias("ends")
+    return lines.select("file", "block", "line", "value", *states)
+
+
+def _with_beginnings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether each row begins inside quotes, if the first of its window begins outside and if it begins inside.
+
+    ``from_outside`` and ``from_inside`` say whether a row ends inside quotes. So it keeps the state, flips it, or sets
+    it whatever it was: a row begins in the state last set, flipped as often as there were flips since.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("flipped", F.count(F.when(outside & ~inside, 1)).over(earlier) % 2 == 1)
+    flipped = F.col("flipped")
+    rows = rows.withColumn("last_set", F.last(F.when(outside == inside, outside != flipped), True).over(earlier))
+    beginnings = {
+        "begins_from_outside": F.coalesce("last_set", F.lit(False)) != flipped,
+        "begins_from_inside": F.coalesce("last_set", F.lit(True)) != flipped,
+    }
+    return rows.withColumns(beginnings).drop("flipped", "last_set")
 
 
-def _read_files(
-    spark: SparkSession, paths: list[str], schema: StructType, required: Iterable[str], strict: bool
-) -> DataFrame:
-    headers = spark.read.options(**_READ_OPTIONS).csv(paths[0]).columns
-    names: list[str] = []
-    for position, name in enumerate(map(column_name, headers)):
-        names.append(name if name in schema.names and name not in names else f"_unused_{position}")
-    require_columns(names, required, paths[0])
-    types = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(header, types.get(name, TEXT)) for header, name in zip(headers, names)])
-    options = {**_READ_OPTIONS, "enforceSchema": False, "mode": "FAILFAST" if strict else "PERMISSIVE"}
-    return conform(spark.read.schema(layout).options(**options).csv(paths).toDF(*names), schema)
+def _ends_inside(begins_inside: Column) -> Column:
+    return F.when(begins_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
 
 
-def _paths_by_header(lines: DataFrame) -> Iterable[list[str]]:
-    """The files behind ``lines``, grouped by their first line. One row per file is collected, as in any listing."""
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-    groups = defaultdict(list)
-    for path, header in numbered.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "line")).collect():
-        groups[header].append(parse.unquote(path))
-    return groups.values()
+def _joined_fragments(fragments: DataFrame) -> DataFrame:
+    """Join the lines of each record that has several. After a quote that is never closed, lines stay apart."""
+    place = F.struct("block", "line")
+    backwards = Window.partitionBy("file").orderBy(F.desc("block"), F.desc("line"))
+    onwards = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.coalesce(F.last(F.when(~F.col("ends"), place), True).over(onwards), place)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    records = fragments.withColumn("closing", closing).groupBy("file", "closing")
+    return records.agg(F.array_join(in_order, "\n").alias("value")).select("file", "closing.*", "value")
 
 
-def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+def _positions(columns: Sequence[str]) -> Column:
+    return F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("positions")
 
 
 def _unquote(cell: Column) -> Column:
     inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
-
-
-def _header_name(cell: Column) -> Column:
-    name = F.replace(F.lower(strip(_unquote(cell))), F.lit(" "), F.lit("_"))
-    return F.coalesce(*(F.when(name == alias, target) for alias, target in HEADER_ALIASES.items()), name)

@@ -51,9 +51,10 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> "Database | None":
-        """The database named by the setting ``prefix + "url"``, with that prefix's other settings as properties."""
+        """The database of the settings under ``prefix``: its ``url``, ``connections``, and any others as properties."""
         settings = {key.removeprefix(prefix): v for key, v in spark.conf.getAll.items() if key.startswith(prefix)}
-        return cls(spark, settings.pop("url"), settings) if "url" in settings else None
+        connections = int(settings.pop("connections", cls.connections))
+        return cls(spark, settings.pop("url"), settings, connections) if "url" in settings else None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Database":

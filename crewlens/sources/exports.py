@@ -5,23 +5,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crewlens.errors import SourceUnavailable
 from crewlens.schemas import EXPORTS
-from crewlens.sources.csv import read_csv, read_written_csv, write_csv
+from crewlens.sources import files
+from crewlens.sources.csv import WRITTEN_FORMAT, read_csv, read_written_csv, write_csv
 from crewlens.sources.scratch import new_folder, observed
 from crewlens.sources.tables import Written, no_rows, report
-from crewlens.sources.versions import VersionedFolder
+from crewlens.sources.versions import CURRENT, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Exports:
-    """Exports by name. Each is replaced as a whole; a plain ``NAME.csv`` from elsewhere can be read too."""
+    """Exports by name. Each is replaced as a whole; a plain ``NAME.csv`` from elsewhere can be read too.
+
+    Readers without this library find an export at its :meth:`address`, which never changes. With the name of a
+    ``catalog`` database, each export is also an external table there that follows its newest files.
+    """
 
     spark: SparkSession
     folder: str
+    catalog: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Exports":
@@ -36,6 +43,16 @@ class Exports:
         """Where the current files of an export lie; None if it was never finished."""
         return next(iter(self.versions(name).parts()), None)
 
+    @staticmethod
+    def address(name: str) -> str:
+        """Where, within the export folder, a text file lists the full paths of an export's newest CSV files."""
+        return f"{name}/{CURRENT}/files.txt"
+
+    def read_at_address(self, name: str) -> DataFrame:
+        """What a reader who knows only the :meth:`address` gets now."""
+        listed = files.read_text(self.spark, f"{self.folder}/{self.address(name)}").splitlines()
+        return read_written_csv(self.spark, listed, EXPORTS[name])
+
     def write(self, name: str, rows: DataFrame, *measures: Column, order: Sequence[Column | str] = ()) -> Written:
         """Replace an export. With ``order``, its files hold the rows sorted when taken in name order."""
         rows = rows.orderBy(*order) if order else rows
@@ -43,6 +60,7 @@ class Exports:
         watched, observation = observed(rows, measures)
         with self.versions(name).writing() as path:
             write_csv(watched, path)
+        self._announce(name, rows.schema)
         written = Written(read_written_csv(self.spark, path, rows.schema), path, observation.get)
         return report(f"Exported {name}", written)
 
@@ -51,7 +69,9 @@ class Exports:
         path = self.path(name)
         if path is None:
             raise SourceUnavailable(f"There is no {name} export in {self.folder}")
-        return read_csv(self.spark, path, EXPORTS[name], required=EXPORTS[name].names[:1])
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, EXPORTS[name], required=EXPORTS[name].names[:1])
+        return read_written_csv(self.spark, path, EXPORTS[name])
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but an export that is not there counts as empty. Any other failure is an error."""
@@ -59,3 +79,16 @@ class Exports:
             log.warning("There is no %s export in %s; it counts as empty", name, self.folder)
             return no_rows(self.spark, EXPORTS[name])
         return self.read(name)
+
+    def _announce(self, name: str, schema: StructType) -> None:
+        """Point the address at the current version. Until then it names the last one, which is still whole."""
+        path = files.qualified(self.spark, self.path(name))
+        listed = "".join(f"{path}/{file}\n" for file in files.list_names(self.spark, path) if file.endswith(".csv"))
+        files.write_bytes(self.spark, f"{self.folder}/{self.address(name)}", listed.encode(), rewrite=True)
+        if self.catalog is None:
+            return
+        table = f"{self.catalog}.{name}"
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", args={"table": table, "path": path})
+        else:
+            self.spark.catalog.createTable(table, path, "csv", schema, **WRITTEN_FORMAT)

@@ -1,8 +1,8 @@
 """Parquet tables under declared schemas, with atomic replace and once-only append."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,14 +59,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema)
 
 
+@dataclass(frozen=True)
 class Table:
     """A Parquet table. Without a declared schema it has the columns that were written to it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.versions = VersionedFolder(spark, path, ".parquet")
+    spark: SparkSession
+    path: str
+    schema: StructType | None = None
+    writer_options: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def versions(self) -> VersionedFolder:
+        """The folder that holds the table."""
+        return VersionedFolder(self.spark, self.path, ".parquet")
+
+    def with_options(self, writer_options: Mapping[str, Any]) -> "Table":
+        """The same table, written with these options of Spark's Parquet writer."""
+        return Table(self.spark, self.path, self.schema, writer_options)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -82,31 +91,51 @@ class Table:
         except SourceUnavailable:
             return no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, *measures: Column, batch: Batch | None = None) -> Written:
-        """Make ``rows`` the table's contents. They may be computed from the table itself.
+    def replace(
+        self, rows: DataFrame, *measures: Column, batch: Batch | None = None, based_on: int | None = None
+    ) -> Written:
+        """Make ``rows`` the table's contents.
 
-        Columns beyond the declared schema, such as what a merge did to each row, come back in the result but
-        are not part of the table. A ``batch`` that was applied before is skipped.
+        They may be computed from the table itself; if it has changed since they were read, ``ConcurrentWrite`` is
+        raised. Where a checkpoint hides what was read, pass that version as ``based_on``. Columns beyond the declared
+        schema, such as what a merge did to each row, come back in the result but are not part of the table. A
+        ``batch`` that was applied before is skipped.
         """
-        return self._write(rows, measures, False, batch)
-
-    def append(self, rows: DataFrame, *measures: Column, batch: Batch | None = None) -> Written:
-        """Add ``rows`` without rewriting the others; otherwise like :meth:`replace`."""
-        return self._write(rows, measures, True, batch)
+        return self._write(rows, measures, False, batch, based_on, ())
+
+    def append(
+        self,
+        rows: DataFrame,
+        *measures: Column,
+        batch: Batch | None = None,
+        based_on: int | None = None,
+        instead_of: Collection[str] = (),
+    ) -> Written:
+        """Add ``rows``, if asked ``instead_of`` some parts, without rewriting the rest; else like :meth:`replace`."""
+        return self._write(rows, measures, True, batch, based_on, instead_of)
 
     def compact(self) -> Written:
         """Rewrite the rows of many small appends as well-sized files. Applied batches stay applied."""
         return self.replace(self.read().hint("rebalance"))
 
-    def _write(self, rows: DataFrame, measures: Iterable[Column], append: bool, batch: Batch | None) -> Written:
+    def _write(
+        self,
+        rows: DataFrame,
+        measures: Iterable[Column],
+        append: bool,
+        batch: Batch | None,
+        based_on: int | None,
+        instead_of: Collection[str],
+    ) -> Written:
         if self.schema:
             require_columns(rows.columns, self.schema.names, f"The data for {self.path}")
         if batch and self.versions.has_applied(batch):
             log.info("%s already holds %s", self.path, batch)
             return Written(no_rows(self.spark, rows.schema), None, {"rows": 0})
+        based_on = self.versions.version_behind(rows) if based_on is None else based_on
         watched, observation = observed(rows, measures)
-        with self.versions.writing(append, batch) as path:
-            watched.write.parquet(path)
+        with self.versions.writing(append, batch, based_on, instead_of) as path:
+            watched.write.options(**self.writer_options).parquet(path)
         written = Written(self.spark.read.schema(rows.schema).parquet(path), path, observation.get)
         return report("Appended to a table" if append else "Replaced a table", written)
 

@@ -12,32 +12,35 @@ never a mix. Nothing is deleted or overwritten; :meth:`VersionedFolder.unused` l
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewlens.errors import ConcurrentWrite
 from crewlens.sources import files
 
+CURRENT = "current"
+
 
 class Batch(NamedTuple):
-    """Names a delivery, so that it is applied once. The batches of one source must come in rising order."""
+    """Names a delivery, so that it is applied once. The batches of one source must come in rising order.
+
+    A delivery of files has each file's fingerprint as a source, so that it is remembered file by file.
+    """
 
-    source: str
+    source: str | tuple[str, ...]
     number: int = 0
 
-    @classmethod
-    def of_files(cls, rows: DataFrame) -> "Batch":
-        """The delivery made of the files that ``rows`` are read from, known by their paths, sizes and times."""
-        listing = rows.sparkSession.read.format("binaryFile").load(rows.inputFiles())
-        (fingerprint,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return cls(f"files {fingerprint}")
+    def entries(self) -> dict[str, int]:
+        """What a manifest records of this batch."""
+        return dict.fromkeys([self.source] if isinstance(self.source, str) else self.source, self.number)
 
 
 class _Manifest(NamedTuple):
@@ -58,26 +61,59 @@ class VersionedFolder:
         """The paths that make up the current contents."""
         return [self._resolve(part) for part in self._manifest().parts]
 
+    def version(self) -> int:
+        """The number of finished writes. It has no gaps, so a few probes find it even after years of batches."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
+    def version_behind(self, rows: DataFrame) -> int | None:
+        """The version of this folder whose files ``rows`` read; None if they read none. Every write adds a part."""
+        own_path = files.locate(self.spark, files.qualified(self.spark, self.path))[1].toUri().getPath()
+        part = re.compile(rf"{re.escape(own_path)}(?:/v(\d+)-\w+|{re.escape(self.plain_suffix or '/')})(?:/|$)")
+        matches = (part.match(unquote(urlparse(uri).path)) for uri in rows.inputFiles())
+        return max((int(match[1] or 0) for match in matches if match), default=None)
+
+    def applied(self) -> dict[str, int]:
+        """The last batch of each source that a finished write carried."""
+        return self._manifest().batches
+
     def has_applied(self, batch: Batch) -> bool:
-        """Whether a finished write carried this batch."""
-        return self._manifest().batches.get(batch.source, -1) >= batch.number
+        """Whether finished writes carried all of this batch."""
+        applied = self.applied()
+        return all(applied.get(source, -1) >= number for source, number in batch.entries().items())
 
     def unused(self) -> list[str]:
         """Subfolders of replaced and unfinished writes. While no job runs, they can be removed."""
-        keep = {"_manifests", *self._manifest().parts}
+        keep = {"_manifests", CURRENT, *self._manifest().parts}
         return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in keep]
 
     @contextmanager
-    def writing(self, append: bool = False, batch: Batch | None = None) -> Iterator[str]:
-        """Yield a new path to write to. On success it replaces the contents, or with ``append`` joins them."""
+    def writing(
+        self,
+        append: bool = False,
+        batch: Batch | None = None,
+        based_on: int | None = None,
+        instead_of: Collection[str] = (),
+    ) -> Iterator[str]:
+        """Yield a new path to write to. On success it replaces the contents, or with ``append`` joins them.
+
+        An append may stand ``instead_of`` some of the parts. The write is refused if another has finished since the
+        version that it is ``based_on``, by default the one at its start.
+        """
         before = self._manifest()
+        if based_on not in (None, before.version):
+            raise ConcurrentWrite(f"{self.path} was changed after it was read; this write was not applied")
         version = before.version + 1
         part = f"v{version}-{uuid.uuid4().hex[:8]}"
         yield self._resolve(part)
-        manifest = {
-            "parts": [*before.parts, part] if append else [part],
-            "batches": before.batches | ({batch.source: batch.number} if batch else {}),
-        }
+        staying = [old for old in before.parts if append and self._resolve(old) not in instead_of]
+        manifest = {"parts": [*staying, part], "batches": before.batches | (batch.entries() if batch else {})}
         draft = f"{self._resolve(part)}/_manifest"
         if not files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest), draft):
             raise ConcurrentWrite(f"{self.path} was changed by another run; this write was not applied")
@@ -88,19 +124,8 @@ class VersionedFolder:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one even after years of micro-batches."""
-
-        def is_free(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(version))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
-
     def _manifest(self) -> _Manifest:
-        version = self._latest_version()
+        version = self.version()
         if version:
             return _Manifest(version, **json.loads(files.read_text(self.spark, self._manifest_path(version))))
         has_plain_file = self.plain_suffix and files.exists(self.spark, self.path + self.plain_suffix)

@@ -3,23 +3,51 @@
 import csv
 import io
 import random
+from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens.errors import MissingColumns, SourceUnavailable
 from crewlens.schemas import EXPORTS, LONG, TEXT, schema, text_columns
-from crewlens.sources.csv import BYTE_ORDER_MARK, read_csv, read_mixed_csv, split_records, write_csv
+from crewlens.sources.csv import BYTE_ORDER_MARK, read_csv, read_written_csv, split_records, write_csv
 from crewlens.sources.exports import Exports
-from tests.helpers import csv_records, frame, tuples
+from tests.helpers import Stopped, csv_records, frame, settings, stopping_before_commit, tuples
 
 HARD_TEXTS = ["a,b", 'say "hi"', '"', "back\\", '\\"', "l1\nl2", "l1\r\nl2", "cr\r", " pad ", "", "#x", "N/A", "ナオ😀"]
+HARD_TEXTS += ["\uffff", '\n"\n\n,"']
+
+
+@pytest.fixture(params=["whole", "in blocks"])
+def any_split(request, spark):
+    """Runs a test twice: with every file read by one task, and cut into blocks of a few bytes."""
+    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "23", "spark.sql.files.maxPartitionNum": "6"}
+    with settings(spark, tiny_blocks if request.param == "in blocks" else {}):
+        yield
+
+
+def random_documents():
+    """CSV files with mixed line endings, and their cells under the headers a, b and c by the standard library."""
+    rng, documents, expected = random.Random(3), [], []
+    for _ in range(60):
+        header = rng.sample(["a", "b", "c", "other"], rng.randint(2, 4))
+        records = [rng.choices(HARD_TEXTS, k=rng.randint(1, 5)) for _ in range(rng.randrange(8))]
+        text = io.StringIO()
+        for record in [header, *records]:
+            quoting, ending = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\n", "\r\n", "\r\n\r\n"])
+            csv.writer(text, quoting=quoting, lineterminator=ending).writerow(record)
+        content = text.getvalue().removesuffix(rng.choice(["", ending]))
+        documents.append(rng.choice(["", "\n", BYTE_ORDER_MARK]) + content)
+        expected += [tuple(map(row.get, "abc")) for row in csv.DictReader(io.StringIO(content, newline=""))]
+    return documents, expected
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     rows = frame(spark, "text string, n long", [(text, n) for n, text in enumerate([*HARD_TEXTS, None])])
     write_csv(rows, str(tmp_path / "out"))
     assert tuples(read_csv(spark, str(tmp_path / "out"), rows.schema)) == tuples(rows)
+    assert tuples(read_written_csv(spark, str(tmp_path / "out"), rows.schema)) == tuples(rows)
     assert [text for text, _ in csv_records(tmp_path / "out")] == [*HARD_TEXTS, ""]
 
 
@@ -32,54 +60,65 @@ def test_columns_are_found_under_any_spelling(spark, tmp_path):
         read_csv(spark, str(path), columns, required=["city"])
 
 
-def test_files_with_different_headers_are_refused_or_read_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("employee_id,city\n1,Alby\n")
-    (tmp_path / "b.csv").write_text("City,Emp ID\nBree,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), text_columns("employee_id", "city")).collect()
-    assert tuples(read_mixed_csv(spark, str(tmp_path), ["employee_id", "city"])) == [("1", "Alby"), ("2", "Bree")]
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 30])
-def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path, whole_file_bytes):
+def test_every_file_is_read_by_its_own_header_and_line_endings(spark, tmp_path, any_split):
     contents = {
         "site 1.csv": f'{BYTE_ORDER_MARK}Emp ID,City\r\n1,Alby\r\n\r\n2,"B,""r""\nee"\r\n',
-        "site 2.csv": "\nCity,Badge,employee_id\nCove,red,3,surplus\nDale\n",
+        "site [2].csv": "\nCity,Badge,employee_id\nCove,red,3,surplus\nDale\n",
         "site 3.csv": "City,Badge,employee_id\nE,,4",
+        "mixed endings.csv": "Employee ID,City\r\n5,x\n6,y\n7,z\r\n",
+        "windows records.csv": 'Employee ID,City\n8,x\r\n9,"a\r\nb"\r\n',
+        "repeated header.csv": "Employee ID,City,Salary,City\nA,left,1,right\n",
+        "stray quote.csv": 'Employee ID,City\nB,5 "inch\nC,next\rD,"old\rMac"\r',
+        "never closed.csv": 'Employee ID,City\nE,"open\nF,after\n',
+        "header only.csv": "Employee ID,City\n",
         "empty.csv": "",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    records = read_mixed_csv(spark, str(tmp_path), ["employee_id", "city"], whole_file_bytes)
-    assert tuples(records) == [("1", "Alby"), ("2", 'B,"r"\nee'), ("3", "Cove"), ("4", "E"), (None, "Dale")]
+    paths = [str(tmp_path / name) for name in contents]
+    assert tuples(read_csv(spark, paths, text_columns("employee_id", "city"), ["city"], strict=False)) == [
+        *[("1", "Alby"), ("2", 'B,"r"\nee'), ("3", "Cove"), ("4", "E"), ("5", "x"), ("6", "y"), ("7", "z")],
+        *[("8", "x"), ("9", "a\r\nb"), ("A", "left"), ("B", '5 "inch'), ("C", "next"), ("D", "old\rMac")],
+        *[("E", '"open'), ("F", "after"), (None, "Dale")],
+    ]
+
+
+def test_one_large_file_is_read_and_typed_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,note\n" + "".join(f"{n},note {n}\n" for n in range(20_000)))
+    blocks = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, blocks):
+        rows = read_csv(spark, str(tmp_path), schema(n=LONG))
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n")).collect()
+    assert max(count for _, count, _ in per_task) < 12_000
+    assert sum(total for _, _, total in per_task) == sum(range(20_000))
 
 
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(SourceUnavailable):
         read_csv(spark, str(tmp_path / "absent.csv"), text_columns("a"))
-    with pytest.raises(SourceUnavailable):
-        read_mixed_csv(spark, str(tmp_path / "absent"), ["a"])
 
 
 def test_splitting_agrees_with_the_standard_library(spark):
-    rng, documents, expected = random.Random(3), [], []
-    for _ in range(60):
-        header = rng.sample(["a", "b", "c", "other"], rng.randint(2, 4))
-        records = [rng.choices(HARD_TEXTS, k=rng.randint(1, 5)) for _ in range(rng.randrange(8))]
-        text = io.StringIO()
-        quoting, ending = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), rng.choice(["\n", "\r\n", "\r\n\r\n"])
-        csv.writer(text, quoting=quoting, lineterminator=ending).writerows([header, *records])
-        content = text.getvalue().removesuffix(rng.choice(["", ending]))
-        documents.append((rng.choice(["", "\n", BYTE_ORDER_MARK]) + content,))
-        expected += [tuple(dict(zip(header, record)).get(name) for name in "abc") for record in records]
-    actual = split_records(frame(spark, "content string", documents), ["a", "b", "c"])
+    documents, expected = random_documents()
+    actual = split_records(frame(spark, "content string", list(zip(documents))), ["a", "b", "c"]).drop("record_no")
     assert sorted(tuples(actual), key=repr) == sorted(expected, key=repr)
 
 
+def test_reading_files_agrees_with_the_standard_library(spark, tmp_path, any_split):
+    documents, expected = random_documents()
+    for number, content in enumerate(documents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    actual = read_csv(spark, str(tmp_path), text_columns("a", "b", "c"), strict=False).fillna("")
+    assert tuples(actual) == sorted(tuple(cell or "" for cell in row) for row in expected)
+
+
 def test_odd_files_do_not_disturb_the_others(spark):
     long_cell = 'x""' * 50_000
     contents = ["", "a,b\n", "a,A,b\n1,2,3", 'a,b\n5 "inch,y\nnext,z', f'a,b\n"{long_cell}",long', 'b\n"never closed\n']
-    found = tuples(split_records(frame(spark, "content string", list(zip(contents))), ["a", "b"]))
+    found = tuples(split_records(frame(spark, "content string", list(zip(contents))), ["a", "b"]).drop("record_no"))
     assert found[:4] == [("1", "3"), ('5 "inch', "y"), ("next", "z"), ('x"' * 50_000, "long")]
 
 
@@ -91,6 +130,22 @@ def test_an_ordered_export_replaces_the_last_one(spark, tmp_path, any_scale):
     assert csv_records(exports.path("numbers")) == [[str(n)] for n in range(99, -1, -1)]
 
 
+def test_outside_readers_find_only_the_newest_rows_at_one_address(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS published")
+    exports, address = Exports(spark, str(tmp_path), "published"), tmp_path / Exports.address("numbers")
+
+    def seen_from_outside():
+        paths = [urlparse(line).path for line in address.read_text().splitlines()]
+        return duckdb.sql("FROM read_csv(?) ORDER BY id", params=[paths]).fetchall()
+
+    exports.write("numbers", spark.range(5))
+    exports.write("numbers", spark.range(10, 12))
+    with pytest.raises(Stopped), stopping_before_commit("numbers"):
+        exports.write("numbers", spark.range(20, 29))
+    assert seen_from_outside() == tuples(spark.table("published.numbers")) == [(10,), (11,)]
+    assert str(address.parent) not in exports.versions("numbers").unused()
+
+
 def test_a_missing_export_is_empty_but_a_broken_one_is_an_error(spark, tmp_path, caplog):
     exports = Exports(spark, str(tmp_path))
     empty = exports.read_or_empty("attrition_risk")
@@ -98,7 +153,7 @@ def test_a_missing_export_is_empty_but_a_broken_one_is_an_error(spark, tmp_path,
     assert "no attrition_risk export" in caplog.text
 
     (tmp_path / "attrition_risk.csv").write_text("Employee ID,Risk Score\nE1,not a number\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="does not fit"):
         exports.read_or_empty("attrition_risk").collect()
 
 

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import ConcurrentWrite, MissingColumns, SourceUnavailable
 from crewlens.schemas import LONG, TEXT, schema
-from crewlens.sources.scratch import CHECKPOINT_DIR, checkpoint, new_folder, shared_folder
+from crewlens.session import in_parallel
+from crewlens.sources.scratch import (
+    CHECKPOINT_DIR,
+    checkpoint,
+    new_folder,
+    released_afterwards,
+    scratch_table,
+    shared_folder,
+)
 from crewlens.sources.tables import Table, conform
 from crewlens.sources.versions import Batch
-from tests.helpers import tuples
+from tests.helpers import scratch_folders, tuples
 
 
 @pytest.fixture
@@ -59,6 +67,31 @@ def test_the_slower_of_two_overlapping_writes_is_refused(spark, numbers):
     assert numbers.read().count() == 1
 
 
+@pytest.mark.parametrize("begins_plain", [False, True])
+def test_rows_read_before_another_write_cannot_replace_it(spark, tmp_path, begins_plain):
+    numbers = Table(spark, str(tmp_path / "odd name 100%"), schema(id=LONG))
+    if begins_plain:
+        spark.range(2).write.parquet(numbers.path + ".parquet")
+    else:
+        numbers.replace(spark.range(2))
+    stale, version = numbers.read(), numbers.versions.version()
+    numbers.append(spark.range(5, 6))
+    with pytest.raises(ConcurrentWrite):
+        numbers.replace(stale.where("id > 0"))
+    with pytest.raises(ConcurrentWrite):
+        numbers.replace(checkpoint(stale), based_on=version)
+    assert tuples(numbers.read()) == [(0,), (1,), (5,)]
+
+
+def test_a_block_releases_its_own_scratch_and_no_other(spark):
+    earlier = checkpoint(spark.range(3))
+    before = scratch_folders(spark)
+    with released_afterwards(spark):
+        in_parallel(spark, {1: lambda: checkpoint(earlier), 2: lambda: scratch_table(earlier)})
+        assert len(scratch_folders(spark) - before) == 2
+    assert scratch_folders(spark) <= before and earlier.count() == 3
+
+
 def test_appending_to_a_plain_parquet_table_keeps_its_rows(spark, numbers):
     spark.range(2).write.parquet(numbers.path + ".parquet")
     numbers.append(spark.range(5, 6))
