@@ -4,87 +4,75 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewlens.errors import SourceUnavailable
-from crewlens.operators.ranking import last_per_key
-from crewlens.operators.skew import Lookup
 from crewlens.schemas import TABLES
 from crewlens.sources import files
-from crewlens.sources.tables import Store, Table
+from crewlens.sources.deliveries import require_in_files
+from crewlens.sources.scratch import released_afterwards
+from crewlens.sources.tables import Store, require_columns
 from crewlens.sources.versions import Batch
 
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A stream of ``rows`` and the folder that records how far one job has read it.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it ends once it has caught up.
+    ``parquet_path`` is where the rows come from if they land as Parquet files.
     """
 
     rows: DataFrame
     progress_dir: str
     interval: str | None = None
+    parquet_path: str | None = None
 
     @classmethod
     def of_table(
         cls, store: Store, name: str, progress_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> "Feed":
         """The Parquet files that land as or in ``NAME.parquet``, under that table's declared schema."""
-        if not files.exists(store.spark, f"{store.folder}/{name}.parquet"):
+        path = f"{store.folder}/{name}.parquet"
+        if not files.exists(store.spark, path):
             raise SourceUnavailable(f"There is no {name}.parquet in {store.folder}")
         # By default Spark passes over a file whose timestamp is a week older than the newest one's.
         reader = store.spark.readStream.schema(TABLES[name]).options(
             maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
         )
         # As a pattern the path may match a single file as well as a folder.
-        return cls(reader.parquet(f"{store.folder}/{{{name}.parquet}}"), progress_dir, interval)
+        return cls(reader.parquet(f"{store.folder}/{{{name}.parquet}}"), progress_dir, interval, path)
 
     def start(
-        self, apply: Callable[[DataFrame, Batch], None], rows: DataFrame | None = None, mode: str = "append"
+        self,
+        apply: Callable[[DataFrame, Batch], None],
+        rows: DataFrame | None = None,
+        mode: str = "append",
+        required: Sequence[str] = (),
     ) -> StreamingQuery:
         """Call ``apply`` for every micro-batch of the feed, or of ``rows`` derived from it.
 
-        Spark repeats the last batch after a stop. Writes that carry the given :class:`Batch` happen only once.
+        Spark repeats the last batch after a stop. Writes that carry the given :class:`Batch` happen only once, and a
+        batch's intermediate results are removed when it ends. A file that lacks a ``required`` text column keeps a
+        new job from starting, and stops a running one before its batch changes anything.
         """
+        spark, rows = self.rows.sparkSession, self.rows if rows is None else rows
+        require_columns(rows.columns, required, "The feed")
+        if required and self.parquet_path:
+            rows = rows.withColumn(_FILE, F.col("_metadata.file_path"))
+            if not files.exists(spark, self.progress_dir):
+                landed = spark.read.schema(self.rows.schema).parquet(self.parquet_path)
+                require_in_files(spark, landed.inputFiles(), required)
 
         def apply_named(batch_rows: DataFrame, number: int) -> None:
-            apply(batch_rows, Batch(self.progress_dir, number))
+            if _FILE in batch_rows.columns:
+                require_in_files(spark, [uri for (uri,) in batch_rows.select(_FILE).distinct().collect()], required)
+            with released_afterwards(spark):
+                apply(batch_rows.drop(_FILE), Batch(self.progress_dir, number))
 
-        writer = (self.rows if rows is None else rows).writeStream.outputMode(mode).foreachBatch(apply_named)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_named)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.progress_dir).trigger(**trigger).start()
-
-
-@dataclass(frozen=True)
-class LatestRows:
-    """A table that holds, for each employee, the row that is greatest by ``version``.
-
-    A merge only appends its rows, so it costs what the batch costs; reading picks the winners. After ``max_parts``
-    merges the superseded rows are compacted away.
-    """
-
-    table: Table
-    version: Sequence[str]
-    max_parts: int = 32
-
-    def merge(self, rows: DataFrame, batch: Batch) -> None:
-        """Add one batch of rows."""
-        if len(self.table.versions.parts()) < self.max_parts:
-            self.table.append(rows, batch=batch)
-        else:
-            self.table.replace(self.winners(self.table.read().unionByName(rows)), batch=batch)
-
-    def read(self, ids: Lookup | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """The current row of every employee, or only of those in ``ids``."""
-        rows = self.table.read_or_empty().select(*columns)
-        return self.winners(ids.join(rows, ["employee_id"], "left_semi") if ids else rows)
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The row that counts for each employee in ``rows``."""
-        return last_per_key(rows, ["employee_id"], *self.version)
-
-
-def touched_ids(rows: DataFrame) -> Lookup:
-    """The employees that a batch concerns. Stored tables are narrowed to these before anything is shuffled."""
-    return Lookup.measure(rows.select("employee_id").distinct())

@@ -17,7 +17,8 @@ from crewlens.schemas import EMPLOYEE_RECORD, LONG, MONEY_TOTAL, TEXT, TIME, sch
 from crewlens.sources.scratch import checkpoint
 from crewlens.sources.tables import Store, Table, conform, no_rows
 from crewlens.sources.versions import Batch
-from crewlens.streaming.batches import Feed, LatestRows, touched_ids
+from crewlens.streaming.batches import Feed
+from crewlens.streaming.history import LatestRows, Touched
 
 _TRACKED_EMPLOYEE = schema(EMPLOYEE_RECORD, exported_at=TIME, row_id=LONG)
 _COUNTED = ("employee_id", "department", "termdate", "salary", "exported_at", "row_id")
@@ -34,7 +35,7 @@ class LiveEmployees:
     def follow(self, uploads: Feed, stored: DataFrame) -> StreamingQuery:
         """Start from the ``stored`` employees, unless an earlier run did, and merge in the uploads as they come."""
         self._start_from(conform(stored, _TRACKED_EMPLOYEE), Batch("stored employees"))
-        return uploads.start(self._apply)
+        return uploads.start(self._apply, required=EMPLOYEE_RECORD.names)
 
     def employees(self) -> DataFrame:
         """Everyone's current record, with the upload that it came from as ``source_row_id``."""
@@ -71,7 +72,7 @@ class LiveHeadcount(LiveEmployees):
         self.figures.replace(_added_up(_contributions(stored, 1)), batch=batch)
 
     def _merge(self, records: DataFrame, batch: Batch) -> None:
-        before = checkpoint(self.people.read(touched_ids(records), _COUNTED))
+        before = checkpoint(self.people.read(Touched.by(records), _COUNTED))
         after = self.people.winners(before.unionByName(records.select(*_COUNTED)))
         # The figures go first: until the people are written, a repeated batch still finds them as they were.
         figures = _added_up(self.figures.read(), _contributions(before, -1), _contributions(after, 1))

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crewlens.functions.cells import read_cell
 from crewlens.operators import integrity
-from crewlens.operators.ratings import with_scores
+from crewlens.operators.ratings import REQUIRED_RATING_COLUMNS, with_scores
 from crewlens.operators.reviews import STATE_EXTRAS, history_states, updated_states, with_standing
 from crewlens.operators.skew import Lookup, salted_join
 from crewlens.reports.performance import department_year_scores, department_year_totals
 from crewlens.schemas import DATE, DOUBLE, INT, LONG, MONEY, REVIEW_STANDING, SCORE, TEXT, schema
-from crewlens.sources.scratch import checkpoint
+from crewlens.sources.scratch import measured_checkpoint
 from crewlens.sources.tables import Store, conform
 from crewlens.sources.versions import Batch
-from crewlens.streaming.batches import Feed, LatestRows, touched_ids
+from crewlens.streaming.batches import Feed
+from crewlens.streaming.history import EmployeeLog, LatestRows, Touched
 
 _REVIEW = schema(employee_id=TEXT, review_date=DATE, performance=TEXT)
 _STANDING = schema(schema(employee_id=TEXT), REVIEW_STANDING)
@@ -34,24 +36,31 @@ class ReviewIngest:
     REJECTIONS = ("missing_employee_id", "unknown_employee", "missing_review_date")
 
     def __init__(self, store: Store):
-        self.table = store.table("ingested_reviews", schema(_REVIEW, score=MONEY))
+        self.log = EmployeeLog(store.table("ingested_reviews", schema(_REVIEW, score=MONEY)), ["review_date"])
         self.quarantine = store.table("rejected_review_uploads")
 
     def follow(self, uploads: Feed, employees: DataFrame) -> StreamingQuery:
         """Take in the dated ratings of ``employees`` and quarantine the others."""
-        return uploads.start(partial(self._apply, employees))
+        return uploads.start(partial(self._apply, employees), required=REQUIRED_RATING_COLUMNS)
 
     def reviews(self) -> DataFrame:
         """The distinct reviews so far."""
-        return self.table.read_or_empty()
+        return self.log.read()
 
     def _apply(self, employees: DataFrame, cells: DataFrame, batch: Batch) -> None:
-        checked = checkpoint(integrity.check_ratings(cells, employees, self.REJECTIONS))
+        touched = Touched.by(cells.select(read_cell("employee_id")))
+        day = F.col("review_date")
+        checked = integrity.check_ratings(cells, touched.among(employees), self.REJECTIONS)
+        period = F.min(F.unix_date(day)).alias("first"), F.max(F.unix_date(day)).alias("last")
+        checked, days = measured_checkpoint(checked, *period)
         self.quarantine.append(integrity.rejected_ratings(checked), batch=batch)
-        accepted = checked.where(F.col("outcome") == "loaded").select(self.table.schema.names).distinct()
+        accepted = checked.where(F.col("outcome") == "loaded").select(self.log.table.schema.names).distinct()
+
+        in_period = day.between(*(F.date_from_unix_date(F.lit(days[end])) for end in ("first", "last")))
         same_day = ["employee_id", "review_date"]
-        seen = Lookup.measure(accepted.select(same_day).distinct()).join(self.reviews(), same_day, "left_semi")
-        self.table.append(accepted.subtract(seen), batch=batch)
+        nearby = self.reviews().where(touched.condition & in_period)
+        seen = Lookup.measure(accepted.select(same_day).distinct()).join(nearby, same_day, "left_semi")
+        self.log.merge(accepted.subtract(seen), batch)
 
 
 class LiveStanding:
@@ -62,7 +71,8 @@ class LiveStanding:
     """
 
     def __init__(self, store: Store):
-        self.history = store.table("review_history", schema(_REVIEW, score=SCORE, review_id=LONG, batch=LONG))
+        reviews = store.table("review_history", schema(_REVIEW, score=SCORE, review_id=LONG, batch=LONG))
+        self.history = EmployeeLog(reviews, ["review_date", "review_id"])
         self.standings = LatestRows(store.table("review_standing", _STORED_STANDING), ["batch"])
 
     def follow(self, ratings: Feed, employees: DataFrame) -> StreamingQuery:
@@ -76,15 +86,17 @@ class LiveStanding:
     def _apply(self, employees: DataFrame, ratings: DataFrame, batch: Batch) -> None:
         number = F.lit(batch.number).cast(LONG).alias("batch")
         reviews = ratings.select(*_REVIEW.names, "score", F.col("id").alias("review_id"), number)
-        self.history.append(salted_join(reviews, employees, ["employee_id"], "left_semi"), batch=batch)
+        touched = Touched.by(reviews)
+        self.history.merge(salted_join(reviews, touched.among(employees), ["employee_id"], "left_semi"), batch)
 
         scored = self.history.read().where(F.col("score").isNotNull())
         was_labels_only = scored.where(F.col("batch") < batch.number).isEmpty()
         labels_only = was_labels_only and scored.isEmpty()
         history = with_scores(self.history.read(), labels_only)
         if labels_only == was_labels_only:
+            history = history.where(touched.condition)
             added = history.where(F.col("batch") == batch.number)
-            states = updated_states(self.standings.read(touched_ids(added)), history, added)
+            states = updated_states(self.standings.read(touched), history, added)
         else:
             # The first numeric score changes what unknown labels count for in everyone's history.
             states = history_states(history)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crewlens.errors import SourceUnavailable
+from crewlens.errors import MissingColumns, SourceUnavailable
 from crewlens.ml import training
 from crewlens.ml.features import department_pay, with_features
 from crewlens.ml.model import ModelStore
@@ -17,14 +17,25 @@ from crewlens.operators import integrity
 from crewlens.queries import streams_sql
 from crewlens.queries.snapshot import Snapshot
 from crewlens.schemas import LONG, TEXT, schema
+from crewlens.sources.scratch import checkpoint, scratch_table
 from crewlens.sources.tables import Store
 from crewlens.sources.versions import Batch
-from crewlens.streaming.batches import Feed, LatestRows
+from crewlens.streaming.batches import Feed
 from crewlens.streaming.employees import LiveHeadcount, alert_below_market, score_uploads
+from crewlens.streaming.history import EmployeeLog, LatestRows, Touched
 from crewlens.streaming.reviews import LiveDepartmentScores, LiveStanding, ReviewIngest
 from crewlens.streaming.wages import LiveWageBands
 from tests.awkward_data import write_tables
-from tests.helpers import SMALL_FOREST, TODAY, assert_matches_sql, frame, stopping_before_commit, tuples
+from tests.helpers import (
+    SMALL_FOREST,
+    TODAY,
+    assert_matches_sql,
+    frame,
+    rows_scanned,
+    scratch_folders,
+    stopping_before_commit,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -130,3 +141,46 @@ def test_superseded_rows_are_compacted_away(spark, out):
     for number, version in enumerate([1, 5, 3]):
         latest.merge(frame(spark, "employee_id string, version long", [("a", version)]), Batch("feed", number))
     assert tuples(latest.read()) == tuples(latest.table.read()) == [("a", 5)]
+
+
+def test_a_small_batch_reads_a_fraction_of_a_large_log(spark, out):
+    log = EmployeeLog(out.table("log", schema(employee_id=TEXT, id=LONG)), ["id"])
+    log.merge(spark.range(400_000).selectExpr("concat('E', id % 50000) AS employee_id", "id"), Batch("feed"))
+    found = log.read(Touched.by(frame(spark, "employee_id string", [("E10",), ("E31234",), ("E9999",), (None,)])))
+    assert len(found.collect()) == 24
+    assert 24 <= rows_scanned(found) < 40_000
+
+
+def test_many_batches_leave_few_parts_and_no_scratch(spark, out, tmp_path):
+    people = spark.range(0, 20, 1, 20).selectExpr("string(id % 7) AS employee_id")
+    people.write.parquet(str(tmp_path / "employee_deletions.parquet"))
+    feed = Feed.of_table(Store(spark, str(tmp_path)), "employee_deletions", str(tmp_path / "progress"), 1)
+    log, parts = EmployeeLog(out.table("log", schema(employee_id=TEXT)), [], max_parts=4), []
+
+    def apply(rows, batch):
+        log.merge(scratch_table(checkpoint(rows.select("employee_id")))[0], batch)
+        parts.append(len(log.table.versions.parts()))
+
+    before = scratch_folders(spark)
+    feed.start(apply).awaitTermination()
+    assert (len(parts), max(parts)) == (20, 4) and scratch_folders(spark) <= before
+    assert tuples(log.read()) == tuples(people)
+
+
+def test_a_file_without_a_column_stops_the_stream_before_it_changes_anyone(spark, data, out, tmp_path):
+    landed, uploads = str(tmp_path / "employee_uploads.parquet"), data.read("employee_uploads")
+    store, job = Store(spark, str(tmp_path)), LiveHeadcount(out)
+
+    def follow(progress):
+        feed = Feed.of_table(store, "employee_uploads", str(tmp_path / progress))
+        job.follow(feed, data.employees).awaitTermination()
+
+    uploads.limit(3).write.parquet(landed)
+    follow("progress")
+    before = tuples(job.employees())
+    uploads.drop("salary").write.mode("append").parquet(landed)
+    with pytest.raises(StreamingQueryException, match="MissingColumns.*salary"):
+        follow("progress")
+    with pytest.raises(MissingColumns, match="salary"):
+        follow("another job")
+    assert tuples(job.employees()) == before
