@@ -18,15 +18,20 @@ from crewlens.operators.skew import Lookup
 BINS_PER_LOG_UNIT = 500
 
 
+def log_bin(amount: Column) -> Column:
+    """The bin of an amount. Bins follow the order of the amounts."""
+    amount = amount.cast("double")
+    return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BINS_PER_LOG_UNIT)
+
+
 def exact_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per non-null ``key`` with any value: ``value_count`` and one column per entry of ``fractions``.
 
     With the n non-null values ascending and numbered from 0, a percentile p is the value at position p * (n - 1),
     interpolated linearly between its neighbours. Decimal values give exact decimal results.
     """
-    amount = F.col(value).cast("double")
     binned = rows.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    binned = binned.withColumn("bin", F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BINS_PER_LOG_UNIT))
+    binned = binned.withColumn("bin", log_bin(F.col(value)))
     positions = {name: F.lit(Decimal(str(p))) * (F.col("value_count") - 1) for name, p in fractions.items()}
 
     histogram = binned.groupBy(key, "bin").count()

@@ -63,3 +63,32 @@ SELECT employee_id, employee_id NOT IN (SELECT employee_id FROM employees WHERE
 FROM ({UPSERT_EMPLOYEES}) WHERE termdate IS NULL"""
 
 EXPLAINED_EMPLOYEES = "SELECT employee_id, unnest([1, 2, 3]) AS factor_rank FROM employees WHERE termdate IS NULL"
+
+_LONG_FORM = " UNION ALL ".join(
+    [f"SELECT side, '{n}', CAST({n} AS DOUBLE), NULL, {n} IS NULL FROM sides" for n in _NUMBERS]
+    + [f"SELECT side, '{n}', NULL, coalesce({n}, 'Unknown'), {n} IS NULL FROM sides" for n in _CATEGORIES]
+)
+
+ATTRITION_FEATURE_DRIFT = statement(
+    f"upserted AS ({UPSERT_EMPLOYEES})",
+    _FEATURES,
+    _FEATURES.replace("features AS", "later AS").replace("FROM employees", "FROM upserted"),
+    "sides AS (SELECT 0 AS side, * FROM features UNION ALL SELECT 1, * FROM later)",
+    f"""counts AS (
+        SELECT feature, x, label, sum(1 - side) AS old, sum(side) AS new,
+            sum(if(gap, 1 - side, 0)) AS old_gaps, sum(if(gap, side, 0)) AS new_gaps
+        FROM ({_LONG_FORM}) cells(side, feature, x, label, gap) GROUP BY ALL)""",
+    """shares AS (
+        SELECT *, old / nullif(sum(old) OVER f, 0) - new / nullif(sum(new) OVER f, 0) AS difference,
+            if(x IS NULL, old = 0, x < min(x) FILTER (old > 0) OVER f OR x > max(x) FILTER (old > 0) OVER f) AS unseen
+        FROM counts WHERE x IS NOT NULL OR label IS NOT NULL WINDOW f AS (PARTITION BY feature))""",
+    """distances AS (
+        SELECT feature, if(count(x) > 0, max(abs(running)), sum(abs(difference)) / 2) AS distance,
+            CAST(sum(if(unseen, new, 0)) AS BIGINT) AS unseen_rows
+        FROM (SELECT *, sum(difference) OVER (PARTITION BY feature ORDER BY x) AS running FROM shares)
+        WHERE difference IS NOT NULL GROUP BY feature)""",
+    f"""SELECT feature, CAST(coalesce(sum(old_gaps), 0) AS BIGINT) AS nulls_before,
+        CAST(coalesce(sum(new_gaps), 0) AS BIGINT) AS nulls_after, distance, unseen_rows
+    FROM (SELECT unnest({[*_NUMBERS, *_CATEGORIES]}) AS feature)
+    LEFT JOIN counts USING (feature) LEFT JOIN distances USING (feature) GROUP BY ALL""",
+)

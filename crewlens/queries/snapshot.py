@@ -5,11 +5,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewlens.operators import pay
+from crewlens.operators import integrity, merges, pay
 from crewlens.operators.ratings import stored_reviews
 from crewlens.operators.reviews import review_standing, review_summary
 from crewlens.operators.workforce import active_scores
 from crewlens.plans.salary import banded_titles
+from crewlens.schemas import EMPLOYEE_RECORD
+from crewlens.sources.deliveries import require_cells
+from crewlens.sources.scratch import checkpoint
 from crewlens.sources.tables import Store
 
 RUN_DATE = "spark.crewlens.runDate"
@@ -29,6 +32,18 @@ class Snapshot:
         """The employees table."""
         return self.read("employees")
 
+    @cached_property
+    def valid_uploads(self) -> DataFrame:
+        """The uploaded employee records that meet the table's constraints, typed. They must be whole records."""
+        uploads = self.read("employee_uploads")
+        require_cells(uploads, EMPLOYEE_RECORD.names, "The employee upload")
+        return integrity.valid_records(integrity.check_employee_records(uploads))
+
+    @cached_property
+    def upserted_employees(self) -> DataFrame:
+        """The employees as they would be with the uploads merged in."""
+        return checkpoint(merges.upserted_employees(self.employees, self.valid_uploads, self.as_of))
+
     @cached_property
     def risk(self) -> DataFrame:
         """The stored risk scores."""
