@@ -17,6 +17,7 @@ from crewlens.sources.scratch import measured_checkpoint
 # While a forest grows, every row carries two counters per tree: some 250 MB at the upper limit.
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 100_000
+SMALL_SET_TASKS = 8
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -30,11 +31,13 @@ class TrainingSet:
 
     @classmethod
     def of(cls, points: DataFrame, size: int) -> "TrainingSet":
-        """Spread and sort ``size`` points by their contents, so that the same rows and seed give the same model."""
+        """Spread and sort ``size`` points by their contents and number alone.
+
+        MLlib samples per partition, so this is what makes the same rows and seed give the same model on any cluster.
+        """
         if not size:
             raise TooFewExamples("There are no rows to train on")
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(size / MAX_ROWS_PER_TASK, min(cores, size / MIN_ROWS_PER_TASK)))
+        tasks = math.ceil(max(size / MAX_ROWS_PER_TASK, min(SMALL_SET_TASKS, size / MIN_ROWS_PER_TASK)))
         laid_out = points.repartition(tasks, *points.columns).sortWithinPartitions(F.xxhash64(*points.columns))
         vectors = laid_out.select(
             F.col(LABEL).alias("label", metadata=_TWO_CLASSES), array_to_vector("features").alias("features")

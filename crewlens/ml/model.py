@@ -80,7 +80,8 @@ class AttritionModel:
         """The ``count`` features that raise each active employee's own score the most, one row each.
 
         A feature's ``contribution`` is how far the score would fall if the employee were typical in that respect
-        alone: at the median for a number, in the commonest group for a category.
+        alone: at the median for a number, in the commonest group for a category. Someone at low risk may have fewer
+        than ``count`` features with any; ``raises_score`` is false on the rows that only fill up their list.
         """
         columns, typical = self.encoder.columns, self.encoder.typical
         people = self._encode_and_spread(features.where(is_active())).select("employee_id", *columns.values())
@@ -95,13 +96,15 @@ class AttritionModel:
         )
         actual = F.col("scores")[0].probability
         names = F.create_map(*(F.lit(text) for name in columns for text in (name, display_name(name))))
+        contribution = round_half_even(actual - F.col("col.probability"), 4)
         return per_person.select("*", F.posexplode(F.slice("scores", 2, count))).select(
             "employee_id",
             round_half_even(actual, 4).alias("risk_score"),
             (F.col("pos") + 1).alias("factor_rank"),
             "col.feature",
             names[F.col("col.feature")].alias("display_name"),
-            round_half_even(actual - F.col("col.probability"), 4).alias("contribution"),
+            contribution.alias("contribution"),
+            (contribution > 0).alias("raises_score"),
         )
 
     def _encode_and_spread(self, features: DataFrame) -> DataFrame:

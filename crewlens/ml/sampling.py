@@ -24,6 +24,15 @@ def with_holdout_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: in
     return shuffled.rows.withColumn("split", F.when(held_out, "test").otherwise("train")).drop("_draw")
 
 
+def stratified_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """``size`` rows in which leavers have their share of the whole, to the nearest row; all if there are no more."""
+    # Another order than that of the hold-out split, so that the two choices are independent.
+    shuffled = _shuffled_classes(rows, ~seed)
+    leavers = round(shuffled.group_sizes.get(1, 0) * size / max(shuffled.count, size))
+    quota = F.when(F.col(LABEL) == 1, leavers).otherwise(size - leavers)
+    return shuffled.rows.where(F.col("_draw") <= quota).drop("_draw")
+
+
 def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1. Within each class the folds differ in size by at most one row."""
     shuffled = _shuffled_classes(rows, seed).rows

@@ -38,11 +38,13 @@ def holdout(features: DataFrame, inputs: FeatureSet = FeatureSet()) -> DataFrame
     return sampling.with_holdout_split(features.select("employee_id", LABEL, *inputs.names))
 
 
-def fit(rows: DataFrame, learner: Learner = Forest(), inputs: FeatureSet = FeatureSet()) -> AttritionModel:
-    """Fit the preprocessing and one classifier on all of ``rows``."""
+def fit(
+    rows: DataFrame, learner: Learner = Forest(), inputs: FeatureSet = FeatureSet(), size: int | None = None
+) -> AttritionModel:
+    """Fit the preprocessing and one classifier on all of ``rows``. A known ``size`` saves counting them."""
     encoder = Encoder.fit(rows, inputs)
     points = encoder.as_points(rows, "employee_id", LABEL)
-    return _fit_behind(encoder, learner, TrainingSet.of(points, rows.count()))
+    return _fit_behind(encoder, learner, TrainingSet.of(points, size or rows.count()))
 
 
 def train(
@@ -51,8 +53,8 @@ def train(
     """The model that :func:`select_model` would choose. A lone candidate needs no contest and is fitted only once."""
     if len(candidates) > 1:
         return select_model(features, candidates, inputs).model
-    training, test, _ = _checked_split(features, inputs)
-    model = fit(training, candidates[0], inputs)
+    training, test, counts = _checked_split(features, inputs)
+    model = fit(training, candidates[0], inputs, sum(counts))
     return replace(model, auc=_aucs(_test_outcomes({model.name: model}, test))[model.name])
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import fractional_years
-from crewlens.functions.labels import RISK_TIERS, RiskThresholds, label_counts
-from crewlens.ml import training
+from crewlens.functions.labels import HQ_STATE, RISK_TIERS, RiskThresholds, label_counts
+from crewlens.ml import sampling, training
 from crewlens.ml.features import LABEL, FeatureSet, with_features
 from crewlens.ml.learners import Boosting, Forest, Learner
 from crewlens.ml.model import AttritionModel, ModelStore
@@ -25,17 +25,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """When and how the scheduled task trains. Add ``Boosting()`` to the candidates to let it compete."""
+    """When and how the scheduled task trains. Add ``Boosting()`` to the candidates to let it compete.
+
+    With ``max_fit_rows``, a larger workforce is trained and tested on a stratified sample of that size. Everyone is
+    still scored.
+    """
 
     retrain: bool = False
     candidates: tuple[Learner, ...] = (Forest(),)
     inputs: FeatureSet = FeatureSet()
     thresholds: RiskThresholds = RiskThresholds()
+    max_fit_rows: int | None = None
 
 
-def build_features(employees: DataFrame, as_of: date) -> DataFrame:
+def build_features(employees: DataFrame, as_of: date, hq_state: str = HQ_STATE) -> DataFrame:
     """Compute every employee's label and features once, and log their number and the attrition rate."""
-    features = with_features(employees.select(EMPLOYEE_RECORD.names), as_of)
+    features = with_features(employees.select(EMPLOYEE_RECORD.names), as_of, hq_state=hq_state)
     features, figures = scratch_table(features, F.avg(LABEL).alias("attrition_rate"))
     log.info("Attrition features: %s", figures)
     return features
@@ -59,23 +64,32 @@ def select_and_save(
 def current_model(features: DataFrame, models: ModelStore, settings: ModelSettings = ModelSettings()) -> AttritionModel:
     """The saved model, as loaded from storage. It is trained first if there is none or retraining is asked for."""
     if settings.retrain or not models.has_model():
-        models.save(training.train(features, settings.candidates, settings.inputs))
+        examples = sampling.stratified_sample(features, settings.max_fit_rows) if settings.max_fit_rows else features
+        models.save(training.train(examples, settings.candidates, settings.inputs))
     return models.load()
 
 
 def score_workforce(
-    employees: DataFrame, models: ModelStore, as_of: date, settings: ModelSettings = ModelSettings()
+    employees: DataFrame,
+    models: ModelStore,
+    as_of: date,
+    settings: ModelSettings = ModelSettings(),
+    hq_state: str = HQ_STATE,
 ) -> DataFrame:
     """Score the active employees with the :func:`current_model`."""
-    features = build_features(employees, as_of)
+    features = build_features(employees, as_of, hq_state)
     return _scores(current_model(features, models, settings), features, settings.thresholds)
 
 
 def rescore(
-    employees: DataFrame, models: ModelStore, as_of: date, thresholds: RiskThresholds = RiskThresholds()
+    employees: DataFrame,
+    models: ModelStore,
+    as_of: date,
+    thresholds: RiskThresholds = RiskThresholds(),
+    hq_state: str = HQ_STATE,
 ) -> DataFrame:
     """Score the active employees with the saved model. This never trains: without a model it is an error."""
-    return _scores(models.load(), with_features(employees, as_of), thresholds)
+    return _scores(models.load(), with_features(employees, as_of, hq_state=hq_state), thresholds)
 
 
 def score_changes(scores: DataFrame, previous: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The attrition model, from its features to its scores."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.labels import location
 from crewlens.ml import sampling, training
+from crewlens.ml.drift import feature_drift
 from crewlens.ml.encoding import Encoder
-from crewlens.ml.features import LABEL, FeatureSet, label
+from crewlens.ml.features import LABEL, FeatureSet, label, with_features
 from crewlens.ml.learners import Boosting, Forest
 from crewlens.ml.model import AttritionModel, ModelStore
-from crewlens.operators import integrity, merges
+from crewlens.operators import integrity
 from crewlens.operators.neighbours import nearest_neighbours
 from crewlens.plans import attrition
 from crewlens.queries.snapshot import Snapshot
@@ -19,6 +21,8 @@ from crewlens.sources.exports import Exports
 from crewlens.sources.scratch import checkpoint, new_folder
 from crewlens.sources.tables import Store
 
+log = logging.getLogger(__name__)
+
 APPROXIMATE_REACH = 0.5
 
 
@@ -32,11 +36,13 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_holdout_split(Snapshot(spark, data_dir).employees.select("employee_id", label()))
 
 
-def attrition_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def attrition_feature_matrix(spark: SparkSession, data_dir: str, encoder_dir: str | None = None) -> DataFrame:
     """Fit the preprocessing on all employees, save it, and return their filled, standardised and coded features."""
     features = _features(spark, data_dir)
     encoder = Encoder.fit(features)
-    encoder.save(new_folder(spark, "encoder"))
+    encoder_dir = encoder_dir or new_folder(spark, "encoder")
+    encoder.save(encoder_dir)
+    log.info("Saved the fitted preprocessing to %s", encoder_dir)
     return encoder.encode(features).select("employee_id", LABEL, *encoder.columns.values())
 
 
@@ -87,9 +93,13 @@ def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored workforce, then score it again with the uploads merged in, by the same saved model."""
     data, models = Snapshot(spark, data_dir), ModelStore.scratch(spark)
     first = attrition.score_workforce(data.employees, models, data.as_of)
-    records = integrity.valid_records(integrity.check_employee_records(data.read("employee_uploads")))
-    changed = checkpoint(merges.upserted_employees(data.employees, records, data.as_of))
-    return attrition.score_changes(attrition.rescore(changed, models, data.as_of), first)
+    return attrition.score_changes(attrition.rescore(data.upserted_employees, models, data.as_of), first)
+
+
+def attrition_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pending uploads move each feature from what the model was trained on, to tell when to retrain."""
+    data = Snapshot(spark, data_dir)
+    return feature_drift(*(with_features(rows, data.as_of) for rows in (data.employees, data.upserted_employees)))
 
 
 def forest_attrition_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +128,14 @@ def leak_free_attrition_forecast(spark: SparkSession, data_dir: str, inputs: Fea
     return training.backtest(data.employees, _years_before(data.as_of, 2), _years_before(data.as_of, 1), inputs=inputs)
 
 
-def individual_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three features that raise each active employee's own risk score the most, and by how much."""
+def individual_risk_factors(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The three features that raise each active employee's own risk score the most, and by how much.
+
+    They explain the model in ``model_dir``, whose scores the export shows. It is trained only if none is saved there.
+    """
     features = _features(spark, data_dir)
-    return _fit_on_training_split(features).explain(features)
+    models = ModelStore(spark, model_dir) if model_dir else ModelStore.scratch(spark)
+    return attrition.current_model(features, models).explain(features)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ Hold-out accuracy is checked with the default forest. Tests of the mechanics aro
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crewlens.errors import SourceUnavailable, TooFewExamples
-from crewlens.ml import training
+from crewlens.ml import sampling, training
 from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import LABEL, FeatureSet, staff_at
 from crewlens.ml.learners import Boosting, Forest
@@ -121,6 +122,53 @@ def test_own_risk_factors_agree_with_changing_one_feature_at_a_time(model, featu
         assert own.contribution[own.feature == "salary"].item() == pytest.approx(actual[who] - changed[who], abs=1e-4)
 
 
+def test_the_saved_model_is_explained_and_idle_factors_are_marked(spark, sample_dir, model, models, features):
+    factors = queries.individual_risk_factors(spark, sample_dir, models.versions.path.rpartition("/")[0]).toPandas()
+    shown = factors[factors.factor_rank == 1]
+    exported = model.score(features).select("employee_id", "risk_score")
+    assert sorted(zip(shown.employee_id, shown.risk_score)) == tuples(exported)
+    assert (factors.raises_score == (factors.contribution > 0)).all() and not factors.raises_score.all()
+
+
+def test_scores_do_not_depend_on_the_size_of_the_cluster(spark, features, monkeypatch):
+    def scores_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return tuples(training.holdout_predictions(features.repartition(cores), SMALL_FOREST))
+
+    assert scores_on(1) == scores_on(5)
+
+
+def test_a_bound_on_the_fitted_rows_keeps_the_class_shares_and_scores_everyone(spark, employees, features):
+    settings = attrition.ModelSettings(candidates=(SMALL_FOREST,), max_fit_rows=1000)
+    with patch.object(training, "train", wraps=training.train) as train:
+        scores = attrition.score_workforce(employees, ModelStore.scratch(spark), TODAY, settings)
+    stayers, leavers = sampling.class_counts(features)
+    share = round(1000 * leavers / (stayers + leavers))
+    assert sampling.class_counts(train.call_args.args[0]) == (1000 - share, share)
+    assert scores.count() == stayers
+    assert sampling.class_counts(sampling.stratified_sample(features, 10**9)) == (stayers, leavers)
+
+
+def test_the_split_query_holds_out_a_fifth_of_each_class(spark, sample_dir, features):
+    split = queries.stratified_holdout_split(spark, sample_dir)
+    assert tuples(split.select("employee_id", LABEL)) == tuples(features.select("employee_id", LABEL))
+    held_out = sampling.class_counts(split.where("split = 'test'"))
+    assert held_out == tuple(round(count / 5) for count in sampling.class_counts(features))
+
+
+def test_the_feature_matrix_can_be_rebuilt_from_its_saved_preprocessing(spark, sample_dir, features, tmp_path):
+    matrix = queries.attrition_feature_matrix(spark, sample_dir, str(tmp_path / "encoder"))
+    again = Encoder.load(spark, str(tmp_path / "encoder")).encode(features)
+    assert tuples(again.select(matrix.columns)) == tuples(matrix)
+
+
+def test_the_full_size_forest_queries(spark, sample_dir):
+    held_out = queries.forest_attrition_scores(spark, sample_dir).where("split = 'test'")
+    assert auc_by_pairs(tuples(held_out.select(LABEL, "probability"))) >= 0.85
+    top = queries.attrition_feature_importances(spark, sample_dir).where("is_top_factor").select("feature")
+    assert ("length_of_hire",) in tuples(top) and ("gender",) not in tuples(top)
+
+
 def test_the_better_candidate_is_refitted_and_saved(spark, employees):
     models, exports = ModelStore.scratch(spark), Exports.scratch(spark)
     candidates = Forest(trees=2, depth=1), Boosting(trees=8, learning_rate=0.3)
