@@ -30,6 +30,10 @@ class RiskThresholds:
     high: float = 0.65
     medium: float = 0.35
 
+    def __post_init__(self) -> None:
+        if self.medium > self.high:
+            raise ValueError("Medium risk cannot begin above high risk")
+
 
 def is_active() -> Column:
     """Whether an employee has no ``termdate``. One in the future already makes them a leaver."""

@@ -53,18 +53,53 @@ class TrendRules:
     low_score: float = 2
     low_reviews_at_risk: int = 2
 
+    def __post_init__(self) -> None:
+        if self.window < 2 or self.tolerance < 0:
+            raise ValueError("A trend needs a window of at least two reviews and a slope cut that is not negative")
+
     @property
     def memory(self) -> int:
         """The number of latest scores that the rules look at."""
         return max(self.window, self.low_reviews_at_risk, 2)
 
 
-def review_trends(reviews: DataFrame, employees: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Each review with its employee's details and ``yoy_delta``, the change since their previous review."""
-    progress = _progress(reviews, employees.select(*EMPLOYEE_DETAILS), keep_unknown, TrendRules())
+def review_progress(
+    reviews: DataFrame, employees: DataFrame, keep_unknown: bool = False, rules: TrendRules = TrendRules()
+) -> DataFrame:
+    """Each review with its employee's details and its place in their history: the one sort behind both exports."""
+    return _progress(reviews, employees.select(*EMPLOYEE_DETAILS), keep_unknown, rules)
+
+
+def trends_of(progress: DataFrame) -> DataFrame:
+    """The rows of :func:`review_progress` with ``yoy_delta``, the change since the employee's previous review."""
     delta = F.when(F.col("employee_id").isNotNull(), _change(F.col("score"), F.col("score_1_before")))
     trends = progress.withColumns({"review_year": F.year("review_date"), "yoy_delta": delta})
-    return trends.select(*{"review_id", "line"}.intersection(reviews.columns), *EXPORTS["performance_trends"].names)
+    return trends.select(*{"review_id", "line"}.intersection(progress.columns), *EXPORTS["performance_trends"].names)
+
+
+def summary_of(progress: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:
+    """The rows of :func:`review_summary`, aggregated from a :func:`review_progress` under the same rules.
+
+    If an id has several employee records, each review appears once per record, and the greatest gives the details.
+    """
+    scores = F.array("score", *(f"score_{back}_before" for back in range(1, rules.memory)))
+    latest = F.struct(
+        F.col("review_number").alias("review_count"),
+        *EMPLOYEE_DETAILS[1:],
+        F.col("performance").alias("latest_performance"),
+        "last_miss",
+        scores.alias("recent"),
+    )
+    per_id = progress.dropna(subset=["employee_id"]).groupBy("employee_id").agg(*_totals(), F.max(latest).alias("last"))
+    records = F.col("review_count") / F.col("last.review_count")
+    states = per_id.withColumns({name: F.col(name) / records for name in ("scored", "hundredths")})
+    standing = with_standing(states.drop("review_count").select("*", "last.*"), rules)
+    return standing.select(EXPORTS["performance_summary"].names)
+
+
+def review_trends(reviews: DataFrame, employees: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Each review with its employee's details and the change since their previous review."""
+    return trends_of(review_progress(reviews, employees, keep_unknown))
 
 
 def status_history(reviews: DataFrame, employees: DataFrame, rules: TrendRules = TrendRules()) -> DataFrame:

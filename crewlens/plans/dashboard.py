@@ -17,7 +17,7 @@ from crewlens.reports import headcount, pay, performance, risk
 from crewlens.schemas import LONG, TEXT, schema
 from crewlens.session import in_parallel
 from crewlens.sources.exports import Exports
-from crewlens.sources.scratch import literal_table, measured_checkpoint
+from crewlens.sources.scratch import checkpoint, literal_table, measured_checkpoint
 from crewlens.sources.tables import Written
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ class Dashboard:
         row_counts = {name: figures["rows"] for name, (_, figures) in parsed.items()}
         log.info("Dashboard inputs: %s", row_counts)
         live, *others = (rows for rows, _ in parsed.values())
-        return cls(live.distinct(), *others, row_counts)
+        return cls(checkpoint(live.distinct()), *others, row_counts)
 
     def kpis(self) -> DataFrame:
         """One row with every tile. Empty inputs give zeros."""

@@ -60,3 +60,19 @@ DASHBOARD_WITH_MISSING_EXPORTS = statement(
     UNION ALL SELECT 'performance_summary', true, count(*), count(*) FILTER (trend_direction = 'Declining')
     FROM standing""",
 )
+
+TUNED_LOCATIONS_AND_TRENDS = statement(
+    REVIEWS,
+    """last_five AS (
+        SELECT employee_id, review_number AS x, score AS y FROM history
+        QUALIFY review_number > max(review_number) OVER (PARTITION BY employee_id) - 5)""",
+    """fits AS (
+        SELECT employee_id, greatest(count(*) * sum(x * x) - sum(x) * sum(x), 1) AS spread,
+            CASE WHEN count(*) = 1 THEN 0 WHEN count(y) = count(*) THEN count(*) * sum(x * y) - sum(x) * sum(y) END
+                AS rise
+        FROM last_five GROUP BY employee_id)""",
+    """SELECT employee_id, if(state = 'Theninia', 'HQ', 'Branch') AS location, rise / spread AS trend_slope,
+        CASE WHEN 10 * rise > spread THEN 'Improving' WHEN 10 * rise < -spread THEN 'Declining'
+            WHEN spread IS NOT NULL THEN 'Stable' END AS trend_direction
+    FROM employees LEFT JOIN fits USING (employee_id)""",
+)

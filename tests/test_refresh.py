@@ -1,20 +1,34 @@
 """The scheduled refresh and the dashboard."""
 
+from bisect import bisect
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewlens.errors import SourceUnavailable, TooFewExamples
+from crewlens.ml import training
 from crewlens.ml.model import ModelStore
-from crewlens.plans import loads, refresh
+from crewlens.plans import attrition, live, loads, performance, refresh
 from crewlens.plans.attrition import ModelSettings
 from crewlens.plans.dashboard import Dashboard
-from crewlens.queries import pay_sql, performance_sql, refresh_sql, workforce_sql
+from crewlens.queries import loads_sql, pay_sql, performance_sql, refresh_sql, workforce_sql
+from crewlens.queries import refresh as queries
 from crewlens.sources.database import Database
 from crewlens.sources.exports import Exports
 from crewlens.sources.tables import Store
 from tests.awkward_data import awkward_tables
-from tests.helpers import SMALL_FOREST, TODAY, assert_matches_sql, csv_records, stopping_before_commit, tuples
+from tests.helpers import (
+    SMALL_FOREST,
+    TODAY,
+    assert_matches_sql,
+    csv_records,
+    run_sql,
+    scratch_folders,
+    stopping_before_commit,
+    tuples,
+)
 
 
 def settings_for(spark, data_dir, folder):
@@ -118,3 +132,59 @@ def test_failures_are_reported_and_nothing_is_made_up(spark, empty_dir, tmp_path
     assert Exports(spark, settings.export_dir).path("performance_trends") is None
     with pytest.raises(ValueError, match="payroll"):
         refresh.refresh(spark, settings, ["payroll"])
+
+
+def test_a_refresh_sorts_each_history_once_and_leaves_no_scratch(spark, awkward_dir, tmp_path, monkeypatch):
+    computed, progress = spark.sparkContext.accumulator(0), performance.review_progress
+    counted = F.udf(lambda: computed.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(performance, "review_progress", lambda *arguments: progress(*arguments).where(counted()))
+    monkeypatch.delattr(live, "exported_employees")
+    before = scratch_folders(spark)
+    _, outcome = refresh.refresh(spark, settings_for(spark, awkward_dir, tmp_path), ["live", "performance"])
+    assert computed.value == outcome.row_counts["performance_trends"] > 0
+    assert scratch_folders(spark) <= before
+
+
+def test_a_task_run_alone_takes_its_employees_from_the_last_live_export(spark, refreshed, awkward_dir):
+    without_employees = Store(spark, awkward_dir).working_copy("performance_ratings")
+    refresh.raise_failures(refresh.refresh(spark, replace(refreshed, stored=without_employees), ["performance"]))
+    summary = Exports(spark, refreshed.export_dir).read_at_address("performance_summary")
+    assert_matches_sql(summary, awkward_dir, performance_sql.PERFORMANCE_SUMMARY_EXPORT)
+
+
+def test_tuned_settings_reach_every_export_and_the_model(spark, awkward_dir):
+    with patch.object(attrition, "with_features", wraps=attrition.with_features) as features:
+        rows = queries.tuned_refresh(spark, awkward_dir)
+    assert [call.kwargs["hq_state"] for call in features.call_args_list] == ["Theninia"]
+    assert_matches_sql(rows.drop("risk_score", "risk_label"), awkward_dir, refresh_sql.TUNED_LOCATIONS_AND_TRENDS)
+    scored = rows.dropna(subset=["risk_score"]).collect()
+    assert len(scored) == Store(spark, awkward_dir).read("employees").where("termdate is null").count()
+    assert all(row.risk_label == ["Low", "Medium", "High"][bisect([0.2, 0.5], row.risk_score)] for row in scored)
+
+
+def test_changes_between_two_refreshes_show_at_the_same_addresses(spark, awkward_dir):
+    with patch.object(training, "train", wraps=training.train) as train:
+        rows = queries.refresh_after_changes(spark, awkward_dir).collect()
+    first, second = ({row.export_name: row for row in rows if row.run_no == run} for run in (1, 2))
+    assert train.call_count == 1 and len({row.address for row in rows}) == len(first) == len(second) == 6
+    for name, _, _, row_count, employee_count in tuples(run_sql(awkward_dir, refresh_sql.FULL_REFRESH)):
+        assert (first[name].row_count, first[name].employee_count) == (row_count, employee_count)
+        assert second[name].address == first[name].address
+        assert second[name].deletion_rows == (None if name == "salary_benchmark" else 0)
+    assert first["hr_live_export"].deletion_rows > 0 and first["performance_trends"].salary_total is None
+    staying = f"FROM ({loads_sql.UPSERT_EMPLOYEES}) ANTI JOIN employee_deletions USING (employee_id)"
+    active = run_sql(awkward_dir, f"SELECT count(*), sum(salary) {staying} WHERE termdate IS NULL")
+    assert [(second["attrition_risk"].row_count, second["attrition_risk"].salary_total)] == tuples(active)
+
+
+def test_the_refreshed_live_export_agrees_with_the_scores_and_bands_beside_it(spark, awkward_dir, monkeypatch):
+    exports = Exports.scratch(spark)
+    monkeypatch.setattr(Exports, "scratch", lambda _: exports)
+    shown = queries.refreshed_workforce_export(spark, awkward_dir)
+    assert tuples(shown) == tuples(exports.read("hr_live_export"))
+    score = F.col("attrition_risk_score").cast("double")
+    scores = shown.where("termdate is null").select("employee_id", score, "attrition_risk_label").distinct()
+    assert tuples(scores) == tuples(exports.read("attrition_risk").select("employee_id", "risk_score", "risk_label"))
+    mids = shown.select(F.lower("job_title"), F.col("market_salary_mid").cast("double")).dropna()
+    bands = exports.read("salary_benchmark").select(F.lower("job_title"), "benchmark_mid")
+    assert set() < set(tuples(mids)) <= set(tuples(bands))
