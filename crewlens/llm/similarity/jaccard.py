@@ -22,8 +22,8 @@ from crewlens.llm.similarity.cells import Points
 from crewlens.llm.similarity.components import connected_components
 from crewlens.llm.similarity.metric_join import copy_classes, join_within_regions, label_members
 from crewlens.llm.workers import map_texts
-from crewlens.operators.skew import Lookup, salted_join
-from crewlens.sources.scratch import scratch_table
+from crewlens.operators.skew import Lookup, salted_join, table_bytes
+from crewlens.sources.scratch import measured_checkpoint, scratch_table
 
 _HASHES = pa.list_(pa.int64())
 _PROFILE = pa.struct({"key": pa.binary(), "n_shingles": pa.int64(), "lowest": _HASHES, "may_be_unique": pa.int64()})
@@ -118,9 +118,22 @@ def jaccard_components(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of its component or is null."""
-    later = jaccard_components(docs, rule).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return Lookup.measure(later).join(packed(docs, doc_id=F.col("doc_id")), ["doc_id"], "anti").select("row.*")
+    """One row of each component, that of its smallest id, with all its columns. Rows that link with nothing stay.
+
+    If several linked rows carry that id, as repeated rows do, the one with the lowest hash of its text stays.
+    """
+    per_id = jaccard_components(docs, rule).where(F.col("n_links") > 0).groupBy("doc_id", "component_id").count()
+    is_first = F.col("doc_id") == F.col("component_id")
+    affected = per_id.where(~is_first | (F.col("count") > 1)).select("doc_id", is_first.alias("is_first"))
+    measures = table_bytes(affected.schema).alias("bytes"), F.count_if("is_first").alias("repeated")
+    affected, figures = measured_checkpoint(affected, *measures)
+
+    rows = packed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
+    rows = Lookup(affected, figures["bytes"]).join(rows, ["doc_id"])
+    kept = rows.where(F.col("is_first").isNull()).select("row")
+    if figures["repeated"]:
+        kept = kept.union(rows.where("is_first").groupBy("doc_id").agg(F.min_by("row", "text_hash")).drop("doc_id"))
+    return kept.select("row.*")
 
 
 def _profile(rule: JaccardRule, text: bytes) -> dict:
