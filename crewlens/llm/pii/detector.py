@@ -85,7 +85,7 @@ class Detector:
 
         A span has ``kind``, ``start`` and ``end`` (code points from 0, the end exclusive), its ``score``, and whether
         it is ``strict``. All well-formed strict matches stay, even where they overlap. A loose candidate is added if
-        it reaches the threshold of its kind and lies within no strict span.
+        it reaches the threshold of its kind and lies within no other span; of equal spans the likeliest stays.
         """
 
         def threshold(span: Column) -> Column:
@@ -101,8 +101,7 @@ class Detector:
             )
             return F.concat(strict, F.filter(loose, lambda span: span["score"] >= threshold(span)))
 
-        strict_first = _sorted(let(F.coalesce(text, F.lit("")), both), lambda span: ~span["strict"])
-        added = let(strict_first, _without_covered)
+        added = let(_sorted(let(F.coalesce(text, F.lit("")), both), _precedence), _without_covered)
         return _sorted(added, lambda span: F.array_position(F.lit(list(KINDS)), span["kind"]))
 
     def redact(self, text: Column) -> Column:
@@ -157,12 +156,15 @@ def _sorted(spans: Column, tie_break: Callable[[Column], Column]) -> Column:
     return F.sort_array(keyed)["span"]
 
 
+def _precedence(span: Column) -> Column:
+    return F.struct(~span["strict"], -span["end"], -span["score"])
+
+
 def _without_covered(spans: Column) -> Column:
-    strict_ends = F.transform(spans, lambda span: F.when(span["strict"], span["end"]).otherwise(0))
-    return let(
-        let(strict_ends, lambda ends: running(ends, F.greatest)),
-        lambda reach: F.filter(spans, lambda span, place: span["strict"] | (span["end"] > reach[place])),
-    )
+    def uncovered(reach: Column) -> Column:
+        return F.filter(spans, lambda span, at: span["strict"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+
+    return let(let(spans["end"], lambda ends: running(ends, F.greatest)), uncovered)
 
 
 def _overlap(left: Column, right: Column) -> Column:
