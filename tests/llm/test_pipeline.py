@@ -11,7 +11,7 @@ from tests.helpers import frame, tuples
 from tests.llm.corpus import edited, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-JUNK, COPIES, PRIVATE, WORDLESS = range(0, 200, 10), (200, 201), 202, (203, 204)
+JUNK, COPIES, PRIVATE, WORDLESS = range(0, 200, 10), (3, 200, 201), 202, (203, 204)
 
 
 @pytest.fixture(scope="module")

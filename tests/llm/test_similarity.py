@@ -62,6 +62,13 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert tuples(jaccard_components(documents(spark, texts))) == [(0, 10, 0, 1), (1, 8, 0, 1), (2, 7, 2, 0)]
 
 
+def test_rows_that_share_an_id_join_their_components(spark):
+    one, other = prose(1, 200), prose(2, 200)
+    rows = [(1, edited(one, 1, 1)), (5, one), (5, one), (5, other), (9, edited(other, 1, 1))]
+    found = jaccard_components(frame(spark, "doc_id long, text string", rows)).drop("n_shingles")
+    assert tuples(found) == [(1, 1, 2), (5, 1, 1), (5, 1, 2), (5, 1, 2), (9, 1, 1)]
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     start = prose(1, 100_000)
     texts = [f"{start} {prose(2, 50_000)}", f"{start} {prose(3, 50_000)}"]
@@ -76,7 +83,7 @@ def test_dropping_keeps_one_id_per_group_with_all_columns(spark, any_scale):
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept, docs.where("doc_id IS NULL OR doc_id IN (-4, 5, 7, 8)"))
+    assert_same_rows(kept, docs.where("doc_id IS NULL OR doc_id IN (-4, 5, 7, 8)").distinct())
 
 
 @pytest.mark.parametrize("threshold, capacity", [(0.9, 4096), (0.9, 16), (0.995, 4)])
