@@ -12,7 +12,7 @@ from crewlens.llm.queries import read_table, standard_detector, standard_mix
 from crewlens.llm.similarity.jaccard import drop_near_duplicates
 from crewlens.llm.tokens import bpe
 from crewlens.llm.tokens.vocabulary import Vocabulary
-from crewlens.sources.scratch import scratch_table
+from crewlens.sources.scratch import new_folder, released_afterwards
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, _ = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with released_afterwards(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
