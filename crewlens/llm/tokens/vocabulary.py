@@ -2,15 +2,16 @@
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from crewlens.llm.workers import utf8
@@ -36,6 +37,11 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Under those steps a word always ends between a letter and a punctuation mark, and the case of A-Z matters only
+# before a character that might combine with the letter (U+0300 and above).
+_MARK_AFTER_LETTER = re.compile(rb"[!-/:-@](?<=[a-z].)")
+_COMBINING_AFTER_CAPITAL = re.compile(rb"[\xcc-\xff](?<=[A-Z].)")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -76,30 +82,40 @@ class TextEncoder:
     def __init__(self, vocabulary: Vocabulary, encode: Encode, cache_bytes: int = CACHE_BYTES):
         self._encode = encode
         self._by_word = vocabulary.encodes_words_apart()
+        self._special = [token["content"].encode().lower() for token in vocabulary.settings()["added_tokens"]]
         self._cache_bytes = cache_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null counts as empty."""
-        packed = self._word_by_word(utf8(texts)) if self._by_word else self._whole(utf8(texts))
-        offsets = np.cumsum([0, *map(len, packed)]) // ID_BYTES
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
+        if not self._by_word:
+            return _as_lists(self._encoded(utf8(texts)))
+        simplified = pa.array([self._simplified(text) for text in utf8(texts)], pa.binary())
+        words = pc.ascii_split_whitespace(simplified.view(pa.string()))
+        distinct = words.values.view(pa.binary()).dictionary_encode()
+        per_word = _as_lists(self._cached(distinct.dictionary.to_numpy(zero_copy_only=False))).take(distinct.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+    def _encoded(self, texts: Iterable[bytes]) -> list[bytes]:
         return self._encode([text.decode(errors="replace") for text in texts])
 
-    def _word_by_word(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        split = [text.split() for text in texts]
-        unseen = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        encoded = self._whole(unseen)
-        known.update(zip(unseen, encoded, strict=True))
-        self._known_bytes += sum(map(len, chain(unseen, encoded))) + _ENTRY_BYTES * len(unseen)
-        packed = [b"".join(map(known.__getitem__, words)) for words in split]
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids. Where it is safe, ``Word`` and ``word,`` come to share the entry of ``word``."""
+        lowered = text.lower()
+        if _COMBINING_AFTER_CAPITAL.search(text) or any(token in lowered for token in self._special):
+            return text
+        return _MARK_AFTER_LETTER.sub(rb" \g<0>", lowered)
+
+    def _cached(self, words: np.ndarray) -> list[bytes]:
+        packed = list(map(self._known.get, words))
+        unseen = [place for place, ids in enumerate(packed) if ids is None]
+        for place, word, ids in zip(unseen, words[unseen], self._encoded(words[unseen]), strict=True):
+            packed[place] = self._known[word] = ids
+            self._known_bytes += len(word) + len(ids) + _ENTRY_BYTES
         # Frequent words tend to arrive first, so the newest entries are the ones to give up.
         while self._known_bytes > self._cache_bytes:
-            word, ids = known.popitem()
+            word, ids = self._known.popitem()
             self._known_bytes -= len(word) + len(ids) + _ENTRY_BYTES
         return packed
 
@@ -116,3 +132,9 @@ def library_encoder(vocabulary: Vocabulary) -> TextEncoder:
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     return TextEncoder(vocabulary, encode)
+
+
+def _as_lists(packed: list[bytes]) -> pa.ListArray:
+    _, offsets, content = pa.array(packed, pa.binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(packed) + 1) // ID_BYTES
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.int32, offsets[-1]))
