@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from crewlens.session import broadcast_bytes, hot_key_rows, parallelism
 from crewlens.sources.scratch import measured_checkpoint
@@ -29,6 +29,7 @@ class HotKeys:
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     pieces: int = 1
+    key_types: tuple[DataType, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> "HotKeys":
@@ -41,14 +42,17 @@ class HotKeys:
         found = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         half_full_pieces = math.ceil(2 * sum(row["count"] for row in found) / fraction / limit)
         pieces = max(1, min(half_full_pieces, 4 * parallelism(rows.sparkSession)))
-        return cls(tuple(keys), tuple(row["hash"] for row in found), pieces)
+        key_types = tuple(rows.schema[key].dataType for key in keys)
+        return cls(tuple(keys), tuple(row["hash"] for row in found), pieces, key_types)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key. Null is a key like any other."""
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
+        # Equal numbers hash differently in different types, and the other side of a join may use another.
+        keys = [F.col(key).try_cast(kind) for key, kind in zip(self.keys, self.key_types)]
+        return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys, each key whole in piece 0."""

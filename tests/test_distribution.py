@@ -93,3 +93,8 @@ def test_percentiles_agree_with_the_standard_library(spark, any_scale):
     found = exact_percentiles(frame(spark, "name string, amount decimal(12,2)", rows), "name", "amount", quartiles)
     expected = [(name, len(own), *statistics.quantiles(own, method="inclusive")) for name, own in amounts.items()]
     assert tuples(found) == sorted([*expected, ("single", 1, 7, 7, 7)])
+
+
+def test_a_salted_join_matches_keys_of_different_integer_types(spark, any_scale):
+    rows = spark.range(0, 200, 1, 4).selectExpr("id", "0L AS key")
+    assert salted_join(rows, spark.range(1).selectExpr("int(id) AS key"), ["key"]).count() == 200
