@@ -7,6 +7,7 @@ and documents that provably have no partner join none. Inside them pivots, windo
 Shingles are compared by 64-bit hashes, and equal sets are joined once, whatever the number of their copies.
 """
 
+import sys
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from crewlens.llm.similarity.cells import Points
 from crewlens.llm.similarity.components import connected_components
 from crewlens.llm.similarity.metric_join import copy_classes, join_within_regions, label_members
 from crewlens.llm.workers import map_texts
-from crewlens.operators.skew import Lookup, salted_join, table_bytes
+from crewlens.operators.skew import PIECE, HotKeys, Lookup, table_bytes
 from crewlens.sources.scratch import measured_checkpoint, scratch_table
 
 _HASHES = pa.list_(pa.int64())
@@ -108,7 +109,7 @@ def jaccard_components(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
     profiles, _ = scratch_table(profiles.withColumn("key", F.when(F.col("id").isNotNull(), F.col("key"))))
     classes, _ = scratch_table(copy_classes(profiles))
 
-    sets = _whole_sets(texts, classes.join(_loners(profiles), "node", "anti"), rule)
+    sets = _whole_sets(texts, classes.join(_loners(profiles, classes), "node", "anti"), rule)
     points = sets.join(_starting_regions(sets), "node")
     points = points.withColumn("load", F.ceil(F.size("point") / _SHINGLES_PER_LOAD))
     met = join_within_regions(points, partial(ShingleSets, rule.percent), rule.capacity)
@@ -157,11 +158,14 @@ def _margin(size: int) -> int:
     return 2 + size // 25
 
 
-def _loners(profiles: DataFrame) -> DataFrame:
-    """The nodes with too many lowest hashes that are nobody else's. Frequent shingles are summed before the shuffle."""
+def _loners(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes with too many lowest hashes that only their own copies hold.
+
+    Frequent shingles are counted within each task, before the shuffle.
+    """
     hashes = profiles.select("node", F.explode("lowest").alias("shingle"))
-    holders = hashes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    unique = holders.where(F.col("holders") == 1).groupBy("node").count()
+    holders = hashes.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    unique = holders.groupBy("node", "copies").count().join(classes, ["node", "copies"], "semi")
     judged = unique.join(profiles.select("node", "may_be_unique"), "node")
     return judged.where(F.col("count") > F.col("may_be_unique")).select("node")
 
@@ -174,11 +178,14 @@ def _whole_sets(texts: DataFrame, classes: DataFrame, rule: JaccardRule) -> Data
         may_lack = len(shingles) - rule.least_shared(len(shingles))
         return {"key": xxh3_128_digest(shingles), "point": shingles, "may_lack": may_lack}
 
-    wanted = Lookup.measure(classes).join(texts, ["id"], "inner")
-    found = wanted.withColumn("set", map_texts(whole_set, F.col("text"), _WHOLE_SET))
-    # Several rows may carry the id. Any one with the digest of the class will do.
-    sets = found.groupBy("node", "id", "copies").agg(F.max_by("set", F.col("set.key") == F.col("key")).alias("set"))
-    return scratch_table(sets.select("node", "id", "copies", "set.point", "set.may_lack"))[0]
+    wanted = Lookup.measure(classes)
+    found = wanted.join(texts, ["id"], "inner").withColumn("set", map_texts(whole_set, F.col("text"), _WHOLE_SET))
+    is_member = (F.col("set.key") == F.col("key")).alias("is_member")
+    sets, figures = scratch_table(found.select("node", "id", "copies", "set.point", "set.may_lack", is_member))
+    if figures["rows"] > wanted.rows.count():
+        # Several rows carry one of the ids. Any of them that belongs to the class will do.
+        sets, _ = scratch_table(sets.where("is_member").dropDuplicates(["node"]))
+    return sets
 
 
 def _starting_regions(sets: DataFrame) -> DataFrame:
@@ -189,10 +196,14 @@ def _starting_regions(sets: DataFrame) -> DataFrame:
     sorts last, so it ties together only documents that consist of little else.
     """
     entries = sets.select("node", F.explode("point").alias("shingle"))
-    shared, _ = scratch_table(entries.groupBy("shingle").count().where(F.col("count") > 1))
+    # Any order will do as long as all documents use the same, so the commonest shingles need no exact count.
+    hot = HotKeys.find(entries, ["shingle"])
+    count = F.when(hot.is_hot(), sys.maxsize).otherwise(F.count("*").over(Window.partitionBy("shingle", PIECE)))
+    shared = hot.salt(entries).select("node", "shingle", count.alias("count")).where(F.col("count") > 1)
+
     sizes = sets.select("node", "may_lack", F.size("point").alias("size"))
-    own = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = salted_join(entries, shared, ["shingle"]).join(sizes, "node").withColumn("place", F.row_number().over(own))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = shared.join(sizes, "node").withColumn("place", F.row_number().over(commonest_first))
     rarest = ranked.where(F.col("size") - F.col("place") <= F.col("may_lack")).select("node", "shingle")
     rarest, _ = scratch_table(rarest)
 

@@ -33,9 +33,9 @@ _POINT_COLUMNS = ["region", "node", "id", "copies", "load", "point"]
 
 
 def copy_classes(members: DataFrame) -> DataFrame:
-    """One row per ``key`` of equal points: the ``node`` and ``id`` of its first member, and its ``copies``."""
+    """One row per ``key`` of equal points: the smallest ``node`` and ``id`` of its members, and its ``copies``."""
     classes = members.where(F.col("key").isNotNull()).groupBy("key")
-    return classes.agg(F.min("id").alias("id"), F.min_by("node", "id").alias("node"), F.count("*").alias("copies"))
+    return classes.agg(F.min("id").alias("id"), F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
 def join_within_regions(points: DataFrame, space: Space, capacity: int) -> DataFrame:
