@@ -7,7 +7,6 @@ weights and taking the top ``k`` samples without replacement in proportion to th
 Texts are read twice, to count and to score; all later steps work on a few numbers per document.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
