@@ -12,6 +12,7 @@ so one source may hold most of the corpus. The tables of sources are broadcast o
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from crewlens.sources.scratch import checkpoint, measured_checkpoint, scratch_ta
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
 
-_BINS_PER_UNIT = 1024
-_LARGEST_DRAW = 40.0
+# The search for each source's last draw narrows through these numbers of bins.
+_BIN_COUNTS = (1, 2**7, 2**14)
 # At this tilt, or its negative, even a one-word document is at its bound.
 _EXTREME_TILT = 1000.0
 
@@ -107,32 +108,42 @@ class Mix:
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), self._copies()))).select("row.*")
 
     def _draw(self) -> Column:
-        """A document's place in its source's queue for one more copy, by Pareto order sampling (Rosén, 1997)."""
-        fraction = _rate(self.max_repeats) % 1
-        return _logit(uniform_draw("mix", self.seed, "doc_id", "size")) - _logit(fraction)
+        """A document's place in its source's queue for one more copy, by Pareto order sampling (Rosén, 1997).
+
+        Places run from 0 to 1. The greater the fraction of its rate, the earlier a document tends to stand.
+        """
+        fraction, chance = _rate(self.max_repeats) % 1, uniform_draw("mix", self.seed, "doc_id", "size")
+        return 1 / (1 + fraction / (1 - fraction) * (1 / chance - 1))
 
     def _copies(self) -> Column:
         draw = self._draw()
-        extra = (_bin(draw) < F.col("last_bin")) | (draw <= F.col("last_draw"))
+        extra = (F.floor(draw * _BIN_COUNTS[-1]) < F.col("last_bin")) | (draw <= F.col("last_draw"))
         return (F.floor(_rate(self.max_repeats)) + F.when(extra, 1).otherwise(0)).cast("int")
 
     def _with_cutoffs(self, sizes: DataFrame) -> Lookup:
-        """Find where each queue has filled its source's target: first the bin of draws, then the draw within it."""
+        """Find where each queue has filled its source's target: ever finer bins of draws first, then the draw.
+
+        ``room`` is the number of words that are still wanted at the start of a ``bin``.
+        """
         queued = self.sources.join(sizes, ["key"]).withColumn("draw", self._draw())
-        queued = queued.withColumn("bin", _bin(F.col("draw")))
+        draw, words, source = F.col("draw"), F.col("words"), Window.partitionBy("key")
+
+        def within(reached: DataFrame, bins: int) -> DataFrame:
+            binned = queued.withColumn("bin", F.floor(draw * bins))
+            return Lookup.measure(reached).join(binned, ["key", "bin"], "inner")
+
         sure = F.sum(F.floor(_rate(self.max_repeats)) * F.col("size"))
-        bins = queued.groupBy("key", "target", "bin").agg(F.sum("size").alias("words"), sure.alias("sure"))
-
-        source = Window.partitionBy("key")
-        earlier = F.sum("words").over(source.orderBy(F.asc_nulls_last("bin"))) - F.col("words")
-        bins = bins.withColumn("room", F.col("target") - F.sum("sure").over(source) - earlier)
-        reached = bins.where(F.col("bin").isNotNull() & (F.col("room") >= 0))
-        last_bins = Lookup.measure(reached.groupBy("key").agg(F.max("bin").alias("bin"), F.min("room").alias("room")))
-
-        undecided = last_bins.join(queued, ["key", "bin"], "inner")
-        draws = undecided.groupBy("key", "bin", "room", "draw").agg(F.sum("size").alias("words"))
-        midpoint = F.sum("words").over(source.orderBy("draw")) - F.col("words") / 2
-        draws = draws.withColumn("fitting", F.when(midpoint <= F.col("room"), F.col("draw")))
+        reached = queued.groupBy("key").agg(F.lit(0).alias("bin"), (F.max("target") - sure).alias("room"))
+        for coarse, fine in pairwise(_BIN_COUNTS):
+            parts = within(reached, coarse).groupBy("key", "room", F.floor(draw * fine).alias("bin"))
+            earlier = F.sum(words).over(source.orderBy("bin")) - words
+            parts = parts.agg(F.sum("size").alias("words")).withColumn("room", F.col("room") - earlier)
+            begun = parts.where(F.col("room") >= 0)
+            reached = begun.groupBy("key").agg(F.max("bin").alias("bin"), F.min("room").alias("room"))
+
+        draws = within(reached, _BIN_COUNTS[-1]).groupBy("key", "bin", "room", "draw").agg(F.sum("size").alias("words"))
+        midpoint = F.sum(words).over(source.orderBy(draw)) - words / 2
+        draws = draws.withColumn("fitting", F.when(midpoint <= F.col("room"), draw))
         cutoffs = draws.groupBy("key").agg(F.max("bin").alias("last_bin"), F.max("fitting").alias("last_draw"))
         return Lookup.measure(self.sources.rows.join(cutoffs, "key", "left"))
 
@@ -187,15 +198,6 @@ def _stable_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38,10)")).cast("double")
 
 
-def _logit(share: Column) -> Column:
-    return F.log(share) - F.log1p(-share)
-
-
-def _bin(draw: Column) -> Column:
-    clipped = F.signum(draw) * F.least(F.abs(draw), F.lit(_LARGEST_DRAW))
-    return F.floor(clipped * _BINS_PER_UNIT)
-
-
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
