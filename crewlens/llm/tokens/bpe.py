@@ -6,7 +6,6 @@ the library, since they depend on its Unicode tables. Both directions are maps:
 
 import re
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import Column
 
 from crewlens.llm.tokens.merging import MergeTable
 from crewlens.llm.tokens.vocabulary import TextEncoder, Vocabulary
-from crewlens.llm.workers import map_slices
+from crewlens.llm.workers import kept_between_tasks, map_slices
 
 IDS = pa.list_(pa.int32())
 
@@ -113,12 +112,12 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _encoder(vocabulary: Vocabulary) -> TextEncoder:
     return TextEncoder(vocabulary, RankArrayEncoder(vocabulary))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _decoder(vocabulary: Vocabulary) -> Decoder:
     return Decoder(vocabulary)
 

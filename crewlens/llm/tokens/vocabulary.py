@@ -6,7 +6,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crewlens.llm.workers import utf8
+from crewlens.llm.workers import kept_between_tasks, utf8
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -120,7 +119,7 @@ class TextEncoder:
         return packed
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def library_encoder(vocabulary: Vocabulary) -> TextEncoder:
     """This process's encoder that calls the ``tokenizers`` library, adding no special tokens."""
     # Spark already gives every core a task of its own.

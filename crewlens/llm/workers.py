@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 from threading import Lock
 
@@ -21,6 +22,7 @@ ARCHIVE = "crewlens-source.zip"
 SLICE_LENGTH = 1 << 20
 
 _shipping = Lock()
+_kept = []
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -38,6 +40,13 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(files.qualified(spark, path))
 
 
+def kept_between_tasks[Key, Value](build: Callable[[Key], Value]) -> Callable[[Key], Value]:
+    """Keep the last result of ``build`` in a Python worker, until :func:`map_texts` gives that worker other work."""
+    cached = lru_cache(maxsize=1)(build)
+    _kept.append(cached)
+    return cached
+
+
 def slice_bounds(values: pa.Array) -> Iterator[slice]:
     """Cut texts or lists into runs of about a million bytes or items. A longer value stays whole."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
@@ -59,13 +68,14 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, result:
         for batch in batches:
             for rows in slice_bounds(batch):
                 yield function(batch[rows])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, from_arrow_type(result))(values)
 
 
 def map_texts(function: Callable[[bytes], object], texts: Column, result: pa.DataType) -> Column:
     """The column that ``function`` computes from the bytes of each text; null counts as empty."""
-    return map_slices(lambda part: pa.array([function(text) for text in utf8(part)], result), texts, result)
+    return map_slices(partial(_over_texts, function, result), texts, result)
 
 
 def summarise_texts(function: Callable[[bytes], object], texts: Column, result: pa.DataType) -> Column:
@@ -79,3 +89,9 @@ def summarise_texts(function: Callable[[bytes], object], texts: Column, result:
         return pa.array([function(text) for rows in slice_bounds(batch) for text in utf8(batch[rows])], result)
 
     return F.arrow_udf(over_batch, from_arrow_type(result))(texts)
+
+
+def _over_texts(function: Callable[[bytes], object], result: pa.DataType, texts: pa.Array) -> pa.Array:
+    for cached in _kept:
+        cached.cache_clear()
+    return pa.array([function(text) for text in utf8(texts)], result)
