@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from crewlens.llm.tokens.merging import MergeTable
-from crewlens.llm.tokens.vocabulary import TextEncoder, Vocabulary
+from crewlens.llm.tokens.vocabulary import CACHE_BYTES, TextEncoder, Vocabulary
 from crewlens.llm.workers import kept_between_tasks, map_slices
 
 IDS = pa.list_(pa.int32())
@@ -114,7 +114,8 @@ class Decoder:
 
 @kept_between_tasks
 def _encoder(vocabulary: Vocabulary) -> TextEncoder:
-    return TextEncoder(vocabulary, RankArrayEncoder(vocabulary))
+    # The merge tables take the other half of the memory that a worker may keep.
+    return TextEncoder(vocabulary, RankArrayEncoder(vocabulary), CACHE_BYTES // 2)
 
 
 @kept_between_tasks
