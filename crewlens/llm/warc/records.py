@@ -26,7 +26,7 @@ _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKL
 
 def header(headers: Column, name: str) -> Column:
     """The first value of a header, whatever the case of its name; null if there is none."""
-    named = F.filter(headers, lambda field: field["name"].rlike(f"(?i)^{re.escape(name)}$"))
+    named = F.filter(headers, lambda field: F.lower(field["name"]) == name.lower())
     return F.get(named, 0)["value"]
 
 
@@ -65,13 +65,14 @@ def write_records(records: DataFrame, folder: str, compress: bool = True) -> Non
     ``Content-Length`` is set from the block, a null block is empty, and line breaks in headers become spaces.
     """
     block = F.coalesce("block", F.lit(b""))
-    fields = F.filter("headers", lambda field: ~field["name"].rlike("(?i)^content-length$"))
+    fields = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
     lines = F.transform(fields, lambda field: F.concat(field["name"], F.lit(": "), field["value"]))
     lines = F.transform(lines, lambda line: F.regexp_replace(line, r"[\r\n]+", " "))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, F.format_string("Content-Length: %d", F.octet_length(block)))
     # The text writer passes bytes through unchanged, whether or not they are UTF-8.
     whole = F.concat(head.cast("binary"), F.lit(BREAK), block).cast("string")
-    records.select(whole).write.text(folder, compression="gzip" if compress else "none", lineSep=BREAK.decode())
+    writer = records.select(whole).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression="gzip" if compress else "none", lineSep=BREAK.decode())
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
