@@ -18,6 +18,7 @@ from crewlens.llm.similarity.metric_join import copy_classes, join_within_region
 from crewlens.sources.scratch import scratch_table
 
 _DOUBTFUL = 1e-12
+_DIMENSIONS_PER_LOAD = 256
 
 
 class UnitVectors(Points):
@@ -61,14 +62,14 @@ class UnitVectors(Points):
         return product / math.sqrt(self._squares[left] * self._squares[right])
 
 
-def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: int = 4096) -> DataFrame:
+def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: int = 8192) -> DataFrame:
     """Per row: ``vec_id``, its direct ``n_links``, the smallest id it reaches as ``component_id``, and ``kept``.
 
     Two ``embedding``s link when their cosine is at least ``threshold``, and a row is kept when it names its component.
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
     different lengths. Rows without an id link with nothing and are kept. Repeated rows are copies like any others.
     Other columns are ignored, and an empty table gives no rows. ``capacity``, the number of vectors in a block of the
-    join, changes only the plan.
+    join (fewer beyond 256 dimensions), changes only the plan.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -79,7 +80,8 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: i
     classes, _ = scratch_table(copy_classes(members))
 
     points = classes.join(members.select("node", "point"), "node")
-    points = points.withColumns({"region": F.size(point).cast("long"), "load": F.lit(1).cast("long")})
+    dimensions = F.size(point).cast("long")
+    points = points.withColumns({"region": dimensions, "load": F.ceil(dimensions / _DIMENSIONS_PER_LOAD)})
     met = join_within_regions(scratch_table(points.drop("key"))[0], partial(UnitVectors, threshold), capacity)
 
     labelled = label_members(members.select("id", "key"), classes, met)
