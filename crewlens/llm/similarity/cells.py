@@ -16,6 +16,7 @@ SLACK = 1e-6
 MAX_PIVOTS = 32
 
 _ROWS_AT_ONCE = 256
+_COLUMNS_AT_ONCE = 2048
 
 
 class Points(ABC):
@@ -88,9 +89,12 @@ def linked_pairs(
     for first in range(0, len(homes) if pairs else 0, _ROWS_AT_ONCE):
         rows = homes[first : first + _ROWS_AT_ONCE]
         columns = np.concatenate([homes[first:], guests]) if among_homes else guests
-        linked = points.links(rows, columns)
-        left, right = np.nonzero(np.triu(linked, 1) if among_homes else linked)
-        yield rows[left], columns[right]
+        for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+            others = columns[start : start + _COLUMNS_AT_ONCE]
+            linked = points.links(rows, others)
+            begins_with_rows = among_homes and start == 0
+            left, right = np.divmod(np.flatnonzero(np.triu(linked, 1) if begins_with_rows else linked), len(others))
+            yield rows[left], others[right]
 
 
 def _pair_count(homes: np.ndarray, guests: np.ndarray, among_homes: bool) -> int:

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.llm.similarity.cells import SLACK, Points
@@ -18,7 +18,8 @@ from crewlens.llm.similarity.metric_join import copy_classes, join_within_region
 from crewlens.sources.scratch import scratch_table
 
 _DOUBTFUL = 1e-12
-_DIMENSIONS_PER_LOAD = 256
+_DIMENSIONS_PER_LOAD = 64
+_SMALLEST_BLOCK = 1024
 
 
 class UnitVectors(Points):
@@ -62,14 +63,14 @@ class UnitVectors(Points):
         return product / math.sqrt(self._squares[left] * self._squares[right])
 
 
-def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: int = 8192) -> DataFrame:
+def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: int = 32_768) -> DataFrame:
     """Per row: ``vec_id``, its direct ``n_links``, the smallest id it reaches as ``component_id``, and ``kept``.
 
     Two ``embedding``s link when their cosine is at least ``threshold``, and a row is kept when it names its component.
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
     different lengths. Rows without an id link with nothing and are kept. Repeated rows are copies like any others.
-    Other columns are ignored, and an empty table gives no rows. ``capacity``, the number of vectors in a block of the
-    join (fewer beyond 256 dimensions), changes only the plan.
+    Other columns are ignored, and an empty table gives no rows. ``capacity``, the most vectors in a block of the join
+    (fewer beyond 64 dimensions), changes only the plan.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -82,13 +83,21 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, capacity: i
     points = classes.join(members.select("node", "point"), "node")
     dimensions = F.size(point).cast("long")
     points = points.withColumns({"region": dimensions, "load": F.ceil(dimensions / _DIMENSIONS_PER_LOAD)})
-    met = join_within_regions(scratch_table(points.drop("key"))[0], partial(UnitVectors, threshold), capacity)
+    points, figures = scratch_table(points.drop("key"), F.sum("load").alias("load"))
+    block = min(capacity, _block_for_all_cores(figures["load"] or 0, vectors.sparkSession))
+    met = join_within_regions(points, partial(UnitVectors, threshold), block)
 
     labelled = label_members(members.select("id", "key"), classes, met)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
 
+def _block_for_all_cores(load: int, spark: SparkSession) -> int:
+    """The largest block that leaves each core a pair of blocks. Every further block may mean a copy of each vector."""
+    blocks = math.sqrt(2 * spark.sparkContext.defaultParallelism)
+    return max(math.ceil(load / blocks), _SMALLEST_BLOCK)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
     return finite & F.exists(vector, lambda value: value != 0)

@@ -131,6 +131,16 @@ def test_recursive_cells_meet_every_linked_pair_once(space, among_homes):
     assert Counter(tuple(sorted(pair)) for sides in met for pair in zip(*sides)) == expected
 
 
+@pytest.mark.parametrize("among_homes", [True, False])
+def test_a_tile_that_pivots_cannot_thin_out_is_compared_in_pieces(among_homes):
+    vectors = np.random.default_rng(0).normal(size=(5000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    all_links = zip(*np.nonzero(np.triu(units[:2500] @ units.T >= 0.6, 1)))
+    expected = Counter((a, b) for a, b in all_links if among_homes or b >= 2500)
+    met = linked_pairs(UnitVectors(0.6, pa.array(list(vectors))), *np.split(np.arange(5000), 2), among_homes)
+    assert expected and Counter(pair for sides in met for pair in zip(*sides)) == expected
+
+
 def test_windows_stay_empty_between_distant_clusters():
     vectors = np.repeat(np.eye(8), 20, axis=0) + 0.01 * np.random.default_rng(0).normal(size=(160, 8))
     points, everyone = UnitVectors(0.9, pa.array(vectors.tolist())), np.arange(160)
