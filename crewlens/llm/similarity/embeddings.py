@@ -35,17 +35,18 @@ class UnitVectors(Points):
         self._scaled = np.ldexp(raw, -np.frexp(np.abs(raw).max(axis=1, keepdims=True))[1])
         self._squares = np.square(self._scaled).sum(axis=1)
         self._units = self._scaled / np.sqrt(self._squares)[:, None]
+        self._rough = self._units.astype(np.float32)
+        # Twice what rounding the components, their products and the sum can add up to in single precision.
+        self._rough_error = (raw.shape[1] + 3) * float(np.finfo(np.float32).eps)
 
     def distances(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * self._cosines(rows, columns), 0))
 
     def links(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        cosines = self._cosines(rows, columns)
-        linked = cosines >= self._threshold - _DOUBTFUL
-        # A matrix product rounds by the shape of its block, so pairs at the threshold are decided one by one.
-        for row in np.flatnonzero(linked.any(axis=1)):
-            for column in np.flatnonzero(linked[row] & (cosines[row] <= self._threshold + _DOUBTFUL)):
-                linked[row, column] = self._cosine(rows[row], columns[column]) >= self._threshold
+        """Single precision, which is twice as fast, rules out the clear misses. Double precision decides the rest."""
+        linked = self._rough[rows] @ self._rough[columns].T >= self._threshold - self._rough_error
+        near_rows, near_columns = linked.any(axis=1), linked.any(axis=0)
+        linked[np.ix_(near_rows, near_columns)] = self._exact_links(rows[near_rows], columns[near_columns])
         return linked
 
     def windows(self, to_pivots: np.ndarray, nearest: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -55,6 +56,14 @@ class UnitVectors(Points):
         near_wall = squares - squares.min(axis=1, keepdims=True) <= 2 * self.radius * apart + SLACK
         return super().windows(to_pivots, nearest, pivots) & near_wall
 
+    def _exact_links(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        cosines = self._cosines(rows, columns)
+        linked = cosines >= self._threshold - _DOUBTFUL
+        # A matrix product rounds by the shape of its block, so pairs at the threshold are decided one by one.
+        for row, column in np.argwhere(linked & (cosines <= self._threshold + _DOUBTFUL)):
+            linked[row, column] = self._cosine(rows[row], columns[column]) >= self._threshold
+        return linked
+
     def _cosines(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return self._units[rows] @ self._units[columns].T
 

@@ -110,6 +110,15 @@ def test_odd_vectors(spark):
     ]
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1536])
+def test_cosines_that_single_precision_cannot_tell_apart_fall_on_their_own_side(dimensions):
+    plane = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, 2)))[0].T
+    cosines = 0.9 + np.outer([-1, 1], np.logspace(-13, -5, 50)).ravel()
+    vectors = np.vstack([plane[0], np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ plane])
+    (linked,) = UnitVectors(0.9, pa.array(list(vectors))).links(np.arange(1), np.arange(1, 101))
+    assert linked.tolist() == [False] * 50 + [True] * 50
+
+
 def test_empty_tables_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert embedding_components(frame(spark, "vec_id long, embedding array<float>", [])).collect() == []
