@@ -7,14 +7,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewlens.errors import SourceUnavailable
-from crewlens.schemas import TABLES, TEXT
+from crewlens.schemas import DATE, TABLES, TEXT
 from crewlens.sources.tables import conform
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ SPLIT_COLUMNS = {
 
 _TRANSFER_OPTIONS = {"batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
 
+# JDBC's calendar skips the ten days between these two, as the Gregorian reform did, so those travel as text.
+_LAST_JULIAN_DAY, _FIRST_GREGORIAN_DAY = "1582-10-04", "1582-10-15"
+
 # For the in-memory database: no log file in the working directory, and a page cache that holds its indexes.
 _DERBY_PROPERTIES = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -95,12 +99,22 @@ class Database:
         """
         self.check()
         text_keys = [column for column in keys if rows.schema[column].dataType == TEXT]
-        count, *widths = rows.agg(F.count("*"), *(F.max(F.octet_length(column)) for column in text_keys)).first()
+        count, widths, spelled = rows.agg(
+            F.count("*"),
+            F.array(*(F.max(F.octet_length(column)) for column in text_keys)),
+            F.array_compact(F.array(*(F.max(F.when(_is_skipped(column), column)) for column in _date_columns(rows)))),
+        ).first()
         # Unbounded text types cannot be indexed or compared in every database.
         key_types = ", ".join(f"{key} VARCHAR({max(width or 0, 255)})" for key, width in zip(text_keys, widths))
-        staging = self._stage(name, rows, count, key_types)
+        texts = {_as_text(column): F.when(_is_skipped(column), F.col(column).cast(TEXT)) for column in spelled}
+        staging = self._stage(name, rows.withColumns(texts), count, key_types)
         exists = self._has_table(name)
         with self._transaction() as statement:
+            for column in spelled:
+                text = self.quote(_as_text(column))
+                day = f"DATE(CAST({text} AS CHAR(10)))"
+                statement.execute(f"UPDATE {staging} SET {self.quote(column)} = {day} WHERE {text} IS NOT NULL")
+                statement.execute(f"ALTER TABLE {staging} DROP COLUMN {text}")
             if append and exists:
                 columns = ", ".join(map(self.quote, rows.columns))
                 statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
@@ -143,8 +157,21 @@ class Database:
         column = self.quote(split_by)
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {bounds_from or relation}"
         predicates = range_predicates(column, *self._first_row(bounds), self.connections)
-        rows = self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=self._options())
-        return conform(rows, schema)
+        return conform(self._read_ranges(relation, predicates), schema)
+
+    def _read_ranges(self, relation: str, predicates: list[str]) -> DataFrame:
+        read = partial(self.spark.read.jdbc, self.url, predicates=predicates, properties=self._options())
+        plain = read(relation)
+        dates = _date_columns(plain)
+        selected = [*map(self.quote, plain.columns), *map(self._skipped_day_as_text, dates)]
+        rows = read(f"(SELECT {', '.join(selected)} FROM {relation}) spelled")
+        days = {column: F.coalesce(F.col(_as_text(column)).cast(DATE), column) for column in dates}
+        return rows.withColumns(days).drop(*map(_as_text, dates))
+
+    def _skipped_day_as_text(self, column: str) -> str:
+        day = self.quote(column)
+        is_skipped = f"{day} > {{d '{_LAST_JULIAN_DAY}'}} AND {day} < {{d '{_FIRST_GREGORIAN_DAY}'}}"
+        return f"CASE WHEN {is_skipped} THEN CAST({day} AS CHAR(10)) END AS {self.quote(_as_text(column))}"
 
     def _first_row(self, sql: str) -> tuple:
         return self.spark.read.jdbc(self.url, f"({sql}) figures", properties=self._options()).collect()[0]
@@ -187,6 +214,26 @@ def range_predicates(
         return ["1 = 1"]
     span = highest - lowest
     steps = {span * i // count if isinstance(span, int) else span * i / count for i in range(1, count)}
-    cuts = [f"{{d '{cut}'}}" if isinstance(cut, date) else str(cut) for cut in sorted({lowest + s for s in steps})]
+    cuts = [_cut_literal(cut) for cut in sorted({lowest + step for step in steps})]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
     return [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
+
+
+def _cut_literal(cut: int | Decimal | date) -> str:
+    """A skipped day would be read as one ten days later, beyond the next cut, and ranges would overlap."""
+    if not isinstance(cut, date):
+        return str(cut)
+    day = cut.isoformat()
+    return f"{{d '{max(day, _FIRST_GREGORIAN_DAY) if day > _LAST_JULIAN_DAY else day}'}}"
+
+
+def _date_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == DATE]
+
+
+def _is_skipped(column: str) -> Column:
+    return (F.col(column) > _LAST_JULIAN_DAY) & (F.col(column) < _FIRST_GREGORIAN_DAY)
+
+
+def _as_text(column: str) -> str:
+    return f"{column}_as_text"

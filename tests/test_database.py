@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from crewlens.errors import SourceUnavailable
 from crewlens.plans.live import stored_live_view
-from crewlens.schemas import LONG, REQUIRED_COLUMNS, schema
+from crewlens.schemas import DATE, LONG, REQUIRED_COLUMNS, schema
 from crewlens.sources.database import SETTINGS_PREFIX, Database, range_predicates
 from crewlens.sources.tables import Store
 from tests.helpers import TODAY, assert_same_rows, frame, settings, tuples
@@ -36,6 +36,14 @@ def test_a_database_can_stand_in_for_the_stored_tables(spark, database, awkward_
     assert_same_rows(stored_live_view(database, TODAY), stored_live_view(store, TODAY))
 
 
+def test_every_day_of_october_1582_survives_a_replace_and_an_append(spark, database):
+    rows = spark.range(32).selectExpr("id", "date'1582-09-30' + int(nullif(id, 0)) AS day")
+    database.write("days", rows)
+    database.write("days", rows, append=True)
+    for split_by in rows.columns:
+        assert_same_rows(database.read("days", schema(id=LONG, day=DATE), split_by), rows.union(rows))
+
+
 def test_rows_inserted_twice_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):
     insert, repeats = DataFrameWriter.jdbc, [spark.range(2)]
 
