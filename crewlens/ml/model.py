@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import display_name
 from crewlens.ml.learners import Classifier, load_classifier
 from crewlens.schemas import DOUBLE, FLAG, INT, TEXT, TOP_FACTORS, schema
+from crewlens.session import in_parallel
 from crewlens.sources import files
 from crewlens.sources.scratch import literal_table, new_folder
 from crewlens.sources.versions import VersionedFolder
@@ -144,8 +145,8 @@ class ModelStore:
         }
         with self.versions.writing() as path:
             files.write_text(self.spark, f"{path}/card.json", json.dumps(card, indent=2))
-            model.encoder.save(f"{path}/encoder")
-            model.classifier.save(f"{path}/classifier")
+            parts = {"encoder": model.encoder, "classifier": model.classifier}
+            in_parallel(self.spark, {name: partial(part.save, f"{path}/{name}") for name, part in parts.items()})
         log.info("Saved the %s model with AUC %s to %s", model.name, model.auc, path)
 
     def load(self) -> AttritionModel:

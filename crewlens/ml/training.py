@@ -39,12 +39,21 @@ def holdout(features: DataFrame, inputs: FeatureSet = FeatureSet()) -> DataFrame
 
 
 def fit(
-    rows: DataFrame, learner: Learner = Forest(), inputs: FeatureSet = FeatureSet(), size: int | None = None
+    rows: DataFrame,
+    learner: Learner = Forest(),
+    inputs: FeatureSet = FeatureSet(),
+    size: int | None = None,
+    max_fit_rows: int | None = None,
 ) -> AttritionModel:
-    """Fit the preprocessing and one classifier on all of ``rows``. A known ``size`` saves counting them."""
+    """Fit the preprocessing and one classifier on ``rows``: all of them, or a stratified sample of ``max_fit_rows``.
+
+    A known ``size`` saves counting them.
+    """
+    size = size or rows.count()
+    if max_fit_rows and size > max_fit_rows:
+        rows, size = sampling.stratified_sample(rows, max_fit_rows), max_fit_rows
     encoder = Encoder.fit(rows, inputs)
-    points = encoder.as_points(rows, "employee_id", LABEL)
-    return _fit_behind(encoder, learner, TrainingSet.of(points, size or rows.count()))
+    return _fit_behind(encoder, learner, TrainingSet.of(encoder.as_points(rows, "employee_id", LABEL), size))
 
 
 def train(
@@ -98,22 +107,28 @@ def select_model(
     return Selection(replace(refit, auc=refit_auc, selection_auc=aucs[winner]), comparison, reports)
 
 
-def holdout_predictions(features: DataFrame, learner: Learner, inputs: FeatureSet = FeatureSet()) -> DataFrame:
-    """Fit one learner on the training split, without synthetic rows, and predict for both splits."""
+def holdout_predictions(
+    features: DataFrame, learner: Learner, inputs: FeatureSet = FeatureSet(), max_fit_rows: int | None = None
+) -> DataFrame:
+    """:func:`fit` one learner on the training split, without synthetic rows, and predict for all of both splits."""
     rows = holdout(features, inputs)
-    model = fit(rows.where(F.col("split") == "train"), learner, inputs)
+    model = fit(rows.where(F.col("split") == "train"), learner, inputs, max_fit_rows=max_fit_rows)
     predicted = (F.col("probability") > metrics.DECISION_THRESHOLD).cast("int").alias("predicted")
     return model.predict(rows).select("employee_id", LABEL, "split", "probability", predicted)
 
 
 def cross_validate(
-    features: DataFrame, learner: Learner = Forest(), folds: int = 5, inputs: FeatureSet = FeatureSet()
+    features: DataFrame,
+    learner: Learner = Forest(),
+    folds: int = 5,
+    inputs: FeatureSet = FeatureSet(),
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Score every employee with a model that was fitted on the other folds, and give each fold's AUC."""
     rows = sampling.with_folds(features.select("employee_id", LABEL, *inputs.names), folds)
 
     def predict_fold(fold: int) -> DataFrame:
-        model = fit(rows.where(F.col("fold") != fold), learner, inputs)
+        model = fit(rows.where(F.col("fold") != fold), learner, inputs, max_fit_rows=max_fit_rows)
         predicted = model.predict(rows.where(F.col("fold") == fold))
         return checkpoint(predicted.select("employee_id", LABEL, "fold", "probability"))
 
@@ -129,11 +144,13 @@ def backtest(
     forecast_from: date,
     learner: Learner = Forest(),
     inputs: FeatureSet = FeatureSet(),
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Learn who left in the year after ``fit_on``, then forecast the year after ``forecast_from`` for its staff."""
     if (forecast_from.year - 1, forecast_from.month, forecast_from.day) < (fit_on.year, fit_on.month, fit_on.day):
         raise ValueError("The forecast must start at least a year after the training day, or the model sees the future")
-    model = fit(checkpoint(staff_at(employees, fit_on).select("employee_id", LABEL, *inputs.names)), learner, inputs)
+    examples = checkpoint(staff_at(employees, fit_on).select("employee_id", LABEL, *inputs.names))
+    model = fit(examples, learner, inputs, max_fit_rows=max_fit_rows)
     forecast = model.predict(staff_at(employees, forecast_from))
     return forecast.select("employee_id", "length_of_hire", "left_within_year", "probability")
 

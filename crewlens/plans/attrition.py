@@ -53,9 +53,13 @@ def select_and_save(
     as_of: date,
     candidates: Sequence[Learner] = (Forest(), Boosting()),
     inputs: FeatureSet = FeatureSet(),
+    max_fit_rows: int | None = None,
 ) -> training.Selection:
-    """Let the candidates compete, save the winner, and export their per-class figures as ``model_reports``."""
-    selection = training.select_model(build_features(employees, as_of), candidates, inputs)
+    """Let the candidates compete, save the winner, and export their per-class figures as ``model_reports``.
+
+    With ``max_fit_rows``, the contest is held on a stratified sample of that size.
+    """
+    selection = training.select_model(_examples(build_features(employees, as_of), max_fit_rows), candidates, inputs)
     models.save(selection.model)
     exports.write("model_reports", selection.reports)
     return selection
@@ -64,8 +68,7 @@ def select_and_save(
 def current_model(features: DataFrame, models: ModelStore, settings: ModelSettings = ModelSettings()) -> AttritionModel:
     """The saved model, as loaded from storage. It is trained first if there is none or retraining is asked for."""
     if settings.retrain or not models.has_model():
-        examples = sampling.stratified_sample(features, settings.max_fit_rows) if settings.max_fit_rows else features
-        models.save(training.train(examples, settings.candidates, settings.inputs))
+        models.save(training.train(_examples(features, settings.max_fit_rows), settings.candidates, settings.inputs))
     return models.load()
 
 
@@ -120,6 +123,10 @@ def export_stored_risk(risk: DataFrame, employees: DataFrame, exports: Exports,
     return export_risk(conform(active_scores(risk, employees).withColumns(years), EXPORTS["attrition_risk"]), exports)
 
 
+def _examples(features: DataFrame, max_fit_rows: int | None) -> DataFrame:
+    return sampling.stratified_sample(features, max_fit_rows) if max_fit_rows else features
+
+
 def _scores(model: AttritionModel, features: DataFrame, thresholds: RiskThresholds) -> DataFrame:
     # Sorting samples its input, which without the checkpoint would run the model twice.
     return checkpoint(model.score(features, thresholds).select(EXPORTS["attrition_risk"].names))

@@ -149,6 +149,13 @@ def test_a_bound_on_the_fitted_rows_keeps_the_class_shares_and_scores_everyone(s
     assert sampling.class_counts(sampling.stratified_sample(features, 10**9)) == (stayers, leavers)
 
 
+def test_the_bound_also_holds_in_every_fold_of_a_cross_validation(features):
+    with patch.object(Forest, "fit", autospec=True, side_effect=Forest.fit) as fit:
+        scores = training.cross_validate(features, SMALL_FOREST, folds=2, max_fit_rows=500)
+    assert [sum(call.args[1].counts) for call in fit.call_args_list] == [500, 500]
+    assert scores.count() == features.count()
+
+
 def test_the_split_query_holds_out_a_fifth_of_each_class(spark, sample_dir, features):
     split = queries.stratified_holdout_split(spark, sample_dir)
     assert tuples(split.select("employee_id", LABEL)) == tuples(features.select("employee_id", LABEL))
