@@ -19,6 +19,7 @@ READ_RECORDS = pa.schema({"file": pa.string(), "headers": HEADERS, "block": pa.b
 # A blank line ends a record's headers, and the same four bytes end its block.
 BREAK = b"\r\n\r\n"
 
+_BEYOND_ANY_FILE = 1 << 44
 _VERSION_LINE = re.compile(rb"\s*WARC/\d+\.\d+\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -78,15 +79,16 @@ def write_records(records: DataFrame, folder: str, compress: bool = True) -> Non
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files at ``path``, with their ``file`` and an ``error`` that is null for sound ones.
 
-    Files named ``*.gz``, compressed whole or record by record, are streamed at any size. Others cannot be split at
-    safe places either and are read whole, which Spark allows up to 2 GB. Damage gives a row with an ``error``, and
-    reading resumes at the next record.
+    Files may be plain, or named ``*.gz`` and compressed whole or record by record. Each is streamed by one task at any
+    size, because only the lengths before a place tell whether a record begins there. Damage gives a row with an
+    ``error``, and reading resumes at the next record.
     """
     ship_library(spark)
-    streamed = spark.read.text(path, lineSep=BREAK.decode(), pathGlobFilter="*.gz")
-    streamed = streamed.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary"))
-    whole = spark.read.format("binaryFile").load(path).where(~F.col("_metadata.file_name").endswith(".gz"))
-    pieces = streamed.union(whole.select("path", "content"))
+    compressed = spark.read.text(path, lineSep=BREAK.decode(), pathGlobFilter="*.gz")
+    plain = _never_splitting(spark).read.text(path, lineSep=BREAK.decode())
+    plain = plain.where(~F.col("_metadata.file_name").endswith(".gz"))
+    columns = F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary")
+    pieces = compressed.select(*columns).union(plain.select(*columns))
     return pieces.mapInArrow(_read_files, from_arrow_schema(READ_RECORDS))
 
 
@@ -96,13 +98,22 @@ def parse_headers(lines: str) -> list[tuple[str, str]]:
     return [(name.strip(), value.strip()) for name, colon, value in fields if colon]
 
 
+def _never_splitting(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose scans give each file one task. A scan keeps that in any query that it joins."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{key}", _BEYOND_ANY_FILE)
+    return session
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (
-        (path, piece)
+        piece
         for batch in batches
         for rows in slice_bounds(batch["value"])
-        for path, content in zip(batch["path"][rows].to_pylist(), batch["value"][rows].to_pylist(), strict=True)
-        for piece in content.split(BREAK)
+        for piece in zip(batch["path"][rows].to_pylist(), batch["value"][rows].to_pylist(), strict=True)
     )
     held, size = [], 0
     for path, of_file in groupby(pieces, itemgetter(0)):

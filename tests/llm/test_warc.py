@@ -8,13 +8,14 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.llm.warc import responses
 from crewlens.llm.warc.derivatives import derive
 from crewlens.llm.warc.records import read_records, record_id, write_records
 from crewlens.llm.warc.responses import read_html, read_response
-from tests.helpers import frame, physical_plan
+from tests.helpers import frame, physical_plan, settings
 from tests.llm.corpus import prose, with_clashing_columns
 
 RECORDS = "headers array<struct<name: string, value: string>>, block binary"
@@ -144,6 +145,18 @@ def test_files_are_read_by_their_lengths(spark, tmp_path, packing):
     assert [(list(map(tuple, row.headers[:-1])), row.block, row.error) for row in rows] == [(*r, None) for r in records]
 
 
+def test_plain_files_beyond_the_split_size_are_streamed_by_one_task_each(spark, tmp_path):
+    records = awkward_records()
+    for name in ("a.warc", "b.warc"):
+        (tmp_path / name).write_bytes(b"".join(serialised(*record) for record in records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        found = read_records(spark, str(tmp_path))
+        assert [(row.block, row.error) for row in found.collect()] == [(block, None) for _, block in records] * 2
+        assert found.rdd.getNumPartitions() == 2 and "binaryFile" not in physical_plan(found)
+        assert found.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "64"
+        assert SparkSession.active().conf.get("spark.sql.files.maxPartitionBytes") == "64"
+
+
 def test_written_files_are_plain_warc(spark, tmp_path):
     records = awkward_records()
     write_records(frame(spark, RECORDS, records).coalesce(1), str(tmp_path / "out"))
