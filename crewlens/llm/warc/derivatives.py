@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.llm.warc.records import header, labelled_digest, new_headers, record_id
+from crewlens.llm.warc.records import digest_matches, header, labelled_digest, new_headers, record_id
 from crewlens.llm.warc.responses import RESPONSE, read_response
 from crewlens.llm.workers import map_texts
 
@@ -24,11 +24,12 @@ def derive(records: DataFrame) -> DataFrame:
     source = F.col("source_headers")
     responses = records.where(header(F.col("headers"), "WARC-Type") == "response").select(
         F.col("headers").alias("source_headers"),
-        labelled_digest(F.sha1(F.coalesce("block", F.lit(b"")))).alias("block_digest"),
+        F.coalesce("block", F.lit(b"")).alias("source_block"),
         map_texts(read_response, F.col("block"), RESPONSE).alias("response"),
     )
     responses = responses.withColumns(
         {
+            "block_digest": labelled_digest(F.sha1("source_block")),
             "payload_digest": labelled_digest(F.col("response.payload_sha1")),
             "source_id": header(source, "WARC-Record-ID"),
             "uri": header(source, "WARC-Target-URI"),
@@ -65,28 +66,30 @@ def _derived_id(warc_type: Column) -> Column:
 
 
 def _envelope() -> Column:
-    source, response = F.col("source_headers"), F.col("response")
+    source, block, response = F.col("source_headers"), F.col("source_block"), F.col("response")
+    entity = F.substr(block, F.octet_length(block) - response["payload_length"] + 1)
     page = {"Title": response["title"], "Metas": response["metas"], "Links": response["links"]}
     http = {
         "Status": response["status"],
         "Headers": response["headers"],
         "Entity-Length": response["payload_length"],
         "Entity-Digest": F.col("payload_digest"),
-        "Entity-Digest-Matches": F.col("payload_digest") == _declared_sha1("WARC-Payload-Digest"),
+        "Entity-Digest-Matches": _agrees("WARC-Payload-Digest", F.col("payload_digest"), entity),
         "HTML-Metadata": F.when(response["links"].isNotNull(), _named(page)),
     }
     payload = {
         "Block-Digest": F.col("block_digest"),
-        "Block-Digest-Matches": F.col("block_digest") == _declared_sha1("WARC-Block-Digest"),
+        "Block-Digest-Matches": _agrees("WARC-Block-Digest", F.col("block_digest"), block),
         "HTTP-Response-Metadata": F.when(response["status"].isNotNull(), _named(http)),
         "Error": response["error"],
     }
     return _named({"Envelope": _named({"WARC-Header-Metadata": source, "Payload-Metadata": _named(payload)})})
 
 
-def _declared_sha1(name: str) -> Column:
-    """A declared digest if it is a base-32 SHA-1. Others are kept among the headers but not checked."""
-    return F.regexp_substr(header(F.col("source_headers"), name), F.lit("^sha1:[A-Z2-7]{32}$"))
+def _agrees(name: str, computed: Column, content: Column) -> Column:
+    """Whether the digest in header ``name`` is right. Content is hashed again only if it is not the usual SHA-1."""
+    declared = header(F.col("source_headers"), name)
+    return F.when(declared == computed, True).otherwise(digest_matches(declared, content))
 
 
 def _named(fields: dict[str, Column]) -> Column:

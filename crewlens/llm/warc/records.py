@@ -33,12 +33,20 @@ def header(headers: Column, name: str) -> Column:
 
 def labelled_digest(sha1_hex: Column) -> Column:
     """A SHA-1 in the form that archives use: ``sha1:`` and 32 base-32 digits."""
+    return F.concat(F.lit("sha1:"), let(sha1_hex, _base32))
 
-    def recode(digest: Column) -> Column:
-        quarters = (F.lpad(F.conv(F.substring(digest, first, 10), 16, 32), 8, "0") for first in range(1, 40, 10))
-        return F.concat(F.lit("sha1:"), F.translate(F.concat(*quarters), _CONV_DIGITS, _BASE32_DIGITS))
 
-    return let(sha1_hex, recode)
+def digest_matches(declared: Column, content: Column) -> Column:
+    """Whether a labelled MD5, SHA-1, SHA-256 or SHA-512 in base 16 or 32 is that of ``content``; null for others."""
+    algorithm = F.replace(F.lower(F.substring_index(declared, ":", 1)), F.lit("-"))
+    digits = F.replace(F.upper(F.substring_index(declared, ":", -1)), F.lit("="))
+    known = {"md5": F.md5(content), "sha1": F.sha1(content)} | {f"sha{n}": F.sha2(content, n) for n in (256, 512)}
+
+    def compare(digest: Column) -> Column:
+        forms = F.upper(digest), _base32(digest)
+        return F.coalesce(*(F.when(F.length(form) == F.length(digits), form == digits) for form in forms))
+
+    return let(F.coalesce(*(F.when(algorithm == name, digest) for name, digest in known.items())), compare)
 
 
 def record_id(name: Column) -> Column:
@@ -98,6 +106,16 @@ def parse_headers(lines: str) -> list[tuple[str, str]]:
     return [(name.strip(), value.strip()) for name, colon, value in fields if colon]
 
 
+def _base32(hex_digits: Column) -> Column:
+    """Every ten hexadecimal digits make eight of base 32. There is no padding."""
+
+    def group(first: Column) -> Column:
+        return F.lpad(F.conv(F.rpad(F.substring(hex_digits, first, 10), 10, "0"), 16, 32), 8, "0")
+
+    digits = F.array_join(F.transform(F.sequence(F.lit(1), F.length(hex_digits), F.lit(10)), group), "")
+    return F.translate(F.left(digits, F.ceil(F.length(hex_digits) * 8 / 10)), _CONV_DIGITS, _BASE32_DIGITS)
+
+
 def _never_splitting(spark: SparkSession) -> SparkSession:
     """A session like ``spark`` whose scans give each file one task. A scan keeps that in any query that it joins."""
     session = spark.newSession()

@@ -29,6 +29,10 @@ RESPONSE = pa.struct(
 # A payload that inflates beyond this is reported as an error rather than allowed to exhaust an executor.
 MAX_INFLATED_BYTES = 128 << 20
 
+# HTTP's names for the content codings that zlib undoes, and for those that Arrow does.
+_ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
+_ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
+
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\r\n]*")
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[^\r\n]*\r?\n")
@@ -66,7 +70,7 @@ def read_response(block: bytes) -> dict:
     }
     try:
         return response | _content({name.lower(): value.lower() for name, value in headers}, payload)
-    except (ValueError, zlib.error) as error:
+    except (OSError, ValueError, zlib.error) as error:
         return response | {"error": str(error)}
 
 
@@ -104,7 +108,8 @@ def _content(headers: dict[str, str], payload: bytes) -> dict:
         return {}
     if "chunked" in headers.get("transfer-encoding", ""):
         payload = _joined_chunks(payload)
-    payload = _inflated(payload, headers.get("content-encoding", ""))
+    for coding in reversed(headers.get("content-encoding", "").split(",")):
+        payload = _inflated(payload, coding.strip())
     if media_type == "text/plain":
         return {"text": _decoded(payload, content_type.encode())}
     if media_type or payload.lstrip().startswith(b"<"):
@@ -124,13 +129,19 @@ def _joined_chunks(payload: bytes) -> bytes:
 
 
 def _inflated(payload: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
+    if not payload or coding in ("", "identity"):
         return payload
-    if coding not in ("gzip", "x-gzip", "deflate"):
+    if coding in _ARROW_CODINGS:
+        with pa.CompressedInputStream(pa.BufferReader(payload), _ARROW_CODINGS[coding]) as stream:
+            content = stream.read(MAX_INFLATED_BYTES + 1)
+    elif coding in _ZLIB_CODINGS:
+        # Many servers send "deflate" without the two bytes of header that it should have.
+        is_bare = coding == "deflate" and (payload[0] % 16 != zlib.DEFLATED or int.from_bytes(payload[:2]) % 31)
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
+        content = inflater.decompress(payload, MAX_INFLATED_BYTES + 1)
+    else:
         raise ValueError(f"unsupported content encoding: {coding}")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    content = inflater.decompress(payload, MAX_INFLATED_BYTES)
-    if inflater.unconsumed_tail:
+    if len(content) > MAX_INFLATED_BYTES:
         raise ValueError(f"payload inflates to more than {MAX_INFLATED_BYTES} bytes")
     return content
 

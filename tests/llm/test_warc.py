@@ -6,7 +6,9 @@ import hashlib
 import json
 import random
 import uuid
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,14 @@ PAGE = (
     '<script>var end = "</p>";</script><style>p {}</style></head><body><!-- <p>hidden</p> --><h1>Men<b>u</b></h1>'
     '<p>1 < 2,\n   see <a class=x HREF="/a?x=1&amp;y=2">the <i>list</i></a><br>Café <img src=cake.png></body></html>'
 )
+CODINGS = [
+    ("gzip", gzip.compress),
+    ("deflate", zlib.compress),
+    ("deflate", lambda content: zlib.compress(content, wbits=-zlib.MAX_WBITS)),
+    ("br", lambda content: pa.compress(content, "brotli", asbytes=True)),
+    ("zstd", lambda content: pa.compress(content, "zstd", asbytes=True)),
+    ("gzip, br", lambda content: pa.compress(gzip.compress(content), "brotli", asbytes=True)),
+]
 
 
 def digest(content):
@@ -86,6 +96,30 @@ def test_a_response_gives_linked_metadata_and_text(spark):
     }
 
 
+def test_declared_digests_are_checked_in_their_own_algorithm_and_base(spark):
+    def declared(content):
+        for label in ("md5", "sha1", "SHA-1", "sha256", "sha-512"):
+            raw = hashlib.new(label.lower().replace("-", ""), content).digest()
+            base32 = base64.b32encode(raw).decode()
+            yield from (f"{label}:{digits}" for digits in (raw.hex(), base32, base32.lower().rstrip("=")))
+
+    def verdicts(payload, digests):
+        block = http(payload, "Content-Type: image/png")
+        names = "WARC-Block-Digest", "WARC-Payload-Digest"
+        records = [response("image", block, *zip(names, values)) for values in digests(block)]
+        parts = (json.loads(envelope)["Envelope"]["Payload-Metadata"] for _, envelope in derived(spark, records))
+        return {
+            (part.get("Block-Digest-Matches"), part["HTTP-Response-Metadata"].get("Entity-Digest-Matches"))
+            for part in parts
+        }
+
+    image = b"\x89PNG\xc3\xa9\xff"
+    assert verdicts(image, lambda block: zip(declared(block), declared(image))) == {(True, True)}
+    assert verdicts(image, lambda block: zip(declared(image), declared(block))) == {(False, False)}
+    assert verdicts(b"", lambda block: zip(declared(block), declared(b""))) == {(True, True)}
+    assert verdicts(image, lambda block: [("crc32:0a1b2c3d", "sha1:"), ("", None)]) == {(None, None)}
+
+
 def test_odd_records(spark):
     long_text = prose(1, 300_000)
     records = [
@@ -121,9 +155,17 @@ def test_payloads_are_decoded(payload, headers):
     assert read_response(http(payload, *headers))["text"] == "café €"
 
 
+@pytest.mark.parametrize("coding, compress", CODINGS)
+def test_content_codings_are_undone(coding, compress):
+    headers = "Content-Type: text/html", f"Content-Encoding: {coding}"
+    assert read_response(http(compress("<p>café €".encode()), *headers))["text"] == "café €"
+    assert read_response(http(b"", *headers))["text"] == ""
+
+
 def test_payloads_that_cannot_be_inflated_are_reported(monkeypatch):
     monkeypatch.setattr(responses, "MAX_INFLATED_BYTES", 1000)
-    for payload, coding in ((b"junk", "gzip"), (b"junk", "br"), (gzip.compress(b"<" * 10**6), "gzip")):
+    damaged = [(b"junk", coding) for coding in ("gzip", "br", "zstd", "compress")]
+    for payload, coding in (*damaged, *((compress(b"<" * 10**6), coding) for coding, compress in CODINGS)):
         found = read_response(http(payload, f"Content-Encoding: {coding}"))
         assert found["error"] and found["status"] == 200 and "text" not in found
 
