@@ -110,9 +110,10 @@ def jaccard_components(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
     classes, _ = scratch_table(copy_classes(profiles))
 
     sets = _whole_sets(texts, classes.join(_loners(profiles, classes), "node", "anti"), rule)
-    points = sets.join(_starting_regions(sets), "node")
+    ties = _ties(sets)
+    points = sets.join(_starting_regions(ties), "node")
     points = points.withColumn("load", F.ceil(F.size("point") / _SHINGLES_PER_LOAD))
-    met = join_within_regions(points, partial(ShingleSets, rule.percent), rule.capacity)
+    met = join_within_regions(points, partial(ShingleSets, rule.percent), rule.capacity, ties.toDF("node", "mark"))
 
     labelled = label_members(profiles.select("id", "key", "n_shingles"), classes, met)
     return labelled.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
@@ -188,12 +189,11 @@ def _whole_sets(texts: DataFrame, classes: DataFrame, rule: JaccardRule) -> Data
     return sets
 
 
-def _starting_regions(sets: DataFrame) -> DataFrame:
-    """The ``region`` of each ``node`` that could have a partner.
+def _ties(sets: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``first`` holder of each of its rarest shingles. Partners are tied to a common one.
 
-    With shingles ordered from the rarest, partners share one among the first ``may_lack + 1`` of each. Regions are
-    the components of that relation, found by tying each holder of such a shingle to its first holder. Boilerplate
-    sorts last, so it ties together only documents that consist of little else.
+    That is so because, with shingles ordered from the rarest, partners share one among the first ``may_lack + 1`` of
+    each. Boilerplate sorts last, so it ties together only documents that consist of little else.
     """
     entries = sets.select("node", F.explode("point").alias("shingle"))
     # Any order will do as long as all documents use the same, so the commonest shingles need no exact count.
@@ -209,7 +209,11 @@ def _starting_regions(sets: DataFrame) -> DataFrame:
 
     holders = rarest.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
     firsts = Lookup.measure(holders.where(F.col("holders") > 1).select("shingle", "first"))
-    ties = firsts.join(rarest, ["shingle"], "inner").select("node", "first")
+    return firsts.join(rarest, ["shingle"], "inner").select("node", "first")
+
+
+def _starting_regions(ties: DataFrame) -> DataFrame:
+    """The ``region`` of each ``node`` that could have a partner: its component among the ties."""
     members = connected_components(ties).select("node", F.col("root").alias("region"))
     return members.unionByName(members.select(F.col("region").alias("node"), "region").distinct())
 

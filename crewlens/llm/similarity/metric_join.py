@@ -28,6 +28,8 @@ Space = Callable[[pa.ListArray], Points]
 
 CORE, RIM, GUEST = range(3)
 MAX_LEVELS = 8
+# Up to this many blocks, sending a point to all of them costs less than finding out which ones it needs.
+FEW_BLOCKS = 8
 
 _POINT_COLUMNS = ["region", "node", "id", "copies", "load", "point"]
 
@@ -38,26 +40,32 @@ def copy_classes(members: DataFrame) -> DataFrame:
     return classes.agg(F.min("id").alias("id"), F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
-def join_within_regions(points: DataFrame, space: Space, capacity: int) -> DataFrame:
+def join_within_regions(points: DataFrame, space: Space, capacity: int, marks: DataFrame | None = None) -> DataFrame:
     """What the points met: rows of ``node``, ``id``, a number of ``partners`` and a linked ``root`` id.
 
     A point's partners, copies counted, are the sum over its rows. Tasks hold about twice ``capacity`` at most.
+
+    ``marks`` are rows of ``node`` and ``mark`` such that any two partners share a mark. They change no result, but
+    keep the cost of a large region in which each point has few partners from growing with the square of its size.
     """
     ship_library(points.sparkSession)
     placed = points.select(*_POINT_COLUMNS, F.lit(RIM).alias("role"), F.lit(None).cast("long").alias("parent_load"))
-    settled = []
+    settled, crowded_regions = [], 0
     for level in range(MAX_LEVELS + 1):
         large = _large_regions(placed, capacity, may_split=level < MAX_LEVELS)
         measures = table_bytes(large.schema).alias("bytes"), F.count_if("split").alias("splits")
-        large, figures = measured_checkpoint(large, *measures)
+        crowded = F.count_if(~F.col("split") & _is_crowded(capacity)).alias("crowded")
+        large, figures = measured_checkpoint(large, *measures, crowded)
+        crowded_regions += figures["crowded"]
         sized = Lookup(large, figures["bytes"]).join(placed, ["region"])
         settled.append(sized.where(~F.col("split").eqNullSafe(True)))
         if not figures["splits"]:
             break
         placed, _ = scratch_table(_split(sized.where("split"), space, capacity))
 
-    leaves = stacked(settled)
-    tiles = _tiled(leaves, capacity).groupBy("region", "left", "right")
+    leaves = stacked(settled).withColumn("block", _block(capacity))
+    reaching = _with_reach(leaves, marks if crowded_regions else None, capacity)
+    tiles = _tiled(reaching, capacity).groupBy("region", "left", "right")
     compared = tiles.applyInArrow(lambda tile: _join_tile(space, tile), "node long, id long, partners long, root long")
     in_cores = leaves.where((F.col("role") == CORE) & F.col("core_copies").isNotNull()).select(
         "node", "id", (F.col("core_copies") - F.col("copies")).alias("partners"), F.col("core_id").alias("root")
@@ -128,22 +136,51 @@ def _place(space: Space, chunk: pa.Table, pivots: pa.Table) -> pa.Table:
     return placed.append_column("cell", pa.array(np.concatenate([cells.home[homes], visited])))
 
 
+def _block_counts(capacity: int) -> list[Column]:
+    """How many blocks a large region's core, rim and guests fill; null for a small region."""
+    return [F.ceil(F.col(name) / capacity) for name in ("core", "rim", "guests")]
+
+
+def _is_crowded(capacity: int) -> Column:
+    return F.coalesce(sum(_block_counts(capacity)) > FEW_BLOCKS, F.lit(False))
+
+
+def _block(capacity: int) -> Column:
+    """The block that a point of a large region is dealt to. Blocks are numbered through core, rim and guests."""
+    role = F.col("role")
+    core, rim, guests = _block_counts(capacity)
+    deal = partial(F.pmod, F.xxhash64("node", "region"))
+    return F.when(role == CORE, deal(core)).when(role == RIM, core + deal(rim)).otherwise(core + rim + deal(guests))
+
+
+def _with_reach(leaves: DataFrame, marks: DataFrame | None, capacity: int) -> DataFrame:
+    """Add the blocks within each point's ``reach``: in a crowded region those that hold one of its marks, else all."""
+    everywhere = leaves.withColumn("reach", _range(F.lit(0), sum(_block_counts(capacity))))
+    if marks is None:
+        return everywhere
+    crowded = leaves.where(_is_crowded(capacity))
+    held, _ = scratch_table(crowded.select("region", "node", "block").join(marks, "node").distinct())
+    holders = held.groupBy("region", "mark").agg(F.collect_set("block").alias("blocks"))
+    reached = Lookup.measure(holders).join(held, ["region", "mark"])
+    reached = reached.select("region", "node", F.explode("blocks").alias("other")).distinct()
+    reach = reached.groupBy("region", "node").agg(F.collect_list("other").alias("reach"))
+    return everywhere.where(~_is_crowded(capacity)).unionByName(crowded.join(reach, ["region", "node"]))
+
+
 def _tiled(leaves: DataFrame, capacity: int) -> DataFrame:
     """Send each point to its tiles. A small region is a single tile.
 
-    A large one is dealt into blocks, numbered through core, rim and guests. A tile is a ``left`` block of homes and a
-    ``right`` block that comes no earlier. Two core blocks need no tile, since all their pairs are known to link.
+    In a large one a tile is a ``left`` block of homes and a ``right`` block that comes no earlier, each with only the
+    points that reach the other. Two core blocks need no tile, since all their pairs are known to link.
     """
-    role = F.col("role")
-    core, rim, guests = (F.ceil(F.col(name) / capacity) for name in ("core", "rim", "guests"))
-    deal = partial(F.pmod, F.xxhash64("node", "region"))
-    block = F.when(role == CORE, deal(core)).when(role == RIM, core + deal(rim)).otherwise(core + rim + deal(guests))
+    role, block = F.col("role"), F.col("block")
+    core, rim, _ = _block_counts(capacity)
 
     def tile(left: Column, right: Column, is_guest: Column) -> Column:
         return F.struct(left.cast("long").alias("left"), right.cast("long").alias("right"), is_guest.alias("is_guest"))
 
-    later = _range(F.greatest(block, core), F.when(role != GUEST, core + rim + guests).otherwise(0))
-    earlier = _range(F.lit(0), F.when(role != CORE, F.least(block, core + rim)).otherwise(0))
+    later = F.filter("reach", lambda other: (role != GUEST) & (other >= F.greatest(block, core)))
+    earlier = F.filter("reach", lambda other: (role != CORE) & (other < F.least(block, core + rim)))
     tiles = F.when(F.col("core").isNull(), F.array(tile(F.lit(0), F.lit(0), role == GUEST))).otherwise(
         F.concat(
             F.transform(later, lambda other: tile(block, other, F.lit(False))),

@@ -10,6 +10,7 @@ import pytest
 
 from crewlens.llm import queries, queries_sql
 from crewlens.llm.shingles import shingle_set
+from crewlens.llm.similarity import metric_join
 from crewlens.llm.similarity.cells import Cells, linked_pairs
 from crewlens.llm.similarity.components import connected_components
 from crewlens.llm.similarity.embeddings import UnitVectors, embedding_components
@@ -56,6 +57,17 @@ def test_texts_link_exactly_as_by_brute_force(spark, rule):
     assert tuples(jaccard_components(documents(spark, texts), rule)) == expected
 
 
+def test_a_long_chain_of_overlapping_texts_is_not_compared_pair_by_pair(spark, monkeypatch):
+    words = [f"w{number}" for number in range(3060)]
+    texts = [" ".join(words[start : start + 60]) for start in range(0, 3000, 5)]
+    tiled, sent = metric_join._tiled, []
+    monkeypatch.setattr(metric_join, "_tiled", lambda *arguments: sent.append(tiled(*arguments)) or sent[0])
+    found = jaccard_components(documents(spark, texts), JaccardRule(capacity=4))
+    assert tuples(found) == [(n, 56, 0, 1 if n in (0, 599) else 2) for n in range(600)]
+    # The chain fills 150 blocks, and a text has a rare shingle in common with some twenty others at most.
+    assert sent[0].count() < 25 * len(texts)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(14)]
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[3:])]
