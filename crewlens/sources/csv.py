@@ -123,7 +123,8 @@ def header_names(header: Column) -> Column:
 def _file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every ``record`` of the files, with the ``file`` and its place there: ``block``, ``line`` and ``part``."""
     lines, is_fragment = _lines(spark, paths), F.col("begins") | F.col("ends")
-    whole = lines.where(~is_fragment).drop("begins", "ends").unionByName(_joined_fragments(lines.where(is_fragment)))
+    whole = lines.where(~is_fragment).select("file", "block", "line", "value")
+    whole = whole.unionByName(_joined_fragments(lines.where(is_fragment)))
     # A lone CR outside quotes ends a record too.
     plain = F.rtrim("value", F.lit("\r"))
     parts = F.when(plain.contains("\r"), F.regexp_extract_all("value", F.lit(_RECORD), 0)).otherwise(F.array(plain))
@@ -132,7 +133,7 @@ def _file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line's ``value`` and place, and whether it ``begins`` and ``ends`` inside quotes.
+    """Each line's ``value`` and place, whether it ``begins`` and ``ends`` inside quotes, and ``next_closing``.
 
     That depends on all lines before it. Each block of a file works it out for both ways in which the block could
     begin, and a pass over the blocks then settles which of the two it was.
@@ -154,21 +155,35 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         }
     )
     lines = _with_beginnings(lines, Window.partitionBy("file", "block").orderBy("line"))
-    lines, figures = measured_checkpoint(lines, F.max("block").alias("last_block"))
-
-    begins_inside = F.col("begins_from_outside")
-    if figures["last_block"]:
-        ways = ("from_outside", "from_inside")
-        ends = (F.max_by(_ends_inside(F.col(f"begins_{way}")), "line").alias(way) for way in ways)
-        blocks = lines.groupBy("file", "block").agg(*ends)
-        blocks = _with_beginnings(blocks, Window.partitionBy("file").orderBy("block"))
-        blocks = Lookup.measure(blocks.select("file", "block", begins_inside.alias("block_inside")))
-        lines = blocks.join(lines, ["file", "block"])
-        begins_inside = F.when(F.col("block_inside"), F.col("begins_from_inside")).otherwise(begins_inside)
-    states = begins_inside.alias("begins"), _ends_inside(begins_inside).alias("ends")
+    measures = F.max("block").alias("last_block"), F.bool_or("from_outside").alias("any_open")
+    lines, figures = measured_checkpoint(lines, *measures)
+
+    begins, next_closing = F.col("begins_from_outside"), F.lit(None)
+    if figures["any_open"] and figures["last_block"]:
+        lines = Lookup.measure(_block_states(lines)).join(lines, ["file", "block"])
+        begins = F.when(F.col("block_inside"), F.col("begins_from_inside")).otherwise(begins)
+        next_closing = F.col("next_closing")
+    # Where no line leaves a quote open, constants let the optimizer drop the joining of lines from the plan.
+    begins, ends = (begins, _ends_inside(begins)) if figures["any_open"] else (F.lit(False), F.lit(False))
+    states = begins.alias("begins"), ends.alias("ends"), next_closing.alias("next_closing")
     return lines.select("file", "block", "line", "value", *states)
 
 
+def _block_states(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside quotes, and ``next_closing``, the first line after it that ends outside."""
+    place, outcomes = F.struct("block", "line"), []
+    for way in ("from_outside", "from_inside"):
+        ends = _ends_inside(F.col(f"begins_{way}"))
+        outcomes += [F.max_by(ends, "line").alias(way), F.min(F.when(~ends, place)).alias(f"closing_{way}")]
+    blocks = lines.groupBy("file", "block").agg(*outcomes)
+    blocks = _with_beginnings(blocks, Window.partitionBy("file").orderBy("block"))
+    inside = F.col("begins_from_outside")
+    closing = F.when(inside, F.col("closing_from_inside")).otherwise(F.col("closing_from_outside"))
+    later = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    states = inside.alias("block_inside"), F.last(closing, True).over(later).alias("next_closing")
+    return blocks.select("file", "block", *states)
+
+
 def _with_beginnings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add whether each row begins inside quotes, if the first of its window begins outside and if it begins inside.
 
@@ -194,9 +209,9 @@ def _ends_inside(begins_inside: Column) -> Column:
 def _joined_fragments(fragments: DataFrame) -> DataFrame:
     """Join the lines of each record that has several. After a quote that is never closed, lines stay apart."""
     place = F.struct("block", "line")
-    backwards = Window.partitionBy("file").orderBy(F.desc("block"), F.desc("line"))
+    backwards = Window.partitionBy("file", "block").orderBy(F.desc("line"))
     onwards = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    closing = F.coalesce(F.last(F.when(~F.col("ends"), place), True).over(onwards), place)
+    closing = F.coalesce(F.last(F.when(~F.col("ends"), place), True).over(onwards), "next_closing", place)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
     records = fragments.withColumn("closing", closing).groupBy("file", "closing")
     return records.agg(F.array_join(in_order, "\n").alias("value")).select("file", "closing.*", "value")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from urllib.parse import urlparse
 
 import duckdb
@@ -13,7 +14,7 @@ from crewlens.errors import MissingColumns, SourceUnavailable
 from crewlens.schemas import EXPORTS, LONG, TEXT, schema, text_columns
 from crewlens.sources.csv import BYTE_ORDER_MARK, read_csv, read_written_csv, split_records, write_csv
 from crewlens.sources.exports import Exports
-from tests.helpers import Stopped, csv_records, frame, settings, stopping_before_commit, tuples
+from tests.helpers import Stopped, csv_records, frame, physical_plan, settings, stopping_before_commit, tuples
 
 HARD_TEXTS = ["a,b", 'say "hi"', '"', "back\\", '\\"', "l1\nl2", "l1\r\nl2", "cr\r", " pad ", "", "#x", "N/A", "ナオ😀"]
 HARD_TEXTS += ["\uffff", '\n"\n\n,"']
@@ -96,6 +97,23 @@ def test_one_large_file_is_read_and_typed_by_several_tasks(spark, tmp_path):
     assert sum(total for _, _, total in per_task) == sum(range(20_000))
 
 
+def test_records_of_several_lines_are_joined_without_gathering_their_file(spark, tmp_path):
+    notes = [f"first {n}\nsecond, {n}" for n in range(2000)]
+    notes[700] = "a note that covers many blocks\n" * 1000
+    (tmp_path / "notes.csv").write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n, note in enumerate(notes)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, str(tmp_path), schema(n=LONG, note=TEXT))
+        assert not re.search(r"windowspecdefinition\(file#\w+, block#\w+ DESC", physical_plan(rows))
+        assert tuples(rows) == list(enumerate(notes))
+
+
+def test_lines_are_not_joined_where_no_cell_holds_a_line_break(spark, tmp_path):
+    (tmp_path / "names.csv").write_text('n,name\n1,"Doe, Jo"\n')
+    rows = read_csv(spark, str(tmp_path), schema(n=LONG, name=TEXT))
+    assert "collect_list" not in physical_plan(rows)
+    assert tuples(rows) == [(1, "Doe, Jo")]
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(SourceUnavailable):
         read_csv(spark, str(tmp_path / "absent.csv"), text_columns("a"))
