@@ -17,10 +17,14 @@ from crewlens.ml.model import AttritionModel
 from crewlens.operators.ranking import stacked
 from crewlens.schemas import DOUBLE, FLAG, LONG, TEXT, schema
 from crewlens.session import in_parallel
-from crewlens.sources.scratch import checkpoint, literal_table
+from crewlens.sources.scratch import checkpoint, literal_table, released_afterwards
 
 log = logging.getLogger(__name__)
 
+# A growing forest caches kilobytes per row, which go to disk once memory is full. Fits run beside one only while they
+# have this few rows between them; a larger fit keeps the cores busy on its own.
+SIDE_BY_SIDE_ROWS = 200_000
+
 _SIZES = schema(model_name=TEXT, train_rows=LONG, test_rows=LONG, resampled_rows=LONG, auc=DOUBLE)
 
 
@@ -53,7 +57,8 @@ def fit(
     if max_fit_rows and size > max_fit_rows:
         rows, size = sampling.stratified_sample(rows, max_fit_rows), max_fit_rows
     encoder = Encoder.fit(rows, inputs)
-    return _fit_behind(encoder, learner, TrainingSet.of(encoder.as_points(rows, "employee_id", LABEL), size))
+    with released_afterwards(rows.sparkSession):
+        return _fit_behind(encoder, learner, TrainingSet.of(encoder.as_points(rows, "employee_id", LABEL), size))
 
 
 def train(
@@ -133,7 +138,9 @@ def cross_validate(
         return checkpoint(predicted.select("employee_id", LABEL, "fold", "probability"))
 
     jobs = {fold: partial(predict_fold, fold) for fold in range(1, folds + 1)}
-    outcomes = stacked(in_parallel(rows.sparkSession, jobs).values())
+    others = rows.count() * (folds - 1) // folds
+    fitted_rows = max(1, min(others, max_fit_rows or others))
+    outcomes = stacked(in_parallel(rows.sparkSession, jobs, max(1, SIDE_BY_SIDE_ROWS // fitted_rows)).values())
     one_row_per_fold = metrics.roc_auc(outcomes, "fold").select("fold", F.col("auc").alias("fold_auc"))
     return outcomes.join(F.broadcast(one_row_per_fold), "fold").select(*outcomes.columns, "fold_auc")
 

@@ -47,12 +47,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def in_parallel(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
+def in_parallel(spark: SparkSession, jobs: Mapping[K, Callable[[], T]], at_once: int | None = None) -> dict[K, T]:
     """Submit independent jobs together, so that one's short stages do not leave the cluster idle.
 
-    All of them run to their end; the first failure is raised afterwards.
+    With ``at_once``, only that many run at a time. All run to their end; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(jobs), 1)) as pool:
         running = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }
