@@ -91,8 +91,13 @@ def select_model(
     # therefore runs during the contest instead of doubling the wait after it.
     refits = {learner.name: partial(_fit_behind, encoder, learner, real) for learner in candidates}
     fits = {learner.name: partial(_fit_behind, encoder, learner, resampled) for learner in candidates}
-    models = in_parallel(spark, fits | ({"refit": refits[Boosting.name]} if Boosting.name in refits else {}))
-    boosted_refit = models.pop("refit", None)
+    jobs = fits | ({"refit": refits[Boosting.name]} if Boosting.name in refits else {})
+    fitted = {}
+    if Forest.name in jobs and len(jobs) * sum(resampled.counts) > SIDE_BY_SIDE_ROWS:
+        # A large forest would push out of memory the rows that boosting reads again for every level of every tree.
+        fitted[Forest.name] = jobs.pop(Forest.name)()
+    fitted |= in_parallel(spark, jobs)
+    models, boosted_refit = {name: fitted[name] for name in fits}, fitted.get("refit")
 
     outcomes = _test_outcomes(models, test)
     aucs = _aucs(outcomes)

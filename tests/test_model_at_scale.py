@@ -5,7 +5,7 @@ import pytest
 
 from crewlens.ml import training
 from crewlens.ml.features import LABEL, FeatureSet
-from crewlens.ml.learners import Forest
+from crewlens.ml.learners import Boosting, Forest
 from crewlens.sources import files
 from tests.helpers import frame, tuples
 
@@ -59,3 +59,9 @@ def test_a_fit_removes_its_copy_of_the_training_rows(spark, people, monkeypatch)
     model = training.fit(people, FOREST, INPUTS)
     assert not files.exists(spark, copies[0])
     assert len(model.predict(people).collect()) == 400
+
+
+def test_a_large_forest_does_not_grow_beside_boosted_trees(people, running_fits):
+    selection = training.select_model(people, (Boosting(trees=2, depth=2), FOREST), INPUTS)
+    assert all(names == ["RandomForest"] for names in running_fits if "RandomForest" in names)
+    assert tuples(selection.comparison.select("model_name")) == [("GBT",), ("RandomForest",)]
