@@ -1,18 +1,25 @@
 """The two kinds of classifier, both trained by MLlib across the cluster."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import classification as mllib
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.errors import TooFewExamples
+from crewlens.functions.numbers import share
 from crewlens.ml.features import LABEL
 from crewlens.ml.sampling import SEED
-from crewlens.sources.scratch import measured_checkpoint
+from crewlens.ml.trees import Tree, leave_probability
+from crewlens.schemas import DOUBLE
+from crewlens.sources.scratch import measured_checkpoint, released_afterwards, scratch_folder
 
 # While a forest grows, every row carries two counters per tree: some 250 MB at the upper limit.
 MIN_ROWS_PER_TASK = 1_000
@@ -106,6 +113,34 @@ def load_classifier(spark: SparkSession, name: str, path: str) -> "Classifier":
     return wrapper(getattr(spark._jvm, f"org.apache.spark.ml.classification.{wrapper.__base__.__name__}").load(path))
 
 
+def forest_scorer(spark: SparkSession, forest: "Classifier") -> Callable[..., Column]:
+    """A function from the encoded feature columns to the very probability of leaving that ``forest`` gives them."""
+    # Saving a model is the only public way to the class weights in its leaves.
+    with released_afterwards(spark):
+        path = scratch_folder(spark, "forest")
+        forest.save(path)
+        stay, leave = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
+        saved = spark.read.parquet(f"{path}/data").select(
+            "treeID",
+            "nodeData.id",
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            share(stay, stay + leave).alias("stay"),
+            share(leave, stay + leave).alias("leave"),
+        )
+        nodes = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    trees = [Tree(nodes[start:end]) for start, end in pairwise([*roots, len(nodes)])]
+
+    @F.arrow_udf(DOUBLE)
+    def forest_probability(*columns: pa.Array) -> pa.Array:
+        return pa.array(leave_probability(trees, np.stack(columns, axis=1, dtype=float)))
+
+    return forest_probability
+
+
 # PySpark wraps every tree of a new ensemble model in a Python object, which takes seconds for 300 trees. The four
 # classes below are MLlib's own but for that: nothing here looks at single trees.
 class _ForestModel(mllib.RandomForestClassificationModel):

@@ -56,6 +56,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` for an intermediate result, which :func:`released_afterwards` removes."""
+    path = new_folder(spark, purpose)
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
+    return path
+
+
 def observed(rows: DataFrame, measures: Iterable[Column] = ()) -> tuple[DataFrame, Observation]:
     """Count the ``rows`` and take further aggregates during the next action, without a pass of their own."""
     observation = Observation()
@@ -80,9 +88,7 @@ def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
 def scratch_table(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`measured_checkpoint`, as Parquet: readers prune columns and the planner sees the true size."""
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    if (made := _made_in_block.get()) is not None:
-        made.append(path)
+    path = scratch_folder(spark, "table")
     watched, observation = observed(rows, measures)
     watched.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get

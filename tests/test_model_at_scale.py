@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from crewlens.ml import training
 from crewlens.ml.features import LABEL, FeatureSet
 from crewlens.ml.learners import Boosting, Forest
 from crewlens.sources import files
-from tests.helpers import frame, tuples
+from tests.helpers import frame, physical_plan, tuples
 
 INPUTS = FeatureSet(("age", "salary"), ("city",))
 FOREST = Forest(trees=5, depth=4)
@@ -65,3 +67,17 @@ def test_a_large_forest_does_not_grow_beside_boosted_trees(people, running_fits)
     selection = training.select_model(people, (Boosting(trees=2, depth=2), FOREST), INPUTS)
     assert all(names == ["RandomForest"] for names in running_fits if "RandomForest" in names)
     assert tuples(selection.comparison.select("model_name")) == [("GBT",), ("RandomForest",)]
+
+
+@pytest.mark.parametrize("forest", [Forest(trees=12), Forest(trees=2, depth=0)], ids=["uneven trees", "bare roots"])
+def test_a_forest_scores_in_batches_exactly_as_mllib_does_row_by_row(spark, people, forest):
+    model = training.fit(people, forest, INPUTS)
+    # Half steps land on the thresholds between the whole numbers that were trained on.
+    steps = F.explode(F.sequence(F.lit(0), F.lit(100)))
+    others = people.withColumn("step", steps).withColumn("salary", F.col("salary") + F.col("step") / 2)
+    others = others.replace("D", "Never Seen", "city")
+    by_row = model.classifier.transform(model.encoder.assemble(model.encoder.encode(others)))
+    expected = tuples(by_row.select("employee_id", "step", vector_to_array("probability")[1]))
+    assert tuples(model.predict(others).select("employee_id", "step", "probability")) == expected
+    assert model.predict(others.where("step < 0")).collect() == []
+    assert "ArrowEvalPython" in physical_plan(model.explain(people))
