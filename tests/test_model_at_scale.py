@@ -9,6 +9,7 @@ from crewlens.ml import training
 from crewlens.ml.features import LABEL, FeatureSet
 from crewlens.ml.learners import Boosting, Forest
 from crewlens.sources import files
+from crewlens.sources.scratch import checkpoint
 from tests.helpers import frame, physical_plan, tuples
 
 INPUTS = FeatureSet(("age", "salary"), ("city",))
@@ -81,3 +82,12 @@ def test_a_forest_scores_in_batches_exactly_as_mllib_does_row_by_row(spark, peop
     assert tuples(model.predict(others).select("employee_id", "step", "probability")) == expected
     assert model.predict(others.where("step < 0")).collect() == []
     assert "ArrowEvalPython" in physical_plan(model.explain(people))
+
+
+def test_held_out_rows_are_scored_on_every_core(spark, people, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    model = training.fit(people, FOREST, INPUTS)
+    bunched = checkpoint(people.repartitionByRange(5, "age")).where("age < 26")
+    outcomes = training._test_outcomes({model.name: model}, bunched)
+    sizes = [size for _, size in tuples(outcomes.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and sum(sizes) == bunched.count()
