@@ -1,4 +1,4 @@
-"""The two kinds of classifier, both trained by MLlib across the cluster."""
+"""The two kinds of classifier, both MLlib models that are trained across the cluster."""
 
 import math
 from collections.abc import Callable
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from crewlens.errors import TooFewExamples
 from crewlens.functions.numbers import share
 from crewlens.ml.features import LABEL
+from crewlens.ml.forest import grow, grows_by_levels
 from crewlens.ml.sampling import SEED
 from crewlens.ml.trees import Tree, leave_probability
 from crewlens.schemas import DOUBLE
 from crewlens.sources.scratch import measured_checkpoint, released_afterwards, scratch_folder
 
-# While a forest grows, every row carries two counters per tree: some 250 MB at the upper limit.
+# Rows are drawn per task, so other limits give other models. A task holds a byte per row and tree of a growing forest.
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 100_000
 SMALL_SET_TASKS = 8
@@ -77,8 +78,14 @@ class Forest:
             cacheNodeIds=True,
             seed=self.seed,
         )
-        # The copy lacks the training summary, which holds the session and cannot always be sent to executors.
-        return forest.fit(weighted).copy()
+        if not grows_by_levels(weighted, sum(data.counts), forest):
+            # The copy lacks the training summary, which holds the session and cannot always be sent to executors.
+            return forest.fit(weighted).copy()
+        spark = weighted.sparkSession
+        with released_afterwards(spark):
+            path = scratch_folder(spark, "forest")
+            grow(weighted, forest, (stay, leave)).save(spark, path)
+            return load_classifier(spark, self.name, path)
 
 
 @dataclass(frozen=True)
