@@ -14,9 +14,12 @@ from crewlens.operators.ratings import stored_reviews, uploaded_reviews
 from crewlens.operators.reviews import (
     TrendRules,
     history_states,
+    review_progress,
     review_standing,
+    review_summary,
     review_trends,
     status_history,
+    summary_of,
     updated_states,
     with_standing,
 )
@@ -143,3 +146,11 @@ def test_reviews_of_unknown_people_are_dropped_or_kept(spark, any_scale):
     for keep_unknown, expected in [(False, known), (True, known + unknown)]:
         trends = review_trends(reviews, employees, keep_unknown)
         assert tuples(trends.select("employee_id", "first_name", "yoy_delta")) == expected
+
+
+def test_the_summary_needs_only_the_last_review_of_each_piece_of_a_history(spark, any_scale):
+    reviews = reviews_of(spark, {"long": [4.0, 1.5, 5.0, 4.25] * 15, "gap": [3.0, None, 2.0], "new": [5.0]})
+    employees = table(spark, "employees", [{"employee_id": who} for who in ("long", "gap", "new")])
+    ends = review_progress(reviews, employees).dropna(subset=["piece_totals"])
+    assert ends.count() < reviews.count() / 2
+    assert tuples(summary_of(ends)) == tuples(review_summary(reviews, employees))
