@@ -7,7 +7,6 @@ of block, because rounding decides between equally good splits.
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,14 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 
+from crewlens.ml.masks import MASKED_LEVELS, packed, paths
+
 PIECES = "block int, tree int, size long, data binary"
 SPLITS = "tree long, node long, feature long, cut long, gain double, tallies array<double>"
 ALL_TREES = -1
 CHUNK_ROWS = 16_384
 
-# This many levels have so few nodes that comparing whole columns beats looking up each row's split.
-NARROW_LEVELS = 5
-
 Batches = Iterator[pa.RecordBatch]
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
@@ -40,11 +38,17 @@ def binned_rows(candidates: list[np.ndarray], batches: Batches) -> Batches:
 
 
 def drawn_counts(trees: int, batches: Batches) -> Batches:
-    """A block's bootstrap samples as one piece per tree: a byte per row for how often the tree drew it."""
-    parts = [np.frombuffer(b"".join(batch["counts"].to_pylist()), ">i4").astype(np.uint8) for batch in batches]
+    """A block's bootstrap samples as one piece per tree: how often it drew each row, a mask per binary digit."""
+    parts = []
+    for batch in batches:
+        rows = batch["counts"].cast(pa.binary(4 * trees))
+        words = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * 4 * trees, rows.offset * 4 * trees)
+        parts.append(words[3::4].copy().reshape(-1, trees).T.copy())
     if parts:
-        for tree, column in enumerate(np.hstack([part.reshape(-1, trees).T.copy() for part in parts])):
-            yield _piece(TaskContext.get().partitionId(), tree, column)
+        for tree in range(trees):
+            column = np.concatenate([part[tree] for part in parts])
+            digits = np.uint8(1) << np.arange(max(1, column.max().item().bit_length()), dtype=np.uint8)
+            yield _piece(TaskContext.get().partitionId(), tree, np.packbits(column & digits[::-1, None], axis=1))
 
 
 def gini(tallies: np.ndarray) -> np.ndarray:
@@ -67,15 +71,44 @@ class Frontier:
     choices: np.ndarray
     tallies: np.ndarray
 
-    def descend(self, columns: np.ndarray, levels: int) -> np.ndarray:
-        """Each row's node after the first few ``levels``, found by comparing a whole column for every node."""
-        node = np.ones(columns.shape[1], np.uint8)
-        for level in range(levels):
-            goes_right = np.zeros(len(node), bool)
-            for parent in range(1 << level, 2 << level):
-                goes_right |= (node == parent) & (columns[self.feature[parent]] > self.cut[parent])
-            node += node + goes_right.view(np.uint8)
-        return node
+
+class Block:
+    """A block's rows, with all that the trees of a level can share.
+
+    ``cells`` has twice the bin plus the label for each feature and row, and ``above`` a mask per feature and cut.
+    """
+
+    def __init__(self, columns: np.ndarray, width: int):
+        self.size, self.width, self.labels = columns.shape[1], width, columns[-1]
+        self.cells = (columns[:-1].astype(np.min_scalar_type(2 * width)) * 2 + self.labels).ravel()
+        self.above = np.vstack([packed(bins > np.arange(width, dtype=np.uint8)[:, None]) for bins in columns[:-1]])
+
+    def weights(self, frontier: Frontier, depth: int, digits: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+        """The weight that a tree drew, by node, choice of feature, bin and class. ``digits`` spell its counts."""
+        counts = np.zeros(self.size, np.uint8)
+        for digit in np.unpackbits(digits.reshape(-1, (self.size + 7) // 8), axis=1, count=self.size):
+            counts += counts + digit
+        drawn, kinds = np.flatnonzero(counts > 0), counts.astype(np.uint16) * 2 + self.labels
+        terms = np.outer(np.arange(256), class_weights).ravel()
+        upper = paths(self.above, frontier.feature * self.width + frontier.cut, min(depth, MASKED_LEVELS), self.size)
+        wanted = frontier.nodes - (1 << depth)
+        starts = np.zeros((frontier.choices.shape[1], 1 << depth), np.intp)
+        starts[:, wanted] = frontier.choices.T * self.size
+        sums = np.zeros((*starts.shape, self.width, 2))
+        for first in range(0, len(drawn), CHUNK_ROWS):
+            rows = drawn[first : first + CHUNK_ROWS]
+            place = _pick(upper, rows).astype(np.intp)
+            for level in range(MASKED_LEVELS, depth):
+                node = place + (1 << level)
+                place += place + (self.cells[frontier.feature[node] * self.size + rows] // 2 > frontier.cut[node])
+            first_cell, added = place * (2 * self.width), _pick(terms, _pick(kinds, rows))
+            for histogram, start in zip(sums, starts):
+                at = _pick(start, place)
+                at += rows
+                at[:] = _pick(self.cells, at)
+                at += first_cell
+                np.add.at(histogram.ravel(), at, added)
+        return sums.swapaxes(0, 1)[wanted]
 
 
 @dataclass(frozen=True)
@@ -94,38 +127,25 @@ class Level:
         if not pieces:
             return
         block, columns = pieces[ALL_TREES]
-        columns = columns.reshape(len(self.cuts) + 1, -1)
+        rows = Block(columns.reshape(len(self.cuts) + 1, -1), self.cuts.max().item() + 1)
         for tree, frontier in self.frontiers.items():
-            _, counts = pieces[tree]
-            yield _piece(block, tree, self._histogram(frontier, columns, counts))
+            _, digits = pieces[tree]
+            yield _piece(block, tree, rows.weights(frontier, self.depth, digits, self.class_weights))
 
     def split(self, batches: Batches) -> Batches:
         """From histograms in order of tree and block, each node's best split and its own and its children's tallies."""
         for tree, pieces in groupby(_pieces(batches), itemgetter(1)):
             frontier = self.frontiers[tree]
-            histogram = reduce(np.add, (np.frombuffer(data) for _, _, data in pieces))
+            weights, counts = np.zeros((2, frontier.choices.size * (self.cuts.max() + 1) * 2))
+            per_row = np.tile(self.class_weights, len(weights) // 2)
+            for _, _, data in pieces:
+                weights += np.frombuffer(data)
+                # Within a block, rounding moves a sum by far less than the weight of one row.
+                counts += np.rint(np.frombuffer(data) / per_row)
+            histogram = np.array([weights[::2], weights[1::2], counts[::2] + counts[1::2]])
             best = self._best_splits(frontier, histogram.reshape(3, *frontier.choices.shape, -1))
             yield pa.record_batch({"tree": np.full(len(frontier.nodes), tree), "node": frontier.nodes, **best})
 
-    def _histogram(self, frontier: Frontier, columns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        bins, size, width = columns.ravel(), columns.shape[1], self.cuts.max() + 1
-        upper_nodes = frontier.descend(columns, min(self.depth, NARROW_LEVELS))
-        starts, choice_starts = frontier.feature * size, np.zeros((frontier.choices.shape[1], 2 << self.depth), np.intp)
-        choice_starts[:, frontier.nodes] = frontier.choices.T * size
-        # Weights are the real parts and numbers of rows the imaginary ones, so that one pass adds up both.
-        terms = np.outer(np.arange(256), self.class_weights + 1j).ravel()
-        sums = np.zeros((*choice_starts.shape, 2, width), complex)
-        drawn = np.flatnonzero(counts > 0)
-        for rows in np.split(drawn, range(CHUNK_ROWS, len(drawn), CHUNK_ROWS)):
-            node, labels, times = (values.take(rows).astype(np.intp) for values in (upper_nodes, columns[-1], counts))
-            for _ in range(NARROW_LEVELS, self.depth):
-                node = 2 * node + (bins.take(starts.take(node) + rows) > frontier.cut.take(node))
-            first_cell, added = (2 * node + labels) * width, terms.take(2 * times + labels)
-            for cells, start in zip(sums, choice_starts):
-                np.add.at(cells.ravel(), first_cell + bins.take(start.take(node) + rows), added)
-        stay, leave = sums[:, frontier.nodes].swapaxes(0, 2)
-        return np.array([stay.real, leave.real, stay.imag + leave.imag])
-
     def _best_splits(self, frontier: Frontier, histogram: np.ndarray) -> dict[str, np.ndarray]:
         each, cuts, width = np.arange(len(frontier.nodes)), self.cuts[frontier.choices], histogram.shape[-1]
         left = histogram.cumsum(axis=-1)
@@ -142,6 +162,11 @@ class Level:
         return {"feature": frontier.choices[each, choice], "cut": cut, "gain": gain.max(axis=1), "tallies": tallies}
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this is the quickest of the modes.
+    return values.take(places, mode="wrap")
+
+
 def _piece(block: int, tree: int, values: np.ndarray) -> pa.RecordBatch:
     data = pa.compress(values.tobytes(), "zstd", asbytes=True)
     keys = {"block": np.int32([block]), "tree": np.int32([tree])}

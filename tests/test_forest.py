@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from crewlens.ml.features import LABEL
+from crewlens.ml.histograms import Block, Frontier
 from crewlens.ml.learners import Forest, TrainingSet
 from crewlens.sources.scratch import released_afterwards, scratch_folder
 from tests.helpers import frame
@@ -51,3 +52,21 @@ def test_a_large_forest_is_not_fitted_row_by_row_and_draws_from_all_rows(spark):
     with patch.object(RandomForestClassifier, "fit", None):
         grown = nodes(spark, Forest(depth=1).fit(data))
     assert [grown[tree, 0].rawCount for tree in range(300)] == pytest.approx([50_000] * 300, rel=0.03)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 10])
+def test_rows_that_descend_as_bit_masks_give_the_sums_of_following_each_row(depth):
+    random, size, class_weights = np.random.default_rng(1), 1001, np.array([0.61, 2.7])
+    columns = np.vstack([random.integers(0, 9, (5, size)), random.integers(0, 2, size)]).astype(np.uint8)
+    counts, nodes = random.integers(0, 256, size, np.uint8), np.arange(1 << depth, 2 << depth)
+    feature, cut = random.integers(0, 5, 2 << depth), random.integers(0, 8, 2 << depth, np.uint8)
+    choices, expected = random.integers(0, 5, (len(nodes), 2)), np.zeros((len(nodes), 2, 9, 2))
+    for (*bins, label), count in zip(columns.T, counts):
+        node = 1
+        for _ in range(depth):
+            node = 2 * node + (bins[feature[node]] > cut[node])
+        for choice, chosen in enumerate(choices[node - len(nodes)]):
+            expected[node - len(nodes), choice, bins[chosen], label] += count * class_weights[label]
+    digits = np.packbits(np.unpackbits(counts[None], axis=0), axis=1)
+    frontier = Frontier(feature, cut, nodes, choices, np.zeros((3, len(nodes))))
+    assert np.array_equal(Block(columns, 9).weights(frontier, depth, digits, class_weights), expected)
