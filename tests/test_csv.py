@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import MissingColumns, SourceUnavailable
 from crewlens.schemas import EXPORTS, LONG, TEXT, schema, text_columns
+from crewlens.session import parallelism
 from crewlens.sources.csv import BYTE_ORDER_MARK, read_csv, read_written_csv, split_records, write_csv
 from crewlens.sources.exports import Exports
 from tests.helpers import Stopped, csv_records, frame, physical_plan, settings, stopping_before_commit, tuples
@@ -179,3 +180,13 @@ def test_a_lenient_read_keeps_short_and_long_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,n\nshort\nlong,2,surplus\n")
     rows = read_csv(spark, str(tmp_path), schema(name=TEXT, n=LONG), strict=False)
     assert tuples(rows) == [("long", 2), ("short", None)]
+
+
+def test_many_small_files_share_a_few_tasks_and_lines_that_stand_alone_are_not_sorted(spark, tmp_path, monkeypatch):
+    for number in range(100):
+        (tmp_path / f"{number}.csv").write_text(f'b,a\n"x,y",{number}\n' if number % 2 else f'a,b\n{number},"x,y"\n')
+    monkeypatch.delattr("crewlens.sources.csv._with_beginnings")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        rows = read_csv(spark, str(tmp_path), schema(a=LONG, b=TEXT))
+    assert tuples(rows) == [(number, "x,y") for number in range(100)]
+    assert rows.rdd.getNumPartitions() <= parallelism(spark)
