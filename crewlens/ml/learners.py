@@ -18,8 +18,9 @@ from crewlens.functions.numbers import share
 from crewlens.ml.features import LABEL
 from crewlens.ml.forest import grow, grows_by_levels
 from crewlens.ml.sampling import SEED
-from crewlens.ml.trees import Tree, leave_probability
+from crewlens.ml.trees import Ensemble, Tree
 from crewlens.schemas import DOUBLE
+from crewlens.session import in_parallel
 from crewlens.sources.scratch import measured_checkpoint, released_afterwards, scratch_folder
 
 # Rows are drawn per task, so other limits give other models. A task holds a byte per row and tree of a growing forest.
@@ -117,41 +118,53 @@ class Boosting:
 def load_classifier(spark: SparkSession, name: str, path: str) -> "Classifier":
     """Read the saved MLlib model of the learner called ``name``."""
     wrapper = {Forest.name: _ForestModel, Boosting.name: _BoostedModel}[name]
-    return wrapper(getattr(spark._jvm, f"org.apache.spark.ml.classification.{wrapper.__base__.__name__}").load(path))
+    load = getattr(spark._jvm, f"org.apache.spark.ml.classification.{wrapper.__base__.__name__}").load
+    if name != Forest.name:
+        return wrapper(load(path))
+    read = in_parallel(spark, {"model": lambda: wrapper(load(path)), "trees": lambda: _saved_trees(spark, path)})
+    read["model"].ensemble = read["trees"]
+    return read["model"]
 
 
 def forest_scorer(spark: SparkSession, forest: "Classifier") -> Callable[..., Column]:
     """A function from the encoded feature columns to the very probability of leaving that ``forest`` gives them."""
-    # Saving a model is the only public way to the class weights in its leaves.
-    with released_afterwards(spark):
-        path = scratch_folder(spark, "forest")
-        forest.save(path)
-        stay, leave = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
-        saved = spark.read.parquet(f"{path}/data").select(
-            "treeID",
-            "nodeData.id",
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            share(stay, stay + leave).alias("stay"),
-            share(leave, stay + leave).alias("leave"),
-        )
-        nodes = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
-    trees = [Tree(nodes[start:end]) for start, end in pairwise([*roots, len(nodes)])]
+    trees = forest.ensemble
+    if trees is None:
+        # Saving a model is the only public way to the class weights in its leaves.
+        with released_afterwards(spark):
+            path = scratch_folder(spark, "forest")
+            forest.save(path)
+            trees = _saved_trees(spark, path)
 
     @F.arrow_udf(DOUBLE)
     def forest_probability(*columns: pa.Array) -> pa.Array:
-        return pa.array(leave_probability(trees, np.stack(columns, axis=1, dtype=float)))
+        return pa.array(trees.leave_probability(np.stack(columns, axis=1, dtype=float)))
 
     return forest_probability
 
 
+def _saved_trees(spark: SparkSession, path: str) -> Ensemble:
+    stay, leave = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
+    saved = spark.read.parquet(f"{path}/data").select(
+        "treeID",
+        "nodeData.id",
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        share(stay, stay + leave).alias("stay"),
+        share(leave, stay + leave).alias("leave"),
+    )
+    nodes = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    return Ensemble([Tree(nodes[start:end]) for start, end in pairwise([*roots, len(nodes)])])
+
+
 # PySpark wraps every tree of a new ensemble model in a Python object, which takes seconds for 300 trees. The four
 # classes below are MLlib's own but for that: nothing here looks at single trees.
 class _ForestModel(mllib.RandomForestClassificationModel):
     trees = None
+    ensemble: Ensemble | None = None
 
 
 class _BoostedModel(mllib.GBTClassificationModel):

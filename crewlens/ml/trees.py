@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-BLOCK_ROWS = 4096
+from crewlens.ml.masks import MASKED_LEVELS, packed, paths
+
+BLOCK_ROWS = 16_384
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,23 +35,51 @@ class Tree:
         self.feature = np.where(is_leaf, 0, nodes["feature"])[order].astype(np.intp)
         self.threshold = np.where(is_leaf, np.inf, nodes["threshold"])[order]
         self.votes = np.column_stack([nodes["stay"], nodes["leave"]])[order]
+        self.masked_levels = min(self.depth, MASKED_LEVELS)
+
+    def upper_nodes(self) -> np.ndarray:
+        """The node at each place of a complete tree, with the root at 1 and the children of n at 2n and 2n + 1."""
+        nodes = np.zeros(2 << self.masked_levels, np.intp)
+        for level in range(self.masked_levels):
+            parents = nodes[1 << level : 2 << level]
+            left = self.left[parents]
+            nodes[2 << level : 4 << level] = np.column_stack([left, left + (left != parents)]).ravel()
+        return nodes
 
-    def leaves(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf of each row, whose features lie in ``values`` from its place in ``starts`` on."""
-        node = np.zeros(1, dtype=np.intp)
-        for _ in range(self.depth):
+    def leaves(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf of each row, from its ``node`` below the masked levels."""
+        values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
+        for _ in range(self.masked_levels, self.depth):
             goes_right = values.take(self.feature.take(node) + starts) > self.threshold.take(node)
             node = self.left.take(node) + goes_right
         return node
 
 
-def leave_probability(forest: Sequence[Tree], points: np.ndarray) -> np.ndarray:
-    """The share of the votes that is for leaving. They are added in the trees' order, as MLlib adds them."""
-    votes = np.zeros((len(points), 2))
-    for first in range(0, len(points), BLOCK_ROWS):
-        block, totals = points[first : first + BLOCK_ROWS], votes[first : first + BLOCK_ROWS]
-        values, starts = block.ravel(), np.arange(len(block)) * block.shape[1]
-        for tree in forest:
-            totals += tree.votes.take(tree.leaves(values, starts), axis=0)
-    cast = votes.sum(axis=1)
-    return votes[:, 1] / np.where(cast > 0, cast, 1)
+class Ensemble:
+    """The trees of a forest. They draw on the same few hundred splits, so a row is compared with each only once."""
+
+    def __init__(self, trees: Sequence[Tree]):
+        upper = [tree.upper_nodes() for tree in trees]
+        splits = [np.column_stack([tree.feature[nodes], tree.threshold[nodes]]) for tree, nodes in zip(trees, upper)]
+        distinct, numbers = np.unique(np.vstack(splits), axis=0, return_inverse=True)
+        features, thresholds = distinct.T
+        self.trees = trees
+        self.thresholds = {int(feature): thresholds[features == feature, None] for feature in np.unique(features)}
+        self.splits = np.split(numbers.ravel(), np.cumsum([len(nodes) for nodes in upper[:-1]], dtype=int))
+        self.ends = [nodes[len(nodes) // 2 :] for nodes in upper]
+
+    def leave_probability(self, points: np.ndarray) -> np.ndarray:
+        """The share of the votes that is for leaving. They are added in the trees' order, as MLlib adds them."""
+        votes = np.zeros((len(points), 2))
+        for first in range(0, len(points), BLOCK_ROWS):
+            block, totals = points[first : first + BLOCK_ROWS], votes[first : first + BLOCK_ROWS]
+            columns = block.T.copy()
+            goes_right = np.vstack([packed(columns[feature] > cuts) for feature, cuts in self.thresholds.items()])
+            for tree, splits, ends in zip(self.trees, self.splits, self.ends):
+                path = paths(goes_right, splits, tree.masked_levels, len(block))
+                if tree.depth == tree.masked_levels:
+                    totals += tree.votes.take(ends, axis=0).take(path, axis=0)
+                else:
+                    totals += tree.votes.take(tree.leaves(block, ends.take(path)), axis=0)
+        cast = votes.sum(axis=1)
+        return votes[:, 1] / np.where(cast > 0, cast, 1)

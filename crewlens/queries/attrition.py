@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from crewlens.operators import integrity
 from crewlens.operators.neighbours import nearest_neighbours
 from crewlens.plans import attrition
 from crewlens.queries.snapshot import Snapshot
+from crewlens.session import in_parallel
 from crewlens.sources.exports import Exports
 from crewlens.sources.scratch import checkpoint, new_folder
 from crewlens.sources.tables import Store
@@ -92,8 +94,9 @@ def attrition_risk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored workforce, then score it again with the uploads merged in, by the same saved model."""
     data, models = Snapshot(spark, data_dir), ModelStore.scratch(spark)
-    first = attrition.score_workforce(data.employees, models, data.as_of)
-    return attrition.score_changes(attrition.rescore(data.upserted_employees, models, data.as_of), first)
+    first = partial(attrition.score_workforce, data.employees, models, data.as_of)
+    ready = in_parallel(spark, {"scores": first, "merged": lambda: data.upserted_employees})
+    return attrition.score_changes(attrition.rescore(ready["merged"], models, data.as_of), ready["scores"])
 
 
 def attrition_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

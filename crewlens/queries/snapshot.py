@@ -37,7 +37,8 @@ class Snapshot:
         """The uploaded employee records that meet the table's constraints, typed. They must be whole records."""
         uploads = self.read("employee_uploads")
         require_cells(uploads, EMPLOYEE_RECORD.names, "The employee upload")
-        return integrity.valid_records(integrity.check_employee_records(uploads))
+        # Without the checkpoint, the filter would parse the cells anew for every constraint.
+        return integrity.valid_records(checkpoint(integrity.check_employee_records(uploads).drop("raw", "violations")))
 
     @cached_property
     def upserted_employees(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewlens.ml import training
 from crewlens.ml.features import LABEL, FeatureSet
 from crewlens.ml.learners import Boosting, Forest
+from crewlens.ml.model import ModelStore
 from crewlens.sources import files
 from crewlens.sources.scratch import checkpoint
 from tests.helpers import frame, physical_plan, tuples
@@ -91,3 +92,15 @@ def test_held_out_rows_are_scored_on_every_core(spark, people, monkeypatch):
     outcomes = training._test_outcomes({model.name: model}, bunched)
     sizes = [size for _, size in tuples(outcomes.groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 4 and sum(sizes) == bunched.count()
+
+
+def test_a_loaded_deep_forest_scores_as_mllib_does_without_being_saved_again(spark, people, monkeypatch):
+    models = ModelStore.scratch(spark)
+    noisy = people.withColumn(LABEL, F.pmod(F.hash("employee_id"), 2))
+    models.save(training.fit(noisy, Forest(trees=4, depth=12, min_leaf_rows=1), INPUTS))
+    model = models.load()
+    monkeypatch.setattr(type(model.classifier), "save", None)
+    by_row = model.classifier.transform(model.encoder.assemble(model.encoder.encode(people)))
+    expected = tuples(by_row.select("employee_id", vector_to_array("probability")[1]))
+    assert tuples(model.predict(people).select("employee_id", "probability")) == expected
+    assert any(tree.depth > tree.masked_levels for tree in model.classifier.ensemble.trees)
