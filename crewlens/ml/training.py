@@ -180,8 +180,9 @@ def _checked_split(features: DataFrame, inputs: FeatureSet) -> tuple[DataFrame,
 
 
 def _test_outcomes(models: Mapping[str, AttritionModel], test: DataFrame) -> DataFrame:
-    # Held-out rows come first in each shuffled class, so most partitions have none of them.
-    test = test.repartition(test.sparkSession.sparkContext.defaultParallelism)
+    # Held-out rows come first in each shuffled class, so most partitions have none of them. Without the checkpoint,
+    # every model would shuffle them twice: to count the partitions, and to predict.
+    test = checkpoint(test.repartition(test.sparkSession.sparkContext.defaultParallelism))
     predictions = stacked(model.predict(test).withColumn("model_name", F.lit(name)) for name, model in models.items())
     return checkpoint(predictions.select("model_name", LABEL, "probability"))
 

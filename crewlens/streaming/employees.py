@@ -14,7 +14,7 @@ from crewlens.ml.model import ModelStore
 from crewlens.operators import integrity, pay
 from crewlens.operators.ranking import stacked
 from crewlens.schemas import EMPLOYEE_RECORD, LONG, MONEY_TOTAL, TEXT, TIME, schema
-from crewlens.sources.scratch import checkpoint
+from crewlens.sources.scratch import checkpoint, released_afterwards
 from crewlens.sources.tables import Store, Table, conform, no_rows
 from crewlens.sources.versions import Batch
 from crewlens.streaming.batches import Feed
@@ -100,8 +100,9 @@ def score_uploads(
     model, departments = models.load(), department_pay(employees)
 
     def score(cells: DataFrame) -> DataFrame:
-        features = with_features(integrity.valid_records(integrity.check_employee_records(cells)), as_of, departments)
-        scored = model.score(features)
+        # Without the checkpoint, each filter would parse the cells anew, in a method too long for the JVM to compile.
+        checked = checkpoint(integrity.check_employee_records(cells).drop("raw", "violations"))
+        scored = model.score(with_features(integrity.valid_records(checked), as_of, departments))
         return scored.select("row_id", "employee_id", "age", "length_of_hire", "risk_score", "risk_label")
 
     return _append_each(uploads, score, scores)
@@ -110,7 +111,9 @@ def score_uploads(
 def _append_each(uploads: Feed, transform: Callable[[DataFrame], DataFrame], table: Table) -> StreamingQuery:
     """Append each batch's result. The table is made first, so that it can be read before any record has come."""
     spark = table.spark
-    table.append(no_rows(spark, transform(no_rows(spark, uploads.rows.schema)).schema), batch=Batch("empty table"))
+    with released_afterwards(spark):
+        schema = transform(no_rows(spark, uploads.rows.schema)).schema
+    table.append(no_rows(spark, schema), batch=Batch("empty table"))
     return uploads.start(lambda cells, batch: table.append(transform(cells), batch=batch))
 
 

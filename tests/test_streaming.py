@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from crewlens.errors import MissingColumns, SourceUnavailable
 from crewlens.ml import training
 from crewlens.ml.features import department_pay, with_features
-from crewlens.ml.model import ModelStore
+from crewlens.ml.model import AttritionModel, ModelStore
 from crewlens.operators import integrity
 from crewlens.queries import streams_sql
 from crewlens.queries.snapshot import Snapshot
@@ -31,6 +31,7 @@ from tests.helpers import (
     TODAY,
     assert_matches_sql,
     frame,
+    physical_plan,
     rows_scanned,
     scratch_folders,
     stopping_before_commit,
@@ -184,3 +185,19 @@ def test_a_file_without_a_column_stops_the_stream_before_it_changes_anyone(spark
     with pytest.raises(MissingColumns, match="salary"):
         follow("another job")
     assert tuples(job.employees()) == before
+
+
+def test_uploaded_cells_are_parsed_once_before_they_are_filtered_and_scored(spark, data, out, tmp_path, monkeypatch):
+    models, plans, score = ModelStore.scratch(spark), [], AttritionModel.score
+    models.save(training.fit(checkpoint(with_features(data.employees, TODAY)), SMALL_FOREST))
+
+    def watched(model, features):
+        plans.append(physical_plan(features))
+        return score(model, features)
+
+    monkeypatch.setattr(AttritionModel, "score", watched)
+    feed = Feed.of_table(data.store, "employee_uploads", str(tmp_path / "progress"))
+    score_uploads(feed, data.employees, models, out.table("scores"), TODAY).awaitTermination()
+    assert plans and not any("RLIKE" in plan for plan in plans)
+    active = data.valid_uploads.where("termdate is null")
+    assert tuples(out.read("scores").select("row_id")) == tuples(active.select("row_id"))
