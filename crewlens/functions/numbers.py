@@ -13,6 +13,9 @@ from crewlens.schemas import MONEY_TOTAL
 
 _WHOLE = "decimal(18,0)"
 
+# Far more than a few operations on doubles can lose.
+_RELATIVE_ERROR = 1e-12
+
 
 def units(amount: Column, digits: int) -> Column:
     """An amount with at most ``digits`` decimals, as a whole number of its smallest unit."""
@@ -47,7 +50,11 @@ def rounded_decimal_ratio(numerator: Column, denominator: Column, digits: int) -
     past_even = top % (2 * bottom)
     steps = F.when(2 * past_even <= bottom, 0).when(2 * past_even < 3 * bottom, 1).otherwise(2)
     nearest = ((top - past_even) / bottom).cast("double") + steps
-    return _from_units(F.signum(numerator) * F.signum(denominator) * nearest, digits)
+    exact = F.signum(numerator) * F.signum(denominator) * nearest
+    # Dividing decimals is slow, and needed only where the error of doubles could carry the ratio over a half.
+    rough = F.try_divide(numerator.cast("double") * 10**digits, denominator.cast("double"))
+    is_clear = F.abs(rough - F.rint(rough)) + F.abs(rough) * _RELATIVE_ERROR < 0.5
+    return _from_units(F.when(is_clear, F.rint(rough)).otherwise(exact), digits)
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -128,3 +128,12 @@ def test_a_mean_stays_exact_when_its_sum_passes_what_doubles_hold(spark):
     amounts = spark.range(40_000).selectExpr("if(id % 2 = 0, 9999999999.97, 9999999999.98) AS amount")
     means = (mean(F.col("amount"), 2) for mean in (numbers.rounded_mean, numbers.exact_mean))
     assert tuple(amounts.coalesce(1).agg(*means).first()) == (9999999999.98, 9999999999.975)
+
+
+def test_decimals_are_divided_only_for_ratios_near_a_tie(spark, check):
+    pairs = [(odd * 10**exp + off, 200 * 10**exp) for odd in (-3, 1, 3) for exp in range(22) for off in (-1, 0, 1)]
+    cases = [(Decimal(top), Decimal(bottom), float(round(Fraction(top, bottom), 2))) for top, bottom in pairs]
+    check(["decimal(38,0)", "decimal(28,0)"], lambda top, bottom: numbers.rounded_decimal_ratio(top, bottom, 2), cases)
+    # A hundred times this numerator overflows a decimal.
+    far_from_a_tie = [(Decimal(10**37), Decimal(3 * 10**36), 3.33)]
+    check(["decimal(38,0)"] * 2, lambda top, bottom: numbers.rounded_decimal_ratio(top, bottom, 2), far_from_a_tie)
