@@ -20,6 +20,7 @@ from crewlens.operators.skew import Lookup, table_bytes
 from crewlens.schemas import INT, TEXT, schema
 from crewlens.session import in_parallel
 from crewlens.sources import files
+from crewlens.sources.scratch import checkpoint, literal_table, released_afterwards
 
 MISSING_CATEGORY = "Unknown"
 UNSEEN_CODE = -1
@@ -123,11 +124,13 @@ def _fit_scales(rows: DataFrame, names: tuple[str, ...]) -> dict[str, Scale]:
     # Decimal sums are exact in any order, but slow, so each distinct value enters them only once.
     value, times = F.col("value").cast(_EXACT), F.col("count")
     terms = times, F.when(value.isNull(), times), value * times, value * value * times
-    sums = values.groupBy("feature", "value").count().groupBy("feature").agg(*(F.zeroifnull(F.sum(t)) for t in terms))
-    found = in_parallel(
-        rows.sparkSession,
-        {"sums": sums.collect, "medians": lambda: exact_percentiles(values, "feature", "value", {"m": 0.5}).collect()},
-    )
+    with released_afterwards(rows.sparkSession):
+        counted = checkpoint(values.groupBy("feature", "value").count())
+        jobs = {
+            "sums": counted.groupBy("feature").agg(*(F.zeroifnull(F.sum(term)) for term in terms)).collect,
+            "medians": lambda: exact_percentiles(counted, "feature", "value", {"m": 0.5}, times="count").collect(),
+        }
+        found = in_parallel(rows.sparkSession, jobs)
     medians = {row.feature: Fraction(str(row.m)) for row in found["medians"]}
     scales = {}
     for name, count, nulls, total, squares in found["sums"]:
@@ -139,8 +142,10 @@ def _fit_scales(rows: DataFrame, names: tuple[str, ...]) -> dict[str, Scale]:
 
 
 def _fit_codes(rows: DataFrame, names: tuple[str, ...]) -> tuple[dict[str, Vocabulary], DataFrame]:
-    pairs = [part for name in names for part in (F.lit(name), F.coalesce(name, F.lit(MISSING_CATEGORY)))]
-    values = rows.select(F.explode(F.create_map(*pairs).cast("map<string,string>")).alias("feature", "value"))
+    if not names:
+        return {}, literal_table(rows.sparkSession, [], _CODES)
+    filled = rows.select([F.coalesce(name, F.lit(MISSING_CATEGORY)).cast(TEXT).alias(name) for name in names])
+    values = filled.unpivot([], list(names), "feature", "value")
     listed = number_rows(values.groupBy("feature", "value").count(), "code", ["value"], within="feature").rows
     codes = listed.withColumn("code", (F.col("code") - 1).cast("int"))
     per_feature = codes.groupBy("feature").agg(table_bytes(_CODES), F.max_by("code", F.struct("count", "code")))

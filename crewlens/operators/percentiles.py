@@ -24,17 +24,21 @@ def log_bin(amount: Column) -> Column:
     return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BINS_PER_LOG_UNIT)
 
 
-def exact_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, key: str, value: str, fractions: Mapping[str, float], times: str | None = None
+) -> DataFrame:
     """Per non-null ``key`` with any value: ``value_count`` and one column per entry of ``fractions``.
 
     With the n non-null values ascending and numbered from 0, a percentile p is the value at position p * (n - 1),
-    interpolated linearly between its neighbours. Decimal values give exact decimal results.
+    interpolated linearly between its neighbours. Decimal values give exact decimal results. ``times`` names a column
+    that says how often a row's value occurs, for values that were counted already.
     """
-    binned = rows.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    weight, count = (F.col(times) if times else F.lit(1)).alias("_times"), F.sum("_times").alias("count")
+    binned = rows.select(key, value, weight).where(F.col(key).isNotNull() & F.col(value).isNotNull())
     binned = binned.withColumn("bin", log_bin(F.col(value)))
     positions = {name: F.lit(Decimal(str(p))) * (F.col("value_count") - 1) for name, p in fractions.items()}
 
-    histogram = binned.groupBy(key, "bin").count()
+    histogram = binned.groupBy(key, "bin").agg(count)
     histogram = histogram.withColumns(
         {"start": _rows_before(key, "bin"), "value_count": F.sum("count").over(Window.partitionBy(key))}
     )
@@ -42,7 +46,7 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, fractions: Mapping[
     wanted = wanted.select(key, "bin", "value_count", (F.col("start") - _rows_before(key, "bin")).alias("skipped"))
 
     near = Lookup.measure(wanted).join(binned, [key, "bin"], "inner")
-    near = near.groupBy(key, "value_count", "skipped", value).count()
+    near = near.groupBy(key, "value_count", "skipped", value).agg(count)
     near = near.withColumn("start", F.col("skipped") + _rows_before(key, value))
 
     def interpolated(position: Column) -> Column:

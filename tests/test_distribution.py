@@ -98,3 +98,10 @@ def test_percentiles_agree_with_the_standard_library(spark, any_scale):
 def test_a_salted_join_matches_keys_of_different_integer_types(spark, any_scale):
     rows = spark.range(0, 200, 1, 4).selectExpr("id", "0L AS key")
     assert salted_join(rows, spark.range(1).selectExpr("int(id) AS key"), ["key"]).count() == 200
+
+
+def test_percentiles_of_counted_values_are_those_of_the_rows(spark, any_scale):
+    rows = spark.range(500).selectExpr("id % 3 AS name", "nullif(id * id % 37, 4) * 1.5 AS amount")
+    counted, fractions = rows.groupBy("name", "amount").count(), {"low": 0.25, "mid": 0.5}
+    expected = tuples(exact_percentiles(rows, "name", "amount", fractions))
+    assert tuples(exact_percentiles(counted, "name", "amount", fractions, times="count")) == expected
