@@ -1,19 +1,26 @@
-"""A forest's random choices: split candidates, bootstrap samples and each node's features.
+"""An ensemble's random choices: split candidates, each tree's rows and each node's features.
 
-They are the ones that MLlib makes from the same seed, so a seed means the same forest whichever of the two grows it.
+They are the ones that MLlib makes from the same seed, so a seed means the same model whichever of the two grows it.
 MLlib has no public way to them, so this module is tied to the minor version of Spark that the package pins.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark import cloudpickle
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LANE_DOUBLINGS = 6
 
-def split_candidates(rows: DataFrame, estimator: RandomForestClassifier) -> list[np.ndarray]:
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def split_candidates(rows: DataFrame, estimator: GBTClassifier | RandomForestClassifier) -> list[np.ndarray]:
     """For each feature, the ascending thresholds at which ``estimator`` would try to split."""
     spark = rows.sparkSession
     two_classes = spark._jvm.scala.Some(2)
@@ -59,22 +66,51 @@ def node_seeds(seed: int) -> Iterator[int]:
 
 def feature_subsets(seeds: np.ndarray, features: int, size: int) -> np.ndarray:
     """For each seed, a reservoir sample of ``size`` feature numbers, drawn by an xorshift generator."""
-    words = seeds.astype(">u8").view("<u4").reshape(-1, 2).T
-    low = _murmur3(words, np.uint32(0x3C074A61))
-    state = _murmur3(words, low).astype(np.uint64) << 32 | low
+    states = _first_states(seeds)
     chosen = np.tile(np.arange(size), (len(seeds), 1))
     for feature in range(size, features):
-        fraction = np.zeros_like(state)
-        for bits in (26, 27):
-            state ^= state << 21
-            state ^= state >> 35
-            state ^= state << 4
-            fraction = fraction << bits | state % 2**bits
-        place = (fraction / 2**53 * (feature + 1)).astype(int)
+        place = (_next_fractions(states) * (feature + 1)).astype(int)
         chosen[place < size, place[place < size]] = feature
     return chosen
 
 
+def row_sample(seed: int, size: int, share: float) -> np.ndarray:
+    """For each of ``size`` rows in turn, whether an xorshift generator draws it with the chance ``share``.
+
+    The generator is linear in its bits, so it can jump ahead, and many stretches of rows are drawn side by side.
+    """
+    jump = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    _next_fractions(jump)
+    for _ in range(_LANE_DOUBLINGS):
+        jump = _jumped(jump, jump)
+    states = _first_states(np.array([seed % 2**64], np.uint64))
+    while len(states) << _LANE_DOUBLINGS < size:
+        states, jump = np.concatenate([states, _jumped(states, jump)]), _jumped(jump, jump)
+    return np.column_stack([_next_fractions(states) < share for _ in range(1 << _LANE_DOUBLINGS)]).ravel()[:size]
+
+
+def _first_states(seeds: np.ndarray) -> np.ndarray:
+    words = seeds.astype(">u8").view("<u4").reshape(-1, 2).T
+    low = _murmur3(words, np.uint32(0x3C074A61))
+    return _murmur3(words, low).astype(np.uint64) << 32 | low
+
+
+def _next_fractions(states: np.ndarray) -> np.ndarray:
+    """A number from 0 up to 1 from each generator, whose state moves on in place."""
+    fractions = np.zeros_like(states)
+    for bits in (26, 27):
+        states ^= states << 21
+        states ^= states >> 35
+        states ^= states << 4
+        fractions = fractions << bits | states & (2**bits - 1)
+    return fractions / 2**53
+
+
+def _jumped(states: np.ndarray, jump: np.ndarray) -> np.ndarray:
+    """The states after a ``jump``, which lists what becomes of each single bit."""
+    return np.bitwise_xor.reduce((states[:, None] >> np.arange(64, dtype=np.uint64) & 1) * jump, axis=1)
+
+
 def _mllib(spark: SparkSession, name: str) -> JavaObject:
     return getattr(getattr(spark._jvm, f"org.apache.spark.ml.{name}$"), "MODULE$")
 

@@ -4,7 +4,6 @@ MLlib takes every row through all the trees in turn and caches kilobytes for it.
 some two bits per tree, and the histogram being filled stays in the processor's cache. The trees are the same.
 """
 
-import json
 import math
 from functools import partial
 
@@ -17,18 +16,12 @@ from pyspark.sql import functions as F
 
 from crewlens.ml import draws, histograms
 from crewlens.ml.histograms import PIECES, SPLITS, Frontier, Level, gini
-from crewlens.schemas import DOUBLE, INT, LONG, TEXT, schema
-from crewlens.sources import files
-from crewlens.sources.scratch import checkpoint, literal_table, released_afterwards
+from crewlens.ml.saving import save_ensemble
+from crewlens.sources.scratch import checkpoint, released_afterwards
 
 # On less work than this, MLlib's own fit is quicker, for it starts no Python tasks.
 MIN_ROWS_TIMES_TREES = 15_000_000
 
-_NODES = schema(
-    schema(treeID=INT, id=INT, prediction=DOUBLE, impurity=DOUBLE, stay=DOUBLE, leave=DOUBLE, rawCount=LONG),
-    schema(gain=DOUBLE, leftChild=INT, rightChild=INT, featureIndex=INT, threshold=DOUBLE),
-)
-
 
 def grows_by_levels(rows: DataFrame, size: int, estimator: RandomForestClassifier) -> bool:
     """Whether :func:`grow` pays for ``size`` rows, and a whole level's histograms fit the estimator's memory limit."""
@@ -62,6 +55,12 @@ def grow(rows: DataFrame, estimator: RandomForestClassifier, class_weights: tupl
     return forest
 
 
+def binned(rows: DataFrame, candidates: list[np.ndarray]) -> DataFrame:
+    """Each partition of ``rows`` as one piece that holds its bins and labels."""
+    points = rows.select("label", vector_to_array("features").alias("features"))
+    return points.mapInArrow(partial(histograms.binned_rows, candidates), PIECES)
+
+
 class GrownForest:
     """Trees as arrays by tree and node. The root is node 1, and the children of node n are 2n and 2n + 1."""
 
@@ -91,34 +90,17 @@ class GrownForest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest to a new folder as a saved MLlib model."""
-        settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
-        of_tree = {name: settings[name] for name in ("maxDepth", "minInstancesPerNode", "seed")}
-
-        def card(kind: str, params: dict, **sizes: int) -> str:
-            head = {"class": f"org.apache.spark.ml.classification.{kind}ClassificationModel", "uid": self.estimator.uid}
-            body = {"timestamp": 0, "sparkVersion": spark.version, "paramMap": params, "defaultParamMap": {}}
-            return json.dumps(head | body | sizes)
-
         trees = range(len(self.gain))
-        sizes = {"numFeatures": len(self.candidates), "numClasses": 2, "numTrees": len(trees)}
-        files.write_text(spark, f"{path}/metadata/part-00000", card("RandomForest", settings, **sizes))
-        cards = [(tree, card("DecisionTree", of_tree), 1.0) for tree in trees]
-        cards = literal_table(spark, cards, schema(treeID=INT, metadata=TEXT, weights=DOUBLE))
-        cards.coalesce(1).write.parquet(f"{path}/treesMetadata")
-
-        thresholds = F.array_compact(F.array("threshold")).alias("leftCategoriesOrThreshold")
-        split = F.struct("featureIndex", thresholds, F.lit(-1).alias("numCategories")).alias("split")
-        weights = F.array("stay", "leave").alias("impurityStats")
-        node = F.struct("id", "prediction", "impurity", weights, "rawCount", "gain", "leftChild", "rightChild", split)
         # MLlib marks a leaf that had no allowed split by an impurity of -1.
         impurity = np.where(self.gain < 0, -1, gini(self.tallies))
-        nodes = literal_table(spark, [row for tree in trees for row in self._subtree(tree, 1, 0, impurity)], _NODES)
-        nodes.select("treeID", node.alias("nodeData")).coalesce(1).write.parquet(f"{path}/data")
+        nodes = [row for tree in trees for row in self._subtree(tree, 1, 0, impurity)]
+        kinds = "classification.RandomForestClassificationModel", "classification.DecisionTreeClassificationModel"
+        save_ensemble(spark, path, self.estimator, kinds, len(self.candidates), [1.0] * len(trees), nodes)
 
     def _subtree(self, tree: int, node: int, number: int, impurity: np.ndarray) -> list[tuple]:
         """The rows of a subtree in pre-order from ``number`` on. Two leaves that predict the same class become one."""
         stay, leave, count = self.tallies[:, tree, node].tolist()
-        prediction, figures = float(leave > stay), (impurity.item(tree, node), stay, leave, int(count))
+        prediction, figures = float(leave > stay), (impurity.item(tree, node), [stay, leave], int(count))
         if (gain := self.gain.item(tree, node)) > 0:
             left = self._subtree(tree, 2 * node, number + 1, impurity)
             right = self._subtree(tree, 2 * node + 1, number + 1 + len(left), impurity)
@@ -137,8 +119,7 @@ def _features_per_node(features: int) -> int:
 
 def _blocks(rows: DataFrame, candidates: list[np.ndarray], trees: int, seed: int) -> DataFrame:
     """For each partition of ``rows``, one that holds its bins and every tree's bootstrap counts."""
-    points = rows.select("label", vector_to_array("features").alias("features"))
-    bins = points.mapInArrow(partial(histograms.binned_rows, candidates), PIECES)
+    bins = binned(rows, candidates)
     counts = draws.bootstrap(rows, trees, seed).mapInArrow(partial(histograms.drawn_counts, trees), PIECES)
     return checkpoint(bins.union(counts).repartitionById(rows.rdd.getNumPartitions(), "block"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crewlens.errors import TooFewExamples
 from crewlens.functions.numbers import share
+from crewlens.ml.boosting import boost, boosts_by_levels
 from crewlens.ml.features import LABEL
 from crewlens.ml.forest import grow, grows_by_levels
 from crewlens.ml.sampling import SEED
@@ -112,29 +113,27 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        return boosting.fit(data.rows)
+        if not boosts_by_levels(sum(data.counts), boosting):
+            return boosting.fit(data.rows)
+        spark = data.rows.sparkSession
+        with released_afterwards(spark):
+            path = scratch_folder(spark, "boosting")
+            boost(data.rows, boosting, path)
+            return load_classifier(spark, self.name, path)
 
 
 def load_classifier(spark: SparkSession, name: str, path: str) -> "Classifier":
     """Read the saved MLlib model of the learner called ``name``."""
     wrapper = {Forest.name: _ForestModel, Boosting.name: _BoostedModel}[name]
     load = getattr(spark._jvm, f"org.apache.spark.ml.classification.{wrapper.__base__.__name__}").load
-    if name != Forest.name:
-        return wrapper(load(path))
-    read = in_parallel(spark, {"model": lambda: wrapper(load(path)), "trees": lambda: _saved_trees(spark, path)})
+    read = in_parallel(spark, {"model": lambda: wrapper(load(path)), "trees": lambda: _saved_trees(spark, name, path)})
     read["model"].ensemble = read["trees"]
     return read["model"]
 
 
 def forest_scorer(spark: SparkSession, forest: "Classifier") -> Callable[..., Column]:
     """A function from the encoded feature columns to the very probability of leaving that ``forest`` gives them."""
-    trees = forest.ensemble
-    if trees is None:
-        # Saving a model is the only public way to the class weights in its leaves.
-        with released_afterwards(spark):
-            path = scratch_folder(spark, "forest")
-            forest.save(path)
-            trees = _saved_trees(spark, path)
+    trees = _ensemble(spark, Forest.name, forest)
 
     @F.arrow_udf(DOUBLE)
     def forest_probability(*columns: pa.Array) -> pa.Array:
@@ -143,21 +142,48 @@ def forest_scorer(spark: SparkSession, forest: "Classifier") -> Callable[..., Co
     return forest_probability
 
 
-def _saved_trees(spark: SparkSession, path: str) -> Ensemble:
-    stay, leave = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
-    saved = spark.read.parquet(f"{path}/data").select(
+def boosted_scorer(spark: SparkSession, boosted: "Classifier") -> Callable[..., Column]:
+    """A function from the encoded feature columns to ``boosted``'s probability of leaving, to within rounding."""
+    trees = _ensemble(spark, Boosting.name, boosted)
+
+    @F.arrow_udf(DOUBLE)
+    def boosted_margin(*columns: pa.Array) -> pa.Array:
+        return pa.array(trees.total_votes(np.stack(columns, axis=1, dtype=float)).ravel())
+
+    return lambda *columns: 1 / (1 + F.exp(-2 * boosted_margin(*columns)))
+
+
+def _ensemble(spark: SparkSession, name: str, classifier: "Classifier") -> Ensemble:
+    if classifier.ensemble is not None:
+        return classifier.ensemble
+    # Saving a model is the only public way to the figures in its leaves.
+    with released_afterwards(spark):
+        path = scratch_folder(spark, "trees")
+        classifier.save(path)
+        return _saved_trees(spark, name, path)
+
+
+def _saved_trees(spark: SparkSession, name: str, path: str) -> Ensemble:
+    saved = spark.read.parquet(f"{path}/data")
+    if name == Forest.name:
+        stay, leave = (F.col("nodeData.impurityStats")[label] for label in (0, 1))
+        votes = {"stay": share(stay, stay + leave), "leave": share(leave, stay + leave)}
+    else:
+        # MLlib saves these columns without their names.
+        saved = saved.join(spark.read.parquet(f"{path}/treesMetadata").toDF("treeID", "card", "weights"), "treeID")
+        votes = {"margin": F.col("nodeData.prediction") * F.col("weights")}
+    saved = saved.select(
         "treeID",
         "nodeData.id",
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        share(stay, stay + leave).alias("stay"),
-        share(leave, stay + leave).alias("leave"),
+        *(vote.alias(column) for column, vote in votes.items()),
     )
     nodes = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
     roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
-    return Ensemble([Tree(nodes[start:end]) for start, end in pairwise([*roots, len(nodes)])])
+    return Ensemble([Tree(nodes[start:end], list(votes)) for start, end in pairwise([*roots, len(nodes)])])
 
 
 # PySpark wraps every tree of a new ensemble model in a Python object, which takes seconds for 300 trees. The four
@@ -169,6 +195,7 @@ class _ForestModel(mllib.RandomForestClassificationModel):
 
 class _BoostedModel(mllib.GBTClassificationModel):
     trees = None
+    ensemble: Ensemble | None = None
 
 
 class _ForestEstimator(mllib.RandomForestClassifier):

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from crewlens.functions.labels import RiskThresholds, is_active, risk_tier
 from crewlens.functions.numbers import round_half_even
 from crewlens.ml.encoding import Encoder
 from crewlens.ml.features import display_name
-from crewlens.ml.learners import Classifier, Forest, forest_scorer, load_classifier
+from crewlens.ml.learners import Classifier, Forest, boosted_scorer, forest_scorer, load_classifier
 from crewlens.schemas import DOUBLE, FLAG, INT, TEXT, TOP_FACTORS, schema
 from crewlens.session import in_parallel
 from crewlens.sources import files
@@ -116,14 +115,12 @@ class AttritionModel:
         return encoded.repartition(cores) if features.rdd.getNumPartitions() < cores else encoded
 
     @cached_property
-    def _forest_scorer(self) -> Callable[..., Column]:
-        return forest_scorer(self.encoder.codes.sparkSession, self.classifier)
+    def _scorer(self) -> Callable[..., Column]:
+        scorer = forest_scorer if self.name == Forest.name else boosted_scorer
+        return scorer(self.encoder.codes.sparkSession, self.classifier)
 
     def _predict_encoded(self, encoded: DataFrame, keep: list[str]) -> DataFrame:
-        if self.name == Forest.name:
-            return encoded.select(*keep, self._forest_scorer(*self.encoder.columns.values()).alias("probability"))
-        predicted = self.classifier.transform(self.encoder.assemble(encoded))
-        return predicted.select(*keep, vector_to_array("probability")[1].alias("probability"))
+        return encoded.select(*keep, self._scorer(*self.encoder.columns.values()).alias("probability"))
 
 
 class ModelStore:

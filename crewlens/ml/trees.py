@@ -21,8 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class Tree:
     """One tree as arrays in which a right child follows its left sibling, and a leaf leads to itself."""
 
-    def __init__(self, nodes: pa.Table):
-        """``nodes`` are in order of id, the root first; a leaf's ``left`` and ``right`` are negative."""
+    def __init__(self, nodes: pa.Table, votes: Sequence[str] = ("stay", "leave")):
+        """``nodes`` are in order of id, the root first; a leaf's ``left`` and ``right`` are negative.
+
+        ``votes`` names the columns with what a leaf adds to the totals of its rows.
+        """
         children = np.column_stack([nodes["left"], nodes["right"]])
         is_leaf = children[:, 0] < 0
         levels = [np.array([0])]
@@ -34,7 +37,7 @@ class Tree:
         self.left = np.where(is_leaf, place, place[children[:, 0]])[order]
         self.feature = np.where(is_leaf, 0, nodes["feature"])[order].astype(np.intp)
         self.threshold = np.where(is_leaf, np.inf, nodes["threshold"])[order]
-        self.votes = np.column_stack([nodes["stay"], nodes["leave"]])[order]
+        self.votes = np.column_stack([nodes[name] for name in votes])[order]
         self.masked_levels = min(self.depth, MASKED_LEVELS)
 
     def upper_nodes(self) -> np.ndarray:
@@ -56,7 +59,7 @@ class Tree:
 
 
 class Ensemble:
-    """The trees of a forest. They draw on the same few hundred splits, so a row is compared with each only once."""
+    """The trees of a model. They draw on the same few hundred splits, so a row is compared with each only once."""
 
     def __init__(self, trees: Sequence[Tree]):
         upper = [tree.upper_nodes() for tree in trees]
@@ -69,8 +72,14 @@ class Ensemble:
         self.ends = [nodes[len(nodes) // 2 :] for nodes in upper]
 
     def leave_probability(self, points: np.ndarray) -> np.ndarray:
-        """The share of the votes that is for leaving. They are added in the trees' order, as MLlib adds them."""
-        votes = np.zeros((len(points), 2))
+        """The share of a forest's votes that is for leaving."""
+        votes = self.total_votes(points)
+        cast = votes.sum(axis=1)
+        return votes[:, 1] / np.where(cast > 0, cast, 1)
+
+    def total_votes(self, points: np.ndarray) -> np.ndarray:
+        """The votes of each row's leaves. They are added in the trees' order, as MLlib adds those of a forest."""
+        votes = np.zeros((len(points), self.trees[0].votes.shape[1]))
         for first in range(0, len(points), BLOCK_ROWS):
             block, totals = points[first : first + BLOCK_ROWS], votes[first : first + BLOCK_ROWS]
             columns = block.T.copy()
@@ -81,5 +90,4 @@ class Ensemble:
                     totals += tree.votes.take(ends, axis=0).take(path, axis=0)
                 else:
                     totals += tree.votes.take(tree.leaves(block, ends.take(path)), axis=0)
-        cast = votes.sum(axis=1)
-        return votes[:, 1] / np.where(cast > 0, cast, 1)
+        return votes

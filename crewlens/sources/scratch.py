@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from crewlens.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+STEPS_PER_CHECKPOINT = 10
 
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
@@ -98,3 +100,42 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: St
     """A handful of Python values, such as a job's outcome, as a DataFrame."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+class Iterated:
+    """Cached records that change step by step. Checkpoints keep their lineage short; nothing outlives the block."""
+
+    def __init__(self, spark: SparkSession, start: RDD):
+        shared_folder(spark)
+        self.spark, self.current = spark, start.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._steps = 0
+        self._previous: RDD | None = None
+        self._checkpoint: str | None = None
+
+    def __enter__(self) -> "Iterated":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release_earlier_steps()
+        self.current.unpersist()
+        self._replace_checkpoint(None)
+
+    def advance(self, step: Callable) -> None:
+        """Apply ``step`` to each record when it is next read. A job must have read them all since the last step."""
+        self._release_earlier_steps()
+        self._previous, self._steps = self.current, self._steps + 1
+        self.current = self.current.map(step).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if self._steps % STEPS_PER_CHECKPOINT == 0:
+            self.current.checkpoint()
+
+    def _release_earlier_steps(self) -> None:
+        if self._previous is not None:
+            self._previous.unpersist()
+        if self.current.isCheckpointed():
+            self._replace_checkpoint(self.current.getCheckpointFile())
+
+    def _replace_checkpoint(self, newer: str | None) -> None:
+        if self._checkpoint is not None:
+            file_system, location = files.locate(self.spark, self._checkpoint)
+            file_system.delete(location, True)
+        self._checkpoint = newer
